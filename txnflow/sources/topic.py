@@ -24,7 +24,7 @@ from txnflow.schemas import ENVELOPE, TOPIC_NAME
 DEFAULT_PARTITIONS = 8
 
 
-def _file_source(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
+def file_source(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
     """Folder and options that make a file source read exactly ``path`` (a file or a folder)."""
     if workspace.is_file(spark, path):
         folder, name = os.path.split(path)
@@ -33,13 +33,14 @@ def _file_source(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """A file-backed topic (file or folder) as a batch, with the fixed envelope schema."""
-    return spark.read.schema(ENVELOPE).parquet(path)
+    """A file-backed topic (file or folder of segments) as a batch, with the fixed envelope schema."""
+    return spark.read.schema(ENVELOPE).option("recursiveFileLookup", "true").parquet(path)
 
 
 def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file-backed topic as a stream from the earliest message, with the fixed envelope schema."""
-    folder, options = _file_source(spark, path)
+    folder, options = file_source(spark, path)
+    options = {"recursiveFileLookup": "true", **options}
     reader = spark.readStream.schema(ENVELOPE).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -123,24 +124,45 @@ class FileTopic:
         """``partition, next_offset``: one past the highest offset of each partition."""
         return self.read().groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
 
-    def _commit_segment(self, envelope: DataFrame) -> str:
-        segment = f"seg-{uuid.uuid4().hex}"
-        staged = f"{self.path}/_staging/{segment}"
+    def has_segment(self, segment: str) -> bool:
+        return workspace.exists(self.spark, f"{self.path}/{segment}")
+
+    def _commit_segment(self, envelope: DataFrame, segment: str | None = None) -> str:
+        segment = segment or f"seg-{uuid.uuid4().hex}"
+        staged = f"{self.path}/_staging/{segment}-{uuid.uuid4().hex[:8]}"
         envelope.repartition("partition").sortWithinPartitions("partition", "offset").write.parquet(staged)
         target = f"{self.path}/{segment}"
         if not workspace.rename(self.spark, staged, target):
             raise RuntimeError(f"could not publish segment {segment} to {self.path}")
         return target
 
-    def publish(self, messages: DataFrame, order: list[Column] | None = None) -> DataFrame:
+    def publish(
+        self,
+        messages: DataFrame,
+        order: list[Column] | None = None,
+        base_offsets: DataFrame | None = None,
+        segment: str | None = None,
+    ) -> DataFrame:
         """Append ``key``/``value`` messages as one segment; returns the published envelope rows.
 
         The call returns after the segment is durable and visible, the file-topic form of
         waiting for every acknowledgement.  ``order`` sets the offset order inside a partition.
+        Offsets continue after this topic's own, or after ``base_offsets``
+        (``partition, next_offset``) when the topic continues another log.  A named ``segment``
+        is published at most once, so a retried publish sends nothing twice.
         """
+        if segment is not None and self.has_segment(segment):
+            return read_topic(self.spark, f"{self.path}/{segment}")
         order = order or [F.col("value")]
-        envelope = to_envelope(messages, self.name, self.partitions, order, self.next_offsets())
-        return read_topic(self.spark, self._commit_segment(envelope))
+        offsets = self.next_offsets()
+        if base_offsets is not None:
+            offsets = (
+                offsets.unionByName(base_offsets.select("partition", "next_offset"))
+                .groupBy("partition")
+                .agg(F.max("next_offset").alias("next_offset"))
+            )
+        envelope = to_envelope(messages, self.name, self.partitions, order, offsets)
+        return read_topic(self.spark, self._commit_segment(envelope, segment))
 
     def import_messages(self, envelope: DataFrame, segments: int = 1) -> None:
         """Copy existing envelope rows into this topic, offsets and partitions unchanged.

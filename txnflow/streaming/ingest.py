@@ -59,8 +59,9 @@ def write_once(spark: SparkSession, rows: DataFrame, folder: str, part: str) ->
 
 
 def read_parts(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """All published parts of a side-output folder."""
     workspace.mkdirs(spark, folder)
-    return spark.read.schema(schema).parquet(folder)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
 
 
 @dataclass
@@ -85,7 +86,7 @@ class KeyedIngest:
             return
         decoded = decoded_messages(batch, self.root_tag).persist()
         try:
-            write_once(spark, quarantine_rows(decoded), self.quarantine, f"batch={name}")
+            write_once(spark, quarantine_rows(decoded), self.quarantine, f"batch-{name}")
             good = decoded.where(F.col("ok"))
             order = [F.col("partition"), F.col("offset")]
             new, held, first = self.table.new_rows(good, order, extra=("partition", "offset"))
@@ -102,10 +103,9 @@ class KeyedIngest:
                     F.when(F.col("_held"), F.lit("stored")).otherwise(F.lit("repeat")).alias("cause"),
                 )
             )
-            write_once(spark, dropped, self.dropped, f"batch={name}")
-            staged = self.table._stage(new.select(*TRANSACTION_FIELDS), ["account_bucket"])
+            write_once(spark, dropped, self.dropped, f"batch-{name}")
+            self.table.append_load(new.select(*TRANSACTION_FIELDS), name)
             first.unpersist()
-            self.table._publish(staged, name)
         finally:
             decoded.unpersist()
 
