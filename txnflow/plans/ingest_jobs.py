@@ -18,6 +18,7 @@ from txnflow import workspace
 from txnflow.functions.relational import relational_violation, to_relational_columns
 from txnflow.functions.xml import decode
 from txnflow.plans.tables import load, table_path
+from txnflow.plans.topic_checks import DECODED_MESSAGES_SQL
 from txnflow.plans.relational_jobs import restore_relational
 from txnflow.schemas import ENVELOPE, LOOKUPS, ROOT_TAG, TRANSACTION_FIELDS
 from txnflow.sources.keyed_table import STORAGE, KeyedTable
@@ -298,3 +299,60 @@ def streaming_lookup_answers(spark: SparkSession, folder: str) -> DataFrame:
     )
     run_to_end(query)
     return spark.read.parquet(f"{run}/answers")
+
+
+# ---------------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (registered as views under their names) that state
+# what the jobs above return; used as test oracles.  ``DECODED_MESSAGES_SQL`` decodes the topic
+# with regular expressions, independently of the jobs' XML parser.
+
+_GOOD_SQL = f"(SELECT * FROM ({DECODED_MESSAGES_SQL}) WHERE ok)"
+_F = 'transactionId, tranKey, "date", amount, "type", accountNumber'
+
+# Good messages ranked among the copies of their id by (partition, offset); whether the id was
+# stored before the topic was read.
+_RANKED_SQL = f"""(SELECT *, row_number() OVER (PARTITION BY transactionId ORDER BY "partition", "offset") AS copy_no,
+  EXISTS (SELECT 1 FROM keyed_transactions k WHERE k.transactionId IS NOT DISTINCT FROM g.transactionId) AS held
+  FROM {_GOOD_SQL} g)"""
+
+_NEW_ROWS_SQL = f"SELECT {_F} FROM {_RANKED_SQL} WHERE copy_no = 1 AND NOT held"
+
+STREAM_TO_KEYED_TABLE_SQL = f"SELECT * FROM keyed_transactions UNION ALL {_NEW_ROWS_SQL}"
+BACKFILL_KEYED_TABLE_SQL = STREAM_TO_KEYED_TABLE_SQL
+RESTART_KEYED_STREAM_SQL = STREAM_TO_KEYED_TABLE_SQL
+
+DROPPED_DUPLICATES_SQL = f"""
+SELECT "partition", "offset", transactionId, CASE WHEN held THEN 'stored' ELSE 'repeat' END AS cause
+FROM {_RANKED_SQL} WHERE held OR copy_no > 1"""
+
+STREAMING_ACCOUNT_COUNTS_SQL = f"SELECT accountNumber, count(*) AS added FROM ({_NEW_ROWS_SQL}) GROUP BY accountNumber"
+
+ACCOUNT_COUNT_CHECK_SQL = f"""
+SELECT p.accountNumber, count(p.transactionId) AS sent, count(s.transactionId) AS stored,
+  count(p.transactionId) = count(s.transactionId) AS ok
+FROM (SELECT DISTINCT accountNumber, transactionId FROM {_GOOD_SQL}) p
+LEFT JOIN ({STREAM_TO_KEYED_TABLE_SQL}) s
+  ON p.transactionId = s.transactionId AND p.accountNumber IS NOT DISTINCT FROM s.accountNumber
+GROUP BY p.accountNumber"""
+
+FOREACH_SINK_SQL = f'SELECT "partition", "offset", {_F} FROM {_GOOD_SQL}'
+
+STREAM_DECODE_ERROR_COUNTS_SQL = f"""
+SELECT "partition", count(*) AS messages, count_if(ok) AS good, count_if(NOT ok) AS bad
+FROM ({DECODED_MESSAGES_SQL}) GROUP BY "partition" """
+
+
+def _first_outbox_sql(order: str) -> str:
+    return f"""
+SELECT * FROM keyed_transactions
+UNION ALL
+SELECT {_F} FROM (
+  SELECT *, row_number() OVER (PARTITION BY transactionId ORDER BY {order}) AS copy_no FROM outbox_events o
+  WHERE NOT EXISTS (SELECT 1 FROM keyed_transactions k WHERE k.transactionId IS NOT DISTINCT FROM o.transactionId))
+WHERE copy_no = 1"""
+
+
+INSERT_IF_ABSENT_SQL = _first_outbox_sql("queued_at, batch_id")
+ATOMIC_BATCH_INSERT_SQL = _first_outbox_sql("batch_id, queued_at")
+
+STREAM_TO_RELATIONAL_TABLE_SQL = "SELECT * FROM relational_transactions"

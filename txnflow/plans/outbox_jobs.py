@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 from txnflow import workspace
 from txnflow.functions.xml import decode, encode, encode_column
 from txnflow.plans.tables import load, table_path
+from txnflow.plans.topic_checks import DECODED_MESSAGES_SQL
 from txnflow.schemas import OUTBOX, ROOT_TAG, TRANSACTION_FIELDS
 from txnflow.sources.keyed_table import KeyedTable
 from txnflow.sources.topic import FileTopic, file_source, read_topic
 from txnflow.streaming.ingest import keyed_ingest, run_to_end
 
 OUTBOX_COLUMNS = TRANSACTION_FIELDS + ["batch_id", "queued_at"]
-PUBLISH_ORDER = [F.col("queued_at"), F.col("batch_id"), F.col("value")]
+
+
+def publish_order() -> list:
+    """Offset order of published outbox messages: queued time, then batch, then content."""
+    return [F.col("queued_at"), F.col("batch_id"), F.col("value")]
 
 
 def _outbox(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +66,7 @@ def encode_decode_roundtrip(spark: SparkSession, folder: str, root_tag: str = RO
 def topic_publish(spark: SparkSession, folder: str, root_tag: str = ROOT_TAG) -> DataFrame:
     """Publish every outbox row, in queued_at order, as a keyed XML message to a new topic."""
     topic = FileTopic(spark, workspace.new_run_dir(spark, "publish") + "/topic")
-    published = topic.publish(messages_of(_outbox(spark, folder), root_tag), PUBLISH_ORDER)
+    published = topic.publish(messages_of(_outbox(spark, folder), root_tag), publish_order())
     return published.select("key", "value", "topic")
 
 
@@ -88,7 +93,7 @@ def publish_pending_outbox(spark: SparkSession, folder: str, root_tag: str = ROO
     next_offsets = existing.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
     pending = pending_rows(spark, folder, root_tag).dropDuplicates(OUTBOX_COLUMNS)
     topic = FileTopic(spark, workspace.new_run_dir(spark, "publish-pending") + "/topic")
-    published = topic.publish(messages_of(pending, root_tag), PUBLISH_ORDER, base_offsets=next_offsets)
+    published = topic.publish(messages_of(pending, root_tag), publish_order(), base_offsets=next_offsets)
     return published.select("key", "value", "topic")
 
 
@@ -107,7 +112,7 @@ def publish_and_verify(spark: SparkSession, folder: str, root_tag: str = ROOT_TA
     run = workspace.new_run_dir(spark, "publish-verify")
     outbox = _outbox(spark, folder).where(F.col("transactionId").isNotNull())
     topic = FileTopic(spark, f"{run}/topic")
-    topic.publish(messages_of(outbox, root_tag), PUBLISH_ORDER)
+    topic.publish(messages_of(outbox, root_tag), publish_order())
     store = KeyedTable.open(spark, f"{run}/store")
     ingest = keyed_ingest(spark, store, run, root_tag=root_tag)
     run_to_end(ingest.start(topic.read_stream()))
@@ -133,7 +138,7 @@ def stream_outbox_to_topic(spark: SparkSession, folder: str, root_tag: str = ROO
     events = spark.readStream.schema(OUTBOX).options(**options).parquet(src)
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        topic.publish(messages_of(batch, root_tag), PUBLISH_ORDER, segment=f"batch-{batch_id:012d}")
+        topic.publish(messages_of(batch, root_tag), publish_order(), segment=f"batch-{batch_id:012d}")
 
     query = (
         events.writeStream.option("checkpointLocation", f"{run}/checkpoint")
@@ -144,3 +149,28 @@ def stream_outbox_to_topic(spark: SparkSession, folder: str, root_tag: str = ROO
     run_to_end(query)
     return topic.read().select("key", "value", "topic")
 
+
+
+# ---------------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (registered as views under their names) that state
+# what the jobs above return; used as test oracles.
+
+OUTBOX_DUPLICATE_ROWS_SQL = """
+SELECT transactionId, tranKey, "date", amount, "type", accountNumber, batch_id, queued_at, count(*) AS copies
+FROM outbox_events GROUP BY ALL HAVING count(*) > 1"""
+
+PENDING_OUTBOX_ROWS_SQL = f"""
+SELECT transactionId, batch_id, queued_at FROM outbox_events o
+WHERE transactionId IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM ({DECODED_MESSAGES_SQL}) d WHERE d.ok AND d.transactionId = o.transactionId)"""
+
+ENCODE_DECODE_ROUNDTRIP_SQL = "SELECT count(*) AS rows, CAST(0 AS BIGINT) AS mismatches FROM outbox_events"
+
+PUBLISH_AND_VERIFY_SQL = """
+SELECT s.accountNumber, s.sent, coalesce(t.stored, 0) AS stored, s.sent = coalesce(t.stored, 0) AS ok
+FROM (SELECT accountNumber, count(DISTINCT transactionId) AS sent FROM outbox_events
+      WHERE transactionId IS NOT NULL GROUP BY accountNumber) s
+LEFT JOIN (SELECT accountNumber, count(*) AS stored FROM (
+             SELECT *, row_number() OVER (PARTITION BY transactionId ORDER BY queued_at, batch_id) AS copy_no
+             FROM outbox_events WHERE transactionId IS NOT NULL) WHERE copy_no = 1 GROUP BY accountNumber) t
+  ON s.accountNumber IS NOT DISTINCT FROM t.accountNumber"""

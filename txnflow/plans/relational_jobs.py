@@ -194,3 +194,88 @@ def relational_batch_load(spark: SparkSession, folder: str) -> DataFrame:
     rows = accepted.select(*to_relational_columns("strict"), "batch_id").drop("ok")
     table.insert_by_batch(rows, writer=f"batch-load-{run.rsplit('/', 1)[-1]}")
     return table.read()
+
+
+# ---------------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (registered as views under their names) that state
+# what the jobs above return; used as test oracles.
+
+_FROM_RELATIONAL = """transactionId,
+  CASE WHEN tranKey IS NULL OR tranKey = 'null' THEN NULL ELSE CAST(tranKey AS BIGINT) END AS tranKey,
+  tranDate AS "date", CAST(coalesce(amount, 0) AS DECIMAL(38,0)) AS amount, tranType AS "type",
+  accountnumber AS accountNumber"""
+_WRAPPED = """CAST((((CAST(amount AS HUGEINT) + 9223372036854775808) % 18446744073709551616
+  + 18446744073709551616) % 18446744073709551616) - 9223372036854775808 AS DECIMAL(31,0))"""
+
+RELATIONAL_SCAN_SQL = "SELECT * FROM relational_transactions"
+
+RELATIONAL_FIND_BY_ACCOUNT_SQL = f"""
+SELECT {_FROM_RELATIONAL} FROM relational_transactions WHERE accountnumber = '0002468013'"""
+
+FROM_RELATIONAL_ROW_SQL = f"SELECT {_FROM_RELATIONAL} FROM relational_transactions"
+
+RELATIONAL_READ_ANOMALIES_SQL = """
+SELECT * FROM (
+  SELECT transactionId, NOT coalesce(regexp_matches(tranKey, '^[+-]?[0-9]+$'), false) AS bad_trankey,
+    amount IS NULL AS null_amount, accountnumber IS NULL AS null_account
+  FROM relational_transactions)
+WHERE bad_trankey OR null_amount OR null_account"""
+
+RELATIONAL_INSERT_SQL = "SELECT * FROM relational_transactions"
+
+KEYED_VS_RELATIONAL_RECONCILE_SQL = f"""
+SELECT coalesce(k.transactionId, r.transactionId) AS transactionId,
+  CASE WHEN r.transactionId IS NULL THEN 'keyed_only' WHEN k.transactionId IS NULL THEN 'relational_only' ELSE 'differs' END AS status
+FROM (SELECT transactionId, tranKey, "date", CAST({_WRAPPED} AS DECIMAL(38,0)) AS amount, "type", accountNumber
+      FROM keyed_transactions WHERE transactionId IS NOT NULL) k
+FULL OUTER JOIN (SELECT {_FROM_RELATIONAL} FROM relational_transactions) r ON k.transactionId = r.transactionId
+WHERE k.transactionId IS NULL OR r.transactionId IS NULL
+   OR k.tranKey IS DISTINCT FROM r.tranKey OR k."date" IS DISTINCT FROM r."date" OR k.amount IS DISTINCT FROM r.amount
+   OR k."type" IS DISTINCT FROM r."type" OR k.accountNumber IS DISTINCT FROM r.accountNumber"""
+
+KEYED_VS_RELATIONAL_ACCOUNT_COUNTS_SQL = """
+SELECT CASE WHEN k.n IS NOT NULL THEN k.a ELSE r.a END AS accountNumber, coalesce(k.n, 0) AS keyed_rows,
+  coalesce(r.n, 0) AS relational_rows, coalesce(k.n, 0) - coalesce(r.n, 0) AS diff
+FROM (SELECT accountNumber AS a, count(*) AS n FROM keyed_transactions GROUP BY 1) k
+FULL OUTER JOIN (SELECT accountnumber AS a, count(*) AS n FROM relational_transactions GROUP BY 1) r
+  ON k.a IS NOT DISTINCT FROM r.a"""
+
+MIGRATE_RELATIONAL_TO_KEYED_SQL = f"""
+SELECT * FROM keyed_transactions
+UNION ALL
+SELECT {_FROM_RELATIONAL} FROM relational_transactions r
+WHERE NOT EXISTS (SELECT 1 FROM keyed_transactions k WHERE k.transactionId = r.transactionId)"""
+
+SYNC_KEYED_TO_RELATIONAL_SQL = f"""
+SELECT * FROM relational_transactions
+UNION ALL
+SELECT transactionId, CAST(tranKey AS VARCHAR), "date", {_WRAPPED}, accountNumber, "type"
+FROM keyed_transactions k
+WHERE transactionId IS NOT NULL AND amount IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM relational_transactions r WHERE r.transactionId = k.transactionId)"""
+
+RELATIONAL_BATCH_OUTCOMES_SQL = """
+WITH RECURSIVE
+batches AS (
+  SELECT batch_id, count(*) AS rows,
+    count_if(transactionId IS NULL OR amount IS NULL OR amount < -9223372036854775808 OR amount > 9223372036854775807) > 0
+      OR count(transactionId) > count(DISTINCT transactionId)
+      OR count_if(transactionId IN (SELECT transactionId FROM relational_transactions)) > 0 AS local_bad,
+    list(DISTINCT transactionId) FILTER (WHERE transactionId IS NOT NULL) AS ids,
+    row_number() OVER (ORDER BY batch_id) AS seq
+  FROM outbox_events GROUP BY batch_id),
+walk(seq, batch_id, accepted, taken) AS (
+  SELECT seq, batch_id, NOT local_bad, CASE WHEN local_bad THEN [] ELSE coalesce(ids, []) END
+  FROM batches WHERE seq = 1
+  UNION ALL
+  SELECT b.seq, b.batch_id,
+    NOT b.local_bad AND NOT list_has_any(w.taken, coalesce(b.ids, [])),
+    CASE WHEN NOT b.local_bad AND NOT list_has_any(w.taken, coalesce(b.ids, [])) THEN list_concat(w.taken, coalesce(b.ids, [])) ELSE w.taken END
+  FROM walk w JOIN batches b ON b.seq = w.seq + 1)
+SELECT w.batch_id, b.rows, w.accepted FROM walk w JOIN batches b USING (batch_id)"""
+
+RELATIONAL_BATCH_LOAD_SQL = f"""
+SELECT * FROM relational_transactions
+UNION ALL
+SELECT transactionId, CAST(tranKey AS VARCHAR), "date", CAST(amount AS DECIMAL(31,0)), accountNumber, "type"
+FROM outbox_events WHERE batch_id IN (SELECT batch_id FROM ({RELATIONAL_BATCH_OUTCOMES_SQL}) WHERE accepted)"""

@@ -185,3 +185,75 @@ def unknown_account_lookups(spark: SparkSession, folder: str) -> DataFrame:
     return req.join(_account_counts(spark, folder), F.col("accountNumber") == F.col("_acct"), "left_anti").select(
         "request_id", "accountNumber", "requested_at", "channel"
     )
+
+
+# ---------------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (registered as views under their names) that state
+# what the jobs above return; used as test oracles.
+
+_ACCOUNT_SQL = "'0002468013'"
+
+OPEN_KEYED_TABLE_SQL = "SELECT * FROM keyed_transactions"
+
+FIND_BY_ACCOUNT_SQL = f"SELECT * FROM keyed_transactions WHERE accountNumber = {_ACCOUNT_SQL}"
+
+ACCOUNT_PURITY_CHECK_SQL = f"""
+SELECT {_ACCOUNT_SQL} AS account, count(*) AS total, count(*) AS matching
+FROM keyed_transactions WHERE accountNumber = {_ACCOUNT_SQL}"""
+
+TABLE_STATS_SQL = "SELECT count(*) AS rows FROM keyed_transactions"
+
+ACCOUNT_ROW_COUNTS_SQL = "SELECT accountNumber, count(*) AS rows FROM keyed_transactions GROUP BY accountNumber"
+
+TOP_ACCOUNTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, accountNumber) AS INTEGER) AS rank, accountNumber, rows
+FROM (SELECT accountNumber, count(*) AS rows FROM keyed_transactions WHERE accountNumber IS NOT NULL
+      GROUP BY accountNumber ORDER BY rows DESC, accountNumber LIMIT 10)"""
+
+DATE_CONFORMANCE_SQL = """
+SELECT transactionId, "date" FROM keyed_transactions
+WHERE NOT coalesce(regexp_matches("date", '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND substr("date", 1, 4) <> '0000'
+                   AND try_strptime("date", '%Y-%m-%d') IS NOT NULL, false)"""
+
+ACCOUNT_NUMBER_CONFORMANCE_SQL = """
+SELECT transactionId, accountNumber FROM keyed_transactions
+WHERE NOT coalesce(regexp_matches(accountNumber, '^[0-9]{10}$'), false)"""
+
+TYPE_VALUE_PROFILE_SQL = """
+SELECT "type", count(*) AS rows, CAST(length("type") AS INTEGER) AS chars FROM keyed_transactions GROUP BY "type" """
+
+AMOUNT_OVERFLOW_ROWS_SQL = """
+SELECT transactionId, amount, CASE WHEN amount IS NULL THEN 'missing' ELSE 'overflow' END AS reason
+FROM keyed_transactions
+WHERE amount IS NULL OR amount < -9223372036854775808 OR amount > 9223372036854775807"""
+
+WRAPPED_AMOUNT_SQL = """CAST((((CAST(amount AS HUGEINT) + 9223372036854775808) % 18446744073709551616
+  + 18446744073709551616) % 18446744073709551616) - 9223372036854775808 AS DECIMAL(31,0))"""
+
+TO_RELATIONAL_ROW_SQL = f"""
+SELECT transactionId, CAST(tranKey AS VARCHAR) AS tranKey, "date" AS tranDate, {WRAPPED_AMOUNT_SQL} AS amount,
+  accountNumber AS accountnumber, "type" AS tranType, amount IS NOT NULL AS ok
+FROM keyed_transactions"""
+
+FIXED_WIDTH_REPORT_SQL = """
+SELECT transactionId,
+  rpad(coalesce("type", 'null'), 30, ' ') || '  ' || rpad(coalesce(CAST(amount AS VARCHAR), 'null'), 30, ' ') AS line
+FROM keyed_transactions"""
+
+_WANTED_ACCOUNTS = "(SELECT accountNumber FROM account_lookups WHERE accountNumber IS NOT NULL AND accountNumber <> '')"
+_COUNTS = """(SELECT accountNumber AS acct, count(*) AS n FROM keyed_transactions
+  WHERE accountNumber IS NOT NULL AND accountNumber <> '' GROUP BY accountNumber)"""
+
+BATCH_ACCOUNT_LOOKUPS_SQL = f"SELECT * FROM keyed_transactions WHERE accountNumber IN {_WANTED_ACCOUNTS}"
+
+LOOKUP_HIT_COUNTS_SQL = f"""
+SELECT request_id, accountNumber, channel, coalesce(n, 0) AS rows
+FROM account_lookups LEFT JOIN {_COUNTS} c ON accountNumber = c.acct"""
+
+UNKNOWN_ACCOUNT_LOOKUPS_SQL = f"""
+SELECT request_id, accountNumber, requested_at, channel
+FROM account_lookups WHERE NOT EXISTS (SELECT 1 FROM {_COUNTS} c WHERE c.acct = account_lookups.accountNumber)"""
+
+STREAMING_LOOKUP_ANSWERS_SQL = f"""
+SELECT request_id, accountNumber, coalesce(n, 0) AS rows
+FROM account_lookups LEFT JOIN {_COUNTS} c ON accountNumber = c.acct"""

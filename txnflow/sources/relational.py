@@ -281,15 +281,19 @@ class RelationalTable:
         return self._typed(self._reader().load())
 
     def find_by_account(self, account: str | None) -> DataFrame:
-        """Rows of one account, exact match; the equality filter is pushed down to the database.
+        """Rows of one account, exact match; the account filter is evaluated by the database.
 
-        Many databases compare VARCHAR values blank-padded, so the pushed filter may also return
-        accounts that differ only by trailing spaces; a length check kept in Spark makes the
-        match exact.
+        Many databases compare VARCHAR values blank-padded, so ``=`` would also return accounts
+        that differ by trailing spaces.  The filter is therefore sent as a prefix and a suffix
+        match (``LIKE``), which are exact at both ends, and Spark keeps only values of the
+        account's length.  No equality is used, so the optimizer cannot fold the length check
+        away by substituting the literal.
         """
         raw = self._reader().load()
-        pushed = raw.where(F.col("accountnumber") == F.lit(account))
-        exact = pushed.where(F.length(F.col("accountnumber")) == F.lit(len(account) if account is not None else -1))
+        acct = F.col("accountnumber")
+        value = F.lit(account).cast("string")
+        pushed = raw.where(acct.startswith(value) & acct.endswith(value))
+        exact = pushed.where(F.length(acct) == F.length(value))
         return self._typed(exact)
 
 
