@@ -17,13 +17,15 @@ from pyspark.sql.streaming import StreamingQuery
 from txnflow import workspace
 from txnflow.functions.relational import relational_violation, to_relational_columns
 from txnflow.functions.xml import decode
+from txnflow.operators.parallelism import spread
 from txnflow.plans.tables import load, table_path
 from txnflow.plans.topic_checks import DECODED_MESSAGES_SQL
 from txnflow.plans.relational_jobs import restore_relational
+from txnflow.plans.store_checks import new_store_from_export
 from txnflow.schemas import ENVELOPE, LOOKUPS, ROOT_TAG, TRANSACTION_FIELDS
 from txnflow.sources.keyed_table import STORAGE, KeyedTable
 from txnflow.sources.relational import RelationalTable
-from txnflow.sources.topic import FileTopic, file_source, read_topic, read_topic_stream
+from txnflow.sources.topic import FileTopic, file_source, read_topic_stream
 from txnflow.streaming.foreach import JsonLinesWriter, start_foreach
 from txnflow.streaming.ingest import (
     KeyedIngest,
@@ -36,9 +38,7 @@ from txnflow.streaming.running import latest_values, start_update_log
 
 
 def _restored_store(spark: SparkSession, folder: str, run: str) -> KeyedTable:
-    store = KeyedTable.open(spark, f"{run}/store")
-    store.append_load(load(spark, folder, "keyed_transactions"), "restore")
-    return store
+    return new_store_from_export(spark, folder, f"{run}/store")
 
 
 def _topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -136,22 +136,20 @@ def streaming_account_counts(spark: SparkSession, folder: str) -> DataFrame:
 def restart_keyed_stream(spark: SparkSession, folder: str, first_leg_batches: int = 2, segments: int = 4) -> DataFrame:
     """Stop the keyed ingest part-way, restart it from its checkpoint, run to the end.
 
-    The topic is copied into a file topic of ``segments`` offset ranges so that the stream has
-    several micro-batches.  The first run is stopped once ``first_leg_batches`` batches have
-    finished (possibly in the middle of the next one); the second run resumes from the same
-    checkpoint.  The store must equal one uninterrupted run.
+    The topic is copied into a file topic of ``segments`` offset ranges, one micro-batch each.
+    The first run is stopped once ``first_leg_batches`` batches have finished (possibly in the
+    middle of the next one); the second run resumes from the same checkpoint and consumes the
+    rest.  The store must equal one uninterrupted run.
     """
     run = workspace.new_run_dir(spark, "restart-keyed")
     topic = FileTopic(spark, f"{run}/topic")
-    topic.import_messages(load(spark, folder, "topic_messages"), segments=segments)
+    topic.import_messages(load(spark, folder, "topic_messages"), segments=segments, single_file=True)
     ingest = keyed_ingest(spark, _restored_store(spark, folder, run), run)
-    first = ingest.start(topic.read_stream(max_files_per_trigger=1), available_now=False, processing_time="0 seconds")
-    deadline = time.time() + 600
-    while first.isActive and time.time() < deadline:
-        done = [p for p in first.recentProgress if p.get("numInputRows", 0) > 0]
-        if len(done) >= first_leg_batches:
+    first = ingest.start(topic.read_stream(max_files_per_trigger=1), available_now=True)
+    while first.isActive:
+        if len([p for p in first.recentProgress if p.get("numInputRows", 0) > 0]) >= first_leg_batches:
             break
-        time.sleep(0.2)
+        time.sleep(0.05)
     first.stop()
     second = ingest.start(topic.read_stream(max_files_per_trigger=1), available_now=True)
     run_to_end(second)
@@ -162,10 +160,13 @@ def backfill_keyed_table(spark: SparkSession, folder: str, root_tag: str = ROOT_
     """Load the whole topic as one batch: quarantine bad messages, add first copies of new ids."""
     run = workspace.new_run_dir(spark, "backfill")
     store = _restored_store(spark, folder, run)
-    decoded = decoded_messages(read_topic(spark, table_path(folder, "topic_messages")), root_tag)
-    quarantine_rows(decoded).write.parquet(f"{run}/quarantine")
-    good = decoded.where(F.col("ok"))
-    store.insert_if_absent(good, [F.col("partition"), F.col("offset")], load_id="backfill")
+    decoded = decoded_messages(load(spark, folder, "topic_messages"), root_tag).persist()
+    try:
+        quarantine_rows(decoded).write.parquet(f"{run}/quarantine")
+        good = decoded.where(F.col("ok"))
+        store.insert_if_absent(good, [F.col("partition"), F.col("offset")], load_id="backfill")
+    finally:
+        decoded.unpersist()
     return store.read()
 
 
@@ -227,7 +228,7 @@ def _relational_batch(table: RelationalTable, writer: str, root_tag: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         if table.batch_done(writer, batch_id):
             return
-        decoded = decode(batch, root_tag).persist()
+        decoded = decode(spread(batch), root_tag).persist()
         try:
             rows = decoded.where(F.col("ok")).select(*TRANSACTION_FIELDS)
             check = decoded.agg(

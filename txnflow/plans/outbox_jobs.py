@@ -15,7 +15,7 @@ from txnflow.functions.xml import decode, encode, encode_column
 from txnflow.plans.tables import load, table_path
 from txnflow.plans.topic_checks import DECODED_MESSAGES_SQL
 from txnflow.schemas import OUTBOX, ROOT_TAG, TRANSACTION_FIELDS
-from txnflow.sources.keyed_table import KeyedTable
+from txnflow.sources.keyed_table import KeyedTable, buckets_for
 from txnflow.sources.topic import FileTopic, file_source, read_topic
 from txnflow.streaming.ingest import keyed_ingest, run_to_end
 
@@ -113,7 +113,7 @@ def publish_and_verify(spark: SparkSession, folder: str, root_tag: str = ROOT_TA
     outbox = _outbox(spark, folder).where(F.col("transactionId").isNotNull())
     topic = FileTopic(spark, f"{run}/topic")
     topic.publish(messages_of(outbox, root_tag), publish_order())
-    store = KeyedTable.open(spark, f"{run}/store")
+    store = KeyedTable.open(spark, f"{run}/store", buckets_for(outbox.count()))
     ingest = keyed_ingest(spark, store, run, root_tag=root_tag)
     run_to_end(ingest.start(topic.read_stream()))
     sent = outbox.groupBy(F.col("accountNumber").alias("_a")).agg(F.count_distinct("transactionId").alias("sent"))

@@ -20,9 +20,8 @@ from txnflow.functions.relational import (
     to_relational_columns,
 )
 from txnflow.operators.batch_acceptance import batch_outcomes
-from txnflow.plans.store_checks import DEFAULT_ACCOUNT
+from txnflow.plans.store_checks import DEFAULT_ACCOUNT, new_store_from_export
 from txnflow.plans.tables import load
-from txnflow.sources.keyed_table import KeyedTable
 from txnflow.sources.relational import DERBY_PROPERTIES, RelationalTable, derby_memory_url
 
 
@@ -138,9 +137,7 @@ def keyed_vs_relational_account_counts(spark: SparkSession, folder: str) -> Data
 
 def migrate_relational_to_keyed(spark: SparkSession, folder: str) -> DataFrame:
     """Offer every relational row to a keyed store holding the keyed export; new ids are added."""
-    path = workspace.new_run_dir(spark, "migrate") + "/store"
-    store = KeyedTable.open(spark, path)
-    store.append_load(load(spark, folder, "keyed_transactions"), "restore")
+    store = new_store_from_export(spark, folder, workspace.new_run_dir(spark, "migrate") + "/store")
     incoming = from_relational(_relational_export(spark, folder))
     store.insert_if_absent(incoming, [F.col("transactionId")], load_id="migrate")
     return store.read()

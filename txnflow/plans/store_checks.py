@@ -16,25 +16,36 @@ from txnflow.functions.relational import in_int64, to_relational
 from txnflow.functions.report import report_line
 from txnflow.plans.tables import load
 from txnflow.schemas import TRANSACTION_FIELDS
-from txnflow.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
+from txnflow.sources.keyed_table import KeyedTable, buckets_for
 
 DEFAULT_ACCOUNT = "0002468013"
 
 _RESTORED: dict[tuple[str, str], str] = {}
 
 
-def restore_store(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+def new_store_from_export(spark: SparkSession, folder: str, path: str) -> KeyedTable:
+    """A new keyed store at ``path`` holding the folder's ``keyed_transactions`` rows.
+
+    The bucket count is sized from the export's row count (a footer-only count for Parquet);
+    the export is written as one all-or-nothing load.
+    """
+    export = load(spark, folder, "keyed_transactions")
+    table = KeyedTable.open(spark, path, buckets_for(export.count()))
+    table.append_load(export, "restore")
+    return table
+
+
+def restore_store(spark: SparkSession, folder: str) -> KeyedTable:
     """A keyed store holding the folder's ``keyed_transactions`` rows, built once per session.
 
-    The export is loaded as one all-or-nothing load; the store is read-only for the jobs here.
+    The store is read-only for the jobs here, so one copy serves all of them.
     """
     key = (spark.sparkContext.applicationId, folder)
     path = _RESTORED.get(key)
     if path is not None and workspace.exists(spark, path):
         return KeyedTable.open(spark, path)
     path = workspace.new_run_dir(spark, "keyed-store") + "/store"
-    table = KeyedTable.open(spark, path, buckets)
-    table.append_load(load(spark, folder, "keyed_transactions"), "restore")
+    table = new_store_from_export(spark, folder, path)
     _RESTORED[key] = path
     return table
 
@@ -46,9 +57,10 @@ def _keyed(spark: SparkSession, folder: str) -> DataFrame:
 def open_keyed_table(spark: SparkSession, folder: str) -> DataFrame:
     """Open (creating when missing) a keyed store, fill it from the export, register it for SQL."""
     path = workspace.new_run_dir(spark, "open-keyed") + "/store"
-    table = KeyedTable.open(spark, path)
+    export = _keyed(spark, folder)
+    table = KeyedTable.open(spark, path, buckets_for(export.count()))
     if table.read().limit(1).count() == 0:
-        table.append_load(_keyed(spark, folder), "restore")
+        table.append_load(export, "restore")
     reopened = KeyedTable.open(spark, path, create=False)
     view = reopened.register("keyed_transactions_store")
     return spark.table(view).select(*TRANSACTION_FIELDS)

@@ -32,6 +32,10 @@ from txnflow.schemas import TRANSACTION, TRANSACTION_FIELDS
 META_FILE = "_txnflow_table.json"
 STAGING = "_staging"
 DEFAULT_BUCKETS = 64
+# Bucket sizing: about this many rows per bucket, within these bounds.
+ROWS_PER_BUCKET = 2_000_000
+MIN_BUCKETS = 8
+MAX_BUCKETS = 4096
 # Largest batch of new rows whose keys are broadcast to probe the stored keys without a shuffle.
 BROADCAST_KEY_LIMIT = 500_000
 
@@ -57,6 +61,18 @@ def account_bucket(account: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(account), F.lit(buckets)).cast("int")
 
 
+def buckets_for(rows: int) -> int:
+    """Bucket count for a store expected to hold ``rows``: a power of two near
+    ``rows / ROWS_PER_BUCKET``, between ``MIN_BUCKETS`` and ``MAX_BUCKETS``.
+
+    Few buckets keep small stores from splitting every load into many tiny files; many buckets
+    keep an account lookup on a large store to a small slice of it.
+    """
+    want = max(1, -(-rows // ROWS_PER_BUCKET))
+    n = 1 << (want - 1).bit_length()
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, n))
+
+
 def first_copies(rows: DataFrame, order: list[Column], extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``transactionId`` (null is one group): the copy that is lowest in ``order``.
 

@@ -127,10 +127,11 @@ class FileTopic:
     def has_segment(self, segment: str) -> bool:
         return workspace.exists(self.spark, f"{self.path}/{segment}")
 
-    def _commit_segment(self, envelope: DataFrame, segment: str | None = None) -> str:
+    def _commit_segment(self, envelope: DataFrame, segment: str | None = None, single_file: bool = False) -> str:
         segment = segment or f"seg-{uuid.uuid4().hex}"
         staged = f"{self.path}/_staging/{segment}-{uuid.uuid4().hex[:8]}"
-        envelope.repartition("partition").sortWithinPartitions("partition", "offset").write.parquet(staged)
+        laid_out = envelope.coalesce(1) if single_file else envelope.repartition("partition")
+        laid_out.sortWithinPartitions("partition", "offset").write.parquet(staged)
         target = f"{self.path}/{segment}"
         if not workspace.rename(self.spark, staged, target):
             raise RuntimeError(f"could not publish segment {segment} to {self.path}")
@@ -164,14 +165,16 @@ class FileTopic:
         envelope = to_envelope(messages, self.name, self.partitions, order, offsets)
         return read_topic(self.spark, self._commit_segment(envelope, segment))
 
-    def import_messages(self, envelope: DataFrame, segments: int = 1) -> None:
+    def import_messages(self, envelope: DataFrame, segments: int = 1, single_file: bool = False) -> None:
         """Copy existing envelope rows into this topic, offsets and partitions unchanged.
 
         The copy is cut into ``segments`` consecutive offset ranges per partition, published
         in offset order, so a stream reading a segment at a time sees each partition in order.
+        ``single_file`` writes each segment as one file, so that a stream reading one file per
+        micro-batch reads one segment per micro-batch.
         """
         if segments <= 1:
-            self._commit_segment(envelope)
+            self._commit_segment(envelope, single_file=single_file)
             return
         bounds = envelope.groupBy("partition").agg(F.min("offset").alias("_lo"), (F.max("offset") + 1).alias("_hi"))
         cut = envelope.join(F.broadcast(bounds), "partition").withColumn(
@@ -179,4 +182,4 @@ class FileTopic:
             F.floor((F.col("offset") - F.col("_lo")) * F.lit(segments) / (F.col("_hi") - F.col("_lo"))).cast("int"),
         )
         for s in range(segments):
-            self._commit_segment(cut.where(F.col("_segment") == s).select(*ENVELOPE.fieldNames()))
+            self._commit_segment(cut.where(F.col("_segment") == s).select(*ENVELOPE.fieldNames()), single_file=single_file)

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnflow import workspace
 from txnflow.functions.xml import decode
+from txnflow.operators.parallelism import spread
 from txnflow.schemas import QUARANTINE, ROOT_TAG, TRANSACTION_FIELDS
 from txnflow.sources.keyed_table import KeyedTable
 
@@ -84,7 +85,7 @@ class KeyedIngest:
         name = self.batch_name(batch_id)
         if self.table.has_load(name):
             return
-        decoded = decoded_messages(batch, self.root_tag).persist()
+        decoded = decoded_messages(spread(batch), self.root_tag).persist()
         try:
             write_once(spark, quarantine_rows(decoded), self.quarantine, f"batch-{name}")
             good = decoded.where(F.col("ok"))
