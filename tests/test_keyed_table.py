@@ -146,3 +146,13 @@ def test_bucket_count_follows_size():
     assert buckets_for(30_000) == 8
     assert buckets_for(100_000_000) == 64
     assert buckets_for(10**13) == 4096
+
+
+def test_bucket_counts_sum_to_the_store(spark, data_root):
+    from txnflow.plans import store_checks
+
+    folder = f"{data_root}/sf0.01"
+    counts = store_checks.store_bucket_counts(spark, folder).collect()
+    total = store_checks.table_stats(spark, folder).first()["rows"]
+    assert sum(r["rows"] for r in counts) == total
+    assert all(0 <= r["account_bucket"] < r["buckets"] for r in counts)

@@ -8,8 +8,6 @@ per query on the writer, and return when every message is consumed.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +31,7 @@ from txnflow.streaming.ingest import (
     keyed_ingest,
     quarantine_rows,
     run_to_end,
+    stop_after,
 )
 from txnflow.streaming.running import latest_values, start_update_log
 
@@ -145,12 +144,7 @@ def restart_keyed_stream(spark: SparkSession, folder: str, first_leg_batches: in
     topic = FileTopic(spark, f"{run}/topic")
     topic.import_messages(load(spark, folder, "topic_messages"), segments=segments, single_file=True)
     ingest = keyed_ingest(spark, _restored_store(spark, folder, run), run)
-    first = ingest.start(topic.read_stream(max_files_per_trigger=1), available_now=True)
-    while first.isActive:
-        if len([p for p in first.recentProgress if p.get("numInputRows", 0) > 0]) >= first_leg_batches:
-            break
-        time.sleep(0.05)
-    first.stop()
+    stop_after(ingest.start(topic.read_stream(max_files_per_trigger=1), available_now=True), first_leg_batches)
     second = ingest.start(topic.read_stream(max_files_per_trigger=1), available_now=True)
     run_to_end(second)
     return ingest.table.read()
@@ -249,6 +243,18 @@ def _relational_batch(table: RelationalTable, writer: str, root_tag: str):
     return process
 
 
+def restart_relational_ingest(topic: FileTopic, table: RelationalTable, checkpoint: str, writer: str, first_leg_batches: int = 2, root_tag: str = ROOT_TAG) -> None:
+    """Run the strict relational stream over a file topic, stop it part-way, restart it to the end.
+
+    Both runs share the checkpoint and the writer name, so the second run resumes after the last
+    committed micro-batch, and a batch whose insert committed before the stop is not applied
+    twice (its marker is in the table's transaction).
+    """
+    stream = topic.read_stream(max_files_per_trigger=1)
+    stop_after(start_relational_ingest(stream, table, checkpoint, writer, root_tag), first_leg_batches)
+    run_to_end(start_relational_ingest(topic.read_stream(max_files_per_trigger=1), table, checkpoint, writer, root_tag))
+
+
 def start_relational_ingest(messages: DataFrame, table: RelationalTable, checkpoint: str, writer: str, root_tag: str = ROOT_TAG, available_now: bool = True) -> StreamingQuery:
     """Stream messages into the relational table, one all-or-nothing insert per micro-batch.
 

@@ -85,6 +85,18 @@ def table_stats(spark: SparkSession, folder: str) -> DataFrame:
     return restore_store(spark, folder).row_count()
 
 
+def store_bucket_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows per storage bucket of the keyed store, with the bucket count.
+
+    Shows how evenly accounts spread over buckets; a hot account makes its bucket stand out.
+    The rows sum to the store's row count.
+    """
+    store = restore_store(spark, folder)
+    return store.bucket_counts().select(
+        "account_bucket", F.col("rows").cast("bigint").alias("rows"), F.lit(store.buckets).alias("buckets")
+    )
+
+
 def account_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stored rows per exact account value (null is a group)."""
     return _keyed(spark, folder).groupBy("accountNumber").agg(F.count(F.lit(1)).alias("rows"))

@@ -231,7 +231,9 @@ class KeyedTable:
         """Split a batch into its new first copies and the stored ids it repeats.
 
         Returns ``(new, held, first)``: new rows to add (one per new id, with ``extra``), the
-        distinct batch ids already stored, and all first copies (persisted; unpersist when done).
+        distinct batch ids already stored (broadcast-hinted when the batch is within
+        ``broadcast_limit``, since they are at most that many), and all first copies (persisted;
+        unpersist when done).
         Ids compare exactly and null-safely.  A batch of at most ``broadcast_limit`` distinct ids
         broadcasts its keys to probe the stored key column, so the store is scanned but never
         shuffled; a larger batch falls back to a sort-merge anti join on the key.
@@ -249,7 +251,7 @@ class KeyedTable:
             held = stored.join(batch_keys, F.col("_stored_id").eqNullSafe(F.col("_batch_id")), "left_semi")
             held_hint = held
         new = first.join(held_hint, F.col("transactionId").eqNullSafe(F.col("_stored_id")), "left_anti")
-        return new, held.select(F.col("_stored_id").alias("transactionId")), first
+        return new, held_hint.select(F.col("_stored_id").alias("transactionId")), first
 
     def insert_if_absent(self, rows: DataFrame, order: list[Column], load_id: str | None = None, broadcast_limit: int = BROADCAST_KEY_LIMIT) -> InsertOutcome:
         """Add the first copy of every id of ``rows`` that the store does not hold, as one load.

@@ -15,6 +15,7 @@ Side outputs, each one folder per micro-batch, written exactly once:
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -96,7 +97,7 @@ class KeyedIngest:
             )
             dropped = (
                 good.join(winners, (F.col("partition") == F.col("_wp")) & (F.col("offset") == F.col("_wo")), "left_anti")
-                .join(F.broadcast(held.withColumn("_held", F.lit(True))), good["transactionId"].eqNullSafe(held["transactionId"]), "left")
+                .join(held.withColumn("_held", F.lit(True)), good["transactionId"].eqNullSafe(held["transactionId"]), "left")
                 .select(
                     "partition",
                     "offset",
@@ -146,6 +147,18 @@ def keyed_ingest(spark: SparkSession, table: KeyedTable, run_dir: str, name: str
     )
 
 
+def stop_after(query: StreamingQuery, batches: int, poll_seconds: float = 0.05) -> None:
+    """Stop a query once ``batches`` micro-batches with input have finished, or when it ends.
+
+    The stop may interrupt the next micro-batch; the checkpoint lets a restart redo it.
+    """
+    while query.isActive:
+        if len([p for p in query.recentProgress if p.get("numInputRows", 0) > 0]) >= batches:
+            break
+        time.sleep(poll_seconds)
+    query.stop()
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait until an available-now query has consumed its input; re-raise its failure."""
     query.awaitTermination()
