@@ -105,7 +105,15 @@ def to_envelope(messages: DataFrame, topic: str, partitions: int, order: list[Co
 
 
 class FileTopic:
-    """A topic kept as Parquet segments in a folder, with the Kafka envelope schema."""
+    """A topic kept as Parquet segments in a folder, with the Kafka envelope schema.
+
+    Segments are named ``seg-<sequence>-<name>``.  Each carries a small manifest,
+    ``_offsets.json``, with the topic's next offset per partition after that segment; it is
+    written inside the staged segment, so it becomes visible with the segment in one rename.
+    Publishing therefore reads one manifest instead of scanning the topic.  One writer per topic.
+    """
+
+    MANIFEST = "_offsets.json"
 
     def __init__(self, spark: SparkSession, path: str, name: str = TOPIC_NAME, partitions: int = DEFAULT_PARTITIONS):
         self.spark = spark
@@ -120,21 +128,48 @@ class FileTopic:
     def read_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
         return read_topic_stream(self.spark, self.path, max_files_per_trigger)
 
+    def _segments(self) -> list[str]:
+        return [d for d in workspace.list_dirs(self.spark, self.path) if d.startswith("seg-")]
+
+    def _latest_offsets(self) -> tuple[int, dict[int, int]]:
+        segments = self._segments()
+        if not segments:
+            return 0, {}
+        latest = max(segments, key=lambda d: int(d.split("-")[1]))
+        info = workspace.read_json(self.spark, f"{self.path}/{latest}/{self.MANIFEST}")
+        return int(info["seq"]), {int(k): int(v) for k, v in info["next"].items()}
+
     def next_offsets(self) -> DataFrame:
-        """``partition, next_offset``: one past the highest offset of each partition."""
-        return self.read().groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
+        """``partition, next_offset``: one past the highest offset of each partition.
+
+        Read from the newest segment's manifest: at most one row per partition.
+        """
+        _, nxt = self._latest_offsets()
+        return self.spark.createDataFrame(sorted(nxt.items()), "partition int, next_offset bigint")
 
     def has_segment(self, segment: str) -> bool:
-        return workspace.exists(self.spark, f"{self.path}/{segment}")
+        return self._find(segment) is not None
+
+    def _find(self, segment: str) -> str | None:
+        for d in self._segments():
+            if d.split("-", 2)[2] == segment:
+                return d
+        return None
 
     def _commit_segment(self, envelope: DataFrame, segment: str | None = None, single_file: bool = False) -> str:
-        segment = segment or f"seg-{uuid.uuid4().hex}"
-        staged = f"{self.path}/_staging/{segment}-{uuid.uuid4().hex[:8]}"
+        seq, nxt = self._latest_offsets()
+        folder = f"seg-{seq + 1:012d}-{segment or uuid.uuid4().hex}"
+        staged = f"{self.path}/_staging/{folder}-{uuid.uuid4().hex[:8]}"
         laid_out = envelope.coalesce(1) if single_file else envelope.repartition("partition")
         laid_out.sortWithinPartitions("partition", "offset").write.parquet(staged)
-        target = f"{self.path}/{segment}"
+        # Highest offset per partition of the new segment: at most one row per partition.
+        tops = read_topic(self.spark, staged).groupBy("partition").agg(F.max("offset").alias("top")).collect()
+        for row in tops:
+            nxt[int(row["partition"])] = max(nxt.get(int(row["partition"]), 0), int(row["top"]) + 1)
+        workspace.write_json(self.spark, f"{staged}/{self.MANIFEST}", {"seq": seq + 1, "next": {str(k): v for k, v in nxt.items()}})
+        target = f"{self.path}/{folder}"
         if not workspace.rename(self.spark, staged, target):
-            raise RuntimeError(f"could not publish segment {segment} to {self.path}")
+            raise RuntimeError(f"could not publish segment {folder} to {self.path}")
         return target
 
     def publish(
@@ -153,7 +188,7 @@ class FileTopic:
         is published at most once, so a retried publish sends nothing twice.
         """
         if segment is not None and self.has_segment(segment):
-            return read_topic(self.spark, f"{self.path}/{segment}")
+            return read_topic(self.spark, f"{self.path}/{self._find(segment)}")
         order = order or [F.col("value")]
         offsets = self.next_offsets()
         if base_offsets is not None:
