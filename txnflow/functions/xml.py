@@ -11,8 +11,8 @@ are added as built-in column expressions:
 * the root tag, a single root, nothing after it, and no DOCTYPE are checked with regexes;
 * numbers must be an optional sign and ASCII digits that fit the target type.
 
-``decode`` evaluates ``from_xml`` once per message: the parse result is produced by a generator
-(``inline``) so that the optimizer cannot copy the parse into later filters.
+``decode`` evaluates ``from_xml`` and the rule checks once per message: each result is produced
+by a generator (``inline``), so the optimizer cannot copy them into later filters and projections.
 """
 
 from __future__ import annotations
@@ -72,13 +72,12 @@ def _count(arr: Column) -> Column:
     return F.coalesce(F.size(arr), F.lit(0))
 
 
-def _checked(root_tag: str) -> list[Column]:
-    """Columns over (_xml, _p) giving the six typed fields, ok and error."""
+def _error(root_tag: str) -> Column:
+    """Reason a parsed message (columns ``_xml``, ``_p``) breaks the strict rules, or null."""
     p = F.col("_p")
     xml = F.col("_xml")
-    texts = {f: _first(p[f]) for f in TRANSACTION_FIELDS}
-    tran_key = texts["tranKey"]
-    amount = texts["amount"]
+    tran_key = _first(p["tranKey"])
+    amount = _first(p["amount"])
     opens = F.size(F.split(xml, "<" + re.escape(root_tag) + r"[\s/>]")) - 1
     repeated = None
     for f in TRANSACTION_FIELDS:
@@ -94,7 +93,7 @@ def _checked(root_tag: str) -> list[Column]:
         amount.rlike(_INTEGER_TEXT)
         & F.expr("try_cast(_p.amount[0] AS DECIMAL(38,0))").isNotNull()
     )
-    error = (
+    return (
         F.when(xml.isNull(), F.lit("null message"))
         .when(xml == "", F.lit("empty message"))
         .when(xml.rlike(r"(?i)<!DOCTYPE"), F.lit("DOCTYPE not allowed"))
@@ -105,21 +104,24 @@ def _checked(root_tag: str) -> list[Column]:
         .when(repeated, F.concat(F.lit("repeated element "), repeated_names))
         .when(xml.rlike(_NESTED_ELEMENT), F.lit("nested element in a field"))
         .when(~key_ok, F.concat(F.lit("tranKey is not a 64-bit integer: "), tran_key))
-        .when(tran_key == "", F.lit("empty tranKey"))
         .when(amount == "", F.lit("empty amount"))
         .when(~amount_ok, F.concat(F.lit("amount is not a whole number of at most 38 digits: "), amount))
     )
-    ok = error.isNull()
+
+
+def _fields() -> list[Column]:
+    """The six typed fields, ``ok`` and ``error``, from ``_p`` and an already computed ``_error``."""
+    ok = F.col("_error").isNull()
     typed = {
-        "transactionId": texts["transactionId"],
+        "transactionId": _first(F.col("_p")["transactionId"]),
         "tranKey": F.expr("try_cast(_p.tranKey[0] AS BIGINT)"),
-        "date": texts["date"],
+        "date": _first(F.col("_p")["date"]),
         "amount": F.expr("try_cast(_p.amount[0] AS DECIMAL(38,0))"),
-        "type": texts["type"],
-        "accountNumber": texts["accountNumber"],
+        "type": _first(F.col("_p")["type"]),
+        "accountNumber": _first(F.col("_p")["accountNumber"]),
     }
     out = [F.when(ok, typed[f]).cast(TRANSACTION[f].dataType).alias(f) for f in TRANSACTION_FIELDS]
-    return out + [ok.alias("ok"), error.alias("error")]
+    return out + [ok.alias("ok"), F.col("_error").alias("error")]
 
 
 def decode(
@@ -150,8 +152,13 @@ def decode(
             )
         ),
     )
+    # A second generator fixes the strict-rule verdict once per message, so later filters and
+    # projections reuse it instead of re-running its regular expressions.
+    judged = parsed.select(
+        *passthrough, "_xml", "_p", F.inline(F.array(F.struct(_error(root_tag).alias("_error"))))
+    )
     extra = [F.col("_xml").alias("value_text")] if "value_text" in keep else []
-    decoded = parsed.select(*passthrough, *extra, *_checked(root_tag))
+    decoded = judged.select(*passthrough, *extra, *_fields())
     if on_error == "fail":
         where = (
             F.concat(F.lit("undecodable message"), F.lit(": "), F.col("error"))

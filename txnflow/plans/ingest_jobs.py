@@ -188,7 +188,8 @@ def foreach_sink(spark: SparkSession, folder: str, root_tag: str = ROOT_TAG) ->
     rows = decode(_topic_stream(spark, folder), root_tag).where(F.col("ok")).select(
         "partition", "offset", *TRANSACTION_FIELDS
     )
-    run_to_end(start_foreach(rows, JsonLinesWriter(f"{run}/received"), f"{run}/checkpoint"))
+    writers = spark.sparkContext.defaultParallelism
+    run_to_end(start_foreach(rows, JsonLinesWriter(f"{run}/received"), f"{run}/checkpoint", parallelism=writers))
     received = spark.read.schema(
         "partition int, offset bigint, transactionId string, tranKey bigint, date string, "
         "amount string, type string, accountNumber string"

@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -211,10 +212,15 @@ class FileTopic:
         if segments <= 1:
             self._commit_segment(envelope, single_file=single_file)
             return
-        bounds = envelope.groupBy("partition").agg(F.min("offset").alias("_lo"), (F.max("offset") + 1).alias("_hi"))
-        cut = envelope.join(F.broadcast(bounds), "partition").withColumn(
-            "_segment",
-            F.floor((F.col("offset") - F.col("_lo")) * F.lit(segments) / (F.col("_hi") - F.col("_lo"))).cast("int"),
-        )
-        for s in range(segments):
-            self._commit_segment(cut.where(F.col("_segment") == s).select(*ENVELOPE.fieldNames()), single_file=single_file)
+        source = envelope.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # One row per partition, so the broadcast is bounded by the partition count.
+            bounds = source.groupBy("partition").agg(F.min("offset").alias("_lo"), (F.max("offset") + 1).alias("_hi"))
+            cut = source.join(F.broadcast(bounds), "partition").withColumn(
+                "_segment",
+                F.floor((F.col("offset") - F.col("_lo")) * F.lit(segments) / (F.col("_hi") - F.col("_lo"))).cast("int"),
+            )
+            for s in range(segments):
+                self._commit_segment(cut.where(F.col("_segment") == s).select(*ENVELOPE.fieldNames()), single_file=single_file)
+        finally:
+            source.unpersist()

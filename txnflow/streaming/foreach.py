@@ -39,8 +39,14 @@ class JsonLinesWriter:
             self._file = None
 
 
-def start_foreach(rows: DataFrame, writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start a streaming query handing each row of ``rows`` to ``writer`` on the executors."""
+def start_foreach(rows: DataFrame, writer, checkpoint: str, available_now: bool = True, parallelism: int | None = None) -> StreamingQuery:
+    """Start a streaming query handing each row of ``rows`` to ``writer`` on the executors.
+
+    ``parallelism`` spreads each micro-batch over that many writer tasks, for sources with
+    fewer splits than cores; writers are often bound by the client they call, not by Spark.
+    """
+    if parallelism:
+        rows = rows.repartition(parallelism)
     stream = rows.writeStream.foreach(writer).option("checkpointLocation", checkpoint)
     if available_now:
         stream = stream.trigger(availableNow=True)
