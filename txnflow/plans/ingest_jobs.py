@@ -201,10 +201,14 @@ def foreach_sink(spark: SparkSession, folder: str, root_tag: str = ROOT_TAG) ->
 
 
 def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
-    """Add outbox events (queued_at order, then batch_id) to the store where the id is new."""
+    """Add outbox events (queued_at order, then batch_id) to the store where the id is new.
+
+    The row's own fields break any remaining tie, so the kept copy never depends on layout.
+    """
     run = workspace.new_run_dir(spark, "insert-if-absent")
     store = _restored_store(spark, folder, run)
-    store.insert_if_absent(load(spark, folder, "outbox_events"), [F.col("queued_at"), F.col("batch_id")], load_id="outbox")
+    order = [F.col("queued_at"), F.col("batch_id")] + [F.col(c) for c in TRANSACTION_FIELDS]
+    store.insert_if_absent(load(spark, folder, "outbox_events"), order, load_id="outbox")
     return store.read()
 
 
@@ -212,7 +216,8 @@ def atomic_batch_insert(spark: SparkSession, folder: str) -> DataFrame:
     """Insert each outbox batch as one all-or-nothing load, in batch_id order."""
     run = workspace.new_run_dir(spark, "atomic-batches")
     store = _restored_store(spark, folder, run)
-    store.insert_loads(load(spark, folder, "outbox_events"), "batch_id", [F.col("queued_at")])
+    order = [F.col("queued_at")] + [F.col(c) for c in TRANSACTION_FIELDS]
+    store.insert_loads(load(spark, folder, "outbox_events"), "batch_id", order)
     return store.read()
 
 
@@ -360,7 +365,8 @@ SELECT {_F} FROM (
 WHERE copy_no = 1"""
 
 
-INSERT_IF_ABSENT_SQL = _first_outbox_sql("queued_at, batch_id")
-ATOMIC_BATCH_INSERT_SQL = _first_outbox_sql("batch_id, queued_at")
+_TIE_BREAK = ", ".join(f"{c} NULLS FIRST" for c in ['transactionId', 'tranKey', '"date"', 'amount', '"type"', 'accountNumber'])
+INSERT_IF_ABSENT_SQL = _first_outbox_sql(f"queued_at, batch_id, {_TIE_BREAK}")
+ATOMIC_BATCH_INSERT_SQL = _first_outbox_sql(f"batch_id, queued_at, {_TIE_BREAK}")
 
 STREAM_TO_RELATIONAL_TABLE_SQL = "SELECT * FROM relational_transactions"
