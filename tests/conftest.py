@@ -38,7 +38,7 @@ def spark() -> SparkSession:
 
 
 def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
-    """Run reference SQL in DuckDB over the folder's tables, registered under their names."""
+    """Run oracle SQL in DuckDB over the folder's tables, registered under their names."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
@@ -85,7 +85,7 @@ def spark_rows(df: DataFrame) -> pd.DataFrame:
 
 
 def assert_same_rows(df: DataFrame, folder: str, sql: str) -> None:
-    """The DataFrame and the reference SQL hold the same multiset of rows."""
+    """The DataFrame and the oracle SQL hold the same multiset of rows."""
     expected = duckdb_rows(folder, sql)
     got = spark_rows(df)
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))

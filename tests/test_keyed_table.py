@@ -156,3 +156,10 @@ def test_bucket_counts_sum_to_the_store(spark, data_root):
     total = store_checks.table_stats(spark, folder).first()["rows"]
     assert sum(r["rows"] for r in counts) == total
     assert all(0 <= r["account_bucket"] < r["buckets"] for r in counts)
+
+
+def test_backfill_without_writing_equals_the_backfill_job(spark, data_root):
+    from txnflow.plans import ingest_jobs
+
+    folder = f"{data_root}/sf0.01"
+    assert _rows(ingest_jobs.backfilled_rows(spark, folder)) == _rows(ingest_jobs.backfill_keyed_table(spark, folder))

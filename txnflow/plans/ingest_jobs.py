@@ -21,7 +21,7 @@ from txnflow.plans.topic_checks import DECODED_MESSAGES_SQL
 from txnflow.plans.relational_jobs import restore_relational
 from txnflow.plans.store_checks import new_store_from_export
 from txnflow.schemas import ENVELOPE, LOOKUPS, ROOT_TAG, TRANSACTION_FIELDS
-from txnflow.sources.keyed_table import STORAGE, KeyedTable
+from txnflow.sources.keyed_table import STORAGE, KeyedTable, first_copies
 from txnflow.sources.relational import RelationalTable
 from txnflow.sources.topic import FileTopic, file_source, read_topic_stream
 from txnflow.streaming.foreach import JsonLinesWriter, start_foreach
@@ -164,9 +164,26 @@ def backfill_keyed_table(spark: SparkSession, folder: str, root_tag: str = ROOT_
     return store.read()
 
 
+def backfilled_rows(spark: SparkSession, folder: str, root_tag: str = ROOT_TAG) -> DataFrame:
+    """The rows a backfill of the topic would leave in the store, computed without writing it.
+
+    The export plus the first copy (lowest partition, offset) of every good message whose id the
+    export does not hold; ids compare exactly and null-safely.
+    """
+    stored = load(spark, folder, "keyed_transactions")
+    good = decode(load(spark, folder, "topic_messages"), root_tag).where(F.col("ok"))
+    first = first_copies(good, [F.col("partition"), F.col("offset")])
+    held = stored.select(F.col("transactionId").alias("_held"))
+    new = first.join(held, F.col("transactionId").eqNullSafe(F.col("_held")), "left_anti")
+    return stored.unionByName(new)
+
+
 def account_count_check(spark: SparkSession, folder: str, root_tag: str = ROOT_TAG) -> DataFrame:
-    """Per account on good messages: distinct ids sent, how many are stored under that account."""
-    stored = backfill_keyed_table(spark, folder, root_tag).select(
+    """Per account on good messages: distinct ids sent, how many are stored under that account.
+
+    "Stored" is judged against the table a backfill of the topic produces.
+    """
+    stored = backfilled_rows(spark, folder, root_tag).select(
         F.col("transactionId").alias("_sid"), F.col("accountNumber").alias("_sacct")
     )
     good = decode(load(spark, folder, "topic_messages"), root_tag).where(F.col("ok"))
@@ -314,7 +331,7 @@ def streaming_lookup_answers(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/answers")
 
 
-# ---------------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------------- oracle SQL
 # DuckDB statements over the input tables (registered as views under their names) that state
 # what the jobs above return; used as test oracles.  ``DECODED_MESSAGES_SQL`` decodes the topic
 # with regular expressions, independently of the jobs' XML parser.

@@ -151,7 +151,7 @@ def stream_outbox_to_topic(spark: SparkSession, folder: str, root_tag: str = ROO
 
 
 
-# ---------------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------------- oracle SQL
 # DuckDB statements over the input tables (registered as views under their names) that state
 # what the jobs above return; used as test oracles.
 

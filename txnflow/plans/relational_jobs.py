@@ -193,7 +193,7 @@ def relational_batch_load(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-# ---------------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------------- oracle SQL
 # DuckDB statements over the input tables (registered as views under their names) that state
 # what the jobs above return; used as test oracles.
 

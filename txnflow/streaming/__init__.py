@@ -1 +1 @@
-"""Structured Streaming pipelines: ingest, running counts, lookup answers and publishing."""
+"""Structured Streaming jobs: ingest, running counts, lookup answers and publishing."""

@@ -1,6 +1,6 @@
 """Ingest the topic into the stores with Structured Streaming.
 
-``ingest_to_keyed`` is the main pipeline: topic -> strict decode -> first-write-wins insert.
+``KeyedIngest`` is the main stream: topic -> strict decode -> first-write-wins insert.
 Each micro-batch runs in ``foreachBatch`` and is idempotent: every side effect of batch ``n``
 is published under a name derived from ``n`` in one atomic step, and a step already published
 is skipped.  With the checkpoint on the writer, a restart resumes after the last committed
@@ -68,7 +68,7 @@ def read_parts(spark: SparkSession, folder: str, schema) -> DataFrame:
 
 @dataclass
 class KeyedIngest:
-    """Folders and names of one keyed ingest pipeline."""
+    """Folders and names of one keyed ingest stream."""
 
     table: KeyedTable
     checkpoint: str
@@ -112,7 +112,7 @@ class KeyedIngest:
             decoded.unpersist()
 
     def start(self, messages: DataFrame, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-        """Start the pipeline on a streaming envelope DataFrame; returns the running query."""
+        """Start the ingest on a streaming envelope DataFrame; returns the running query."""
         writer = (
             messages.writeStream.queryName(f"{self.name}_{uuid.uuid4().hex[:8]}")
             .option("checkpointLocation", self.checkpoint)
@@ -136,7 +136,7 @@ class KeyedIngest:
 
 
 def keyed_ingest(spark: SparkSession, table: KeyedTable, run_dir: str, name: str = "ingest", root_tag: str = ROOT_TAG) -> KeyedIngest:
-    """A keyed ingest pipeline whose checkpoint and side outputs live in ``run_dir``."""
+    """A keyed ingest stream whose checkpoint and side outputs live in ``run_dir``."""
     return KeyedIngest(
         table=table,
         checkpoint=f"{run_dir}/checkpoints/{name}",
