@@ -30,8 +30,9 @@ def new_store_from_export(spark: SparkSession, folder: str, path: str) -> KeyedT
     the export is written as one all-or-nothing load.
     """
     export = load(spark, folder, "keyed_transactions")
-    table = KeyedTable.open(spark, path, buckets_for(export.count()))
-    table.append_load(export, "restore")
+    rows = export.count()
+    table = KeyedTable.open(spark, path, buckets_for(rows))
+    table.append_load(export, "restore", expected_rows=rows)
     return table
 
 

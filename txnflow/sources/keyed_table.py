@@ -38,6 +38,9 @@ MIN_BUCKETS = 8
 MAX_BUCKETS = 4096
 # Largest batch of new rows whose keys are broadcast to probe the stored keys without a shuffle.
 BROADCAST_KEY_LIMIT = 500_000
+# Writes of at most this many rows spread their files over all cores by a fixed repartition;
+# larger ones rebalance with AQE, which splits a hot account's bucket over several tasks.
+SMALL_WRITE_ROWS = 1_000_000
 
 STORAGE = T.StructType(
     list(TRANSACTION.fields)
@@ -94,6 +97,7 @@ class KeyedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.buckets = buckets
+        self.last_batch_ids = 0
 
     # ---------------------------------------------------------------- opening
 
@@ -192,13 +196,23 @@ class KeyedTable:
 
     # ---------------------------------------------------------------- writing
 
-    def _stage(self, rows: DataFrame, partition_by: list[str]) -> str:
+    def _stage(self, rows: DataFrame, partition_by: list[str], expected_rows: int | None = None) -> str:
+        """Write rows under ``_staging`` partitioned by ``partition_by``; returns the folder.
+
+        ``expected_rows`` is a known upper bound of the row count, when there is one.
+        """
         staging = f"{self.path}/{STAGING}/{uuid.uuid4().hex}"
+        shaped = rows.select(*TRANSACTION_FIELDS, *[c for c in partition_by if c != "account_bucket"]).withColumn(
+            "account_bucket", self.bucket(F.col("accountNumber"))
+        )
+        if expected_rows is not None and expected_rows <= SMALL_WRITE_ROWS:
+            # Small and bounded: one task per core, each writing its share of the folders.
+            cores = self.spark.sparkContext.defaultParallelism
+            shaped = shaped.repartition(cores, *partition_by)
+        else:
+            shaped = shaped.hint("rebalance", "account_bucket")
         (
-            rows.select(*TRANSACTION_FIELDS, *[c for c in partition_by if c != "account_bucket"])
-            .withColumn("account_bucket", self.bucket(F.col("accountNumber")))
-            .hint("rebalance", "account_bucket")
-            .sortWithinPartitions("account_bucket", "accountNumber", "transactionId")
+            shaped.sortWithinPartitions(*partition_by, "accountNumber", "transactionId")
             .write.mode("errorifexists")
             .partitionBy(*partition_by)
             .parquet(staging)
@@ -215,7 +229,7 @@ class KeyedTable:
             raise RuntimeError(f"could not publish load {load_id} of {self.path}")
         return True
 
-    def append_load(self, rows: DataFrame, load_id: str | None = None) -> str:
+    def append_load(self, rows: DataFrame, load_id: str | None = None, expected_rows: int | None = None) -> str:
         """Write rows as one all-or-nothing load, without any key check; returns the load id.
 
         Meant for rows already known to be new, such as the first load of an empty store.
@@ -223,7 +237,7 @@ class KeyedTable:
         load_id = load_id or uuid.uuid4().hex
         if self.has_load(load_id):
             return load_id
-        staged = self._stage(rows, ["account_bucket"])
+        staged = self._stage(rows, ["account_bucket"], expected_rows)
         self._publish(staged, load_id)
         return load_id
 
@@ -240,6 +254,7 @@ class KeyedTable:
         """
         first = first_copies(rows, order, extra).persist()
         distinct_ids = first.count()
+        self.last_batch_ids = distinct_ids
         stored = self.stored_ids(self.load_ids())
         batch_keys = first.select(F.col("transactionId").alias("_batch_id"))
         if distinct_ids <= broadcast_limit:
@@ -263,7 +278,7 @@ class KeyedTable:
         if self.has_load(load_id):
             return InsertOutcome(self.read_load(load_id), self.spark.createDataFrame([], "transactionId string"))
         new, held, first = self.new_rows(rows, order, broadcast_limit=broadcast_limit)
-        staged = self._stage(new, ["account_bucket"])
+        staged = self._stage(new, ["account_bucket"], expected_rows=self.last_batch_ids)
         first.unpersist()
         self._publish(staged, load_id)
         return InsertOutcome(self.read_load(load_id), held)
@@ -279,7 +294,7 @@ class KeyedTable:
         full_order = [F.col(load_col)] + order
         new, _, first = self.new_rows(rows, full_order, extra=(load_col,), broadcast_limit=broadcast_limit)
         tagged = new.withColumn("load_id", F.format_string("%020d", F.col(load_col).cast("bigint"))).drop(load_col)
-        staged = self._stage(tagged, ["load_id", "account_bucket"])
+        staged = self._stage(tagged, ["load_id", "account_bucket"], expected_rows=self.last_batch_ids)
         first.unpersist()
         published = []
         for name in workspace.list_dirs(self.spark, staged):

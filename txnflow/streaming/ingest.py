@@ -106,7 +106,7 @@ class KeyedIngest:
                 )
             )
             write_once(spark, dropped, self.dropped, f"batch-{name}")
-            self.table.append_load(new.select(*TRANSACTION_FIELDS), name)
+            self.table.append_load(new.select(*TRANSACTION_FIELDS), name, expected_rows=self.table.last_batch_ids)
             first.unpersist()
         finally:
             decoded.unpersist()
