@@ -308,13 +308,18 @@ def stream_to_relational_table(spark: SparkSession, folder: str, root_tag: str =
 
 
 def streaming_lookup_answers(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer lookup requests arriving on a stream with their account's stored row count."""
+    """Answer lookup requests arriving on a stream with their account's stored row count.
+
+    The per-account counts (one row per account) are computed once and kept for the life of
+    the query; each micro-batch of requests joins them without re-reading the store.
+    """
     run = workspace.new_run_dir(spark, "stream-lookups")
     counts = (
         load(spark, folder, "keyed_transactions")
         .where(F.col("accountNumber").isNotNull() & (F.col("accountNumber") != ""))
         .groupBy(F.col("accountNumber").alias("_acct"))
         .agg(F.count(F.lit(1)).alias("_rows"))
+        .persist()
     )
     src, options = file_source(spark, table_path(folder, "account_lookups"))
     requests = spark.readStream.schema(LOOKUPS).options(**options).parquet(src)
@@ -327,7 +332,10 @@ def streaming_lookup_answers(spark: SparkSession, folder: str) -> DataFrame:
         .trigger(availableNow=True)
         .start(f"{run}/answers")
     )
-    run_to_end(query)
+    try:
+        run_to_end(query)
+    finally:
+        counts.unpersist()
     return spark.read.parquet(f"{run}/answers")
 
 
