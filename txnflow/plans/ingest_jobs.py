@@ -8,6 +8,8 @@ per query on the writer, and return when every message is consumed.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +38,9 @@ from txnflow.streaming.ingest import (
 from txnflow.streaming.running import latest_values, start_update_log
 
 
+LOG = logging.getLogger(__name__)
+
+
 def _restored_store(spark: SparkSession, folder: str, run: str) -> KeyedTable:
     return new_store_from_export(spark, folder, f"{run}/store")
 
@@ -300,7 +305,7 @@ def stream_to_relational_table(spark: SparkSession, folder: str, root_tag: str =
     try:
         run_to_end(query)
     except Exception as err:  # the stream stops at the first rejected micro-batch
-        print(f"relational stream stopped: {str(err).splitlines()[0][:300]}")
+        LOG.warning("relational stream stopped: %s", str(err).splitlines()[0][:300])
     return table.read()
 
 

@@ -9,6 +9,8 @@ the resulting inserts all-or-nothing.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ from txnflow.plans.tables import load
 from txnflow.sources.relational import DERBY_PROPERTIES, RelationalTable, derby_memory_url
 
 
+LOG = logging.getLogger(__name__)
+
+
 def restore_relational(spark: SparkSession, folder: str) -> RelationalTable:
     """A new relational table holding the folder's ``relational_transactions`` rows."""
     table = RelationalTable(spark, derby_memory_url(), properties=DERBY_PROPERTIES)
@@ -76,7 +81,7 @@ def relational_insert(spark: SparkSession, folder: str) -> DataFrame:
     try:
         table.insert(rows)
     except Exception as err:  # the statement was rejected as a whole; report and keep the table
-        print(f"relational insert rejected: {str(err).splitlines()[0][:300]}")
+        LOG.warning("relational insert rejected: %s", str(err).splitlines()[0][:300])
     return table.read()
 
 
