@@ -37,7 +37,6 @@ from txnflow.streaming.ingest import (
 )
 from txnflow.streaming.running import latest_values, start_update_log
 
-
 LOG = logging.getLogger(__name__)
 
 

@@ -26,7 +26,6 @@ from txnflow.plans.store_checks import DEFAULT_ACCOUNT, new_store_from_export
 from txnflow.plans.tables import load
 from txnflow.sources.relational import DERBY_PROPERTIES, RelationalTable, derby_memory_url
 
-
 LOG = logging.getLogger(__name__)
 
 
