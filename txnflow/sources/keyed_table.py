@@ -51,6 +51,20 @@ STORAGE = T.StructType(
 )
 
 
+@dataclass
+class BatchSplit:
+    """A batch split against the store: new first copies, ids already held, and sizes."""
+
+    new: DataFrame
+    held: DataFrame
+    first: DataFrame
+    distinct_ids: int
+
+    def release(self) -> None:
+        """Drop the cached first copies once the batch is written."""
+        self.first.unpersist()
+
+
 @dataclass
 class InsertOutcome:
     """What one insert did: the rows it added and the batch ids that were already stored."""
@@ -97,7 +111,6 @@ class KeyedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.buckets = buckets
-        self.last_batch_ids = 0
 
     # ---------------------------------------------------------------- opening
 
@@ -241,20 +254,19 @@ class KeyedTable:
         self._publish(staged, load_id)
         return load_id
 
-    def new_rows(self, rows: DataFrame, order: list[Column], extra: tuple[str, ...] = (), broadcast_limit: int = BROADCAST_KEY_LIMIT) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def new_rows(self, rows: DataFrame, order: list[Column], extra: tuple[str, ...] = (), broadcast_limit: int = BROADCAST_KEY_LIMIT) -> BatchSplit:
         """Split a batch into its new first copies and the stored ids it repeats.
 
-        Returns ``(new, held, first)``: new rows to add (one per new id, with ``extra``), the
-        distinct batch ids already stored (broadcast-hinted when the batch is within
-        ``broadcast_limit``, since they are at most that many), and all first copies (persisted;
-        unpersist when done).
+        The result holds the new rows to add (one per new id, with ``extra``), the distinct
+        batch ids already stored (broadcast-hinted when the batch is within ``broadcast_limit``,
+        since they are at most that many), all first copies (cached; call ``release`` when
+        done) and their count, an upper bound of the new rows.
         Ids compare exactly and null-safely.  A batch of at most ``broadcast_limit`` distinct ids
         broadcasts its keys to probe the stored key column, so the store is scanned but never
         shuffled; a larger batch falls back to a sort-merge anti join on the key.
         """
         first = first_copies(rows, order, extra).persist()
         distinct_ids = first.count()
-        self.last_batch_ids = distinct_ids
         stored = self.stored_ids(self.load_ids())
         batch_keys = first.select(F.col("transactionId").alias("_batch_id"))
         if distinct_ids <= broadcast_limit:
@@ -266,7 +278,7 @@ class KeyedTable:
             held = stored.join(batch_keys, F.col("_stored_id").eqNullSafe(F.col("_batch_id")), "left_semi")
             held_hint = held
         new = first.join(held_hint, F.col("transactionId").eqNullSafe(F.col("_stored_id")), "left_anti")
-        return new, held_hint.select(F.col("_stored_id").alias("transactionId")), first
+        return BatchSplit(new, held_hint.select(F.col("_stored_id").alias("transactionId")), first, distinct_ids)
 
     def insert_if_absent(self, rows: DataFrame, order: list[Column], load_id: str | None = None, broadcast_limit: int = BROADCAST_KEY_LIMIT) -> InsertOutcome:
         """Add the first copy of every id of ``rows`` that the store does not hold, as one load.
@@ -277,11 +289,11 @@ class KeyedTable:
         load_id = load_id or uuid.uuid4().hex
         if self.has_load(load_id):
             return InsertOutcome(self.read_load(load_id), self.spark.createDataFrame([], "transactionId string"))
-        new, held, first = self.new_rows(rows, order, broadcast_limit=broadcast_limit)
-        staged = self._stage(new, ["account_bucket"], expected_rows=self.last_batch_ids)
-        first.unpersist()
+        split = self.new_rows(rows, order, broadcast_limit=broadcast_limit)
+        staged = self._stage(split.new, ["account_bucket"], expected_rows=split.distinct_ids)
+        split.release()
         self._publish(staged, load_id)
-        return InsertOutcome(self.read_load(load_id), held)
+        return InsertOutcome(self.read_load(load_id), split.held)
 
     def insert_loads(self, rows: DataFrame, load_col: str, order: list[Column], broadcast_limit: int = BROADCAST_KEY_LIMIT) -> list[str]:
         """Apply many loads at once, in ascending ``load_col`` order, each all-or-nothing.
@@ -292,10 +304,10 @@ class KeyedTable:
         Returns the published load ids.  ``load_col`` values must be non-null.
         """
         full_order = [F.col(load_col)] + order
-        new, _, first = self.new_rows(rows, full_order, extra=(load_col,), broadcast_limit=broadcast_limit)
-        tagged = new.withColumn("load_id", F.format_string("%020d", F.col(load_col).cast("bigint"))).drop(load_col)
-        staged = self._stage(tagged, ["load_id", "account_bucket"], expected_rows=self.last_batch_ids)
-        first.unpersist()
+        split = self.new_rows(rows, full_order, extra=(load_col,), broadcast_limit=broadcast_limit)
+        tagged = split.new.withColumn("load_id", F.format_string("%020d", F.col(load_col).cast("bigint"))).drop(load_col)
+        staged = self._stage(tagged, ["load_id", "account_bucket"], expected_rows=split.distinct_ids)
+        split.release()
         published = []
         for name in workspace.list_dirs(self.spark, staged):
             if not name.startswith("load_id="):

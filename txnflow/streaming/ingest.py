@@ -91,7 +91,8 @@ class KeyedIngest:
             write_once(spark, quarantine_rows(decoded), self.quarantine, f"batch-{name}")
             good = decoded.where(F.col("ok"))
             order = [F.col("partition"), F.col("offset")]
-            new, held, first = self.table.new_rows(good, order, extra=("partition", "offset"))
+            split = self.table.new_rows(good, order, extra=("partition", "offset"))
+            new, held = split.new, split.held
             winners = new.select(
                 F.col("partition").alias("_wp"), F.col("offset").alias("_wo")
             )
@@ -106,8 +107,8 @@ class KeyedIngest:
                 )
             )
             write_once(spark, dropped, self.dropped, f"batch-{name}")
-            self.table.append_load(new.select(*TRANSACTION_FIELDS), name, expected_rows=self.table.last_batch_ids)
-            first.unpersist()
+            self.table.append_load(new.select(*TRANSACTION_FIELDS), name, expected_rows=split.distinct_ids)
+            split.release()
         finally:
             decoded.unpersist()
 
