@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.schemas import RELATIONAL, RELATIONAL_FIELDS
+from txnflow.workspace import checkpoint_root, mkdirs
 
 # Column types of the relational table: six-column layout and the five-column one without the
 # account, both keyed on transactionId.
@@ -68,6 +69,11 @@ class RelationalTable:
 
     def _connection(self):
         jvm = self.spark.sparkContext._jvm
+        if self.url.startswith("jdbc:derby:") and jvm.java.lang.System.getProperty("derby.stream.error.file") is None:
+            # Keep the embedded database's log with the job's other files, not in the working folder.
+            log_dir = checkpoint_root(self.spark) + "/txnflow-derby"
+            mkdirs(self.spark, log_dir)
+            jvm.java.lang.System.setProperty("derby.stream.error.file", f"{log_dir}/derby.log")
         props = jvm.java.util.Properties()
         for k, v in self.properties.items():
             props.setProperty(k, v)
