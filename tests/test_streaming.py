@@ -146,3 +146,18 @@ def test_decoded_fields_reach_the_store_unchanged(spark):
     ingest = _run(spark, topic)
     row = ingest.table.read().where(F.col("type").isNotNull() & (F.col("type") != "seed")).first()
     assert [row[f] for f in TRANSACTION_FIELDS] == [" sp ", None, "2026-02-30", None, "A & B\t", "007"]
+
+
+def test_stateful_ingest_equals_the_set_based_one_across_a_restart(spark):
+    from txnflow.streaming.ingest import stop_after
+    from txnflow.streaming.stateful_ingest import stateful_keyed_ingest
+
+    topic = _topic(spark)
+    set_based = _run(spark, topic, per_trigger=1)
+    store = _seeded_store(spark)
+    ingest = stateful_keyed_ingest(spark, store, tempfile.mkdtemp(prefix="stateful-test-"))
+    run_to_end(ingest.start_candidates(topic.read_stream(max_files_per_trigger=1)))
+    stop_after(ingest.start_admission(), 1)
+    run_to_end(ingest.start_admission())
+    assert _table(store) == _table(set_based.table)
+    assert ingest.quarantined().count() == 2

@@ -36,14 +36,42 @@ from txnflow.streaming.ingest import (
     stop_after,
 )
 from txnflow.streaming.running import latest_values, start_update_log
+from txnflow.streaming.stateful_ingest import stateful_keyed_ingest
 
 LOG = logging.getLogger(__name__)
 
 
+# Stores holding more ids than this keep the taken ids in streaming state instead of checking
+# every micro-batch against the whole key column.
+STATEFUL_FROM_IDS = 50_000_000
+
+
 def _restored_store(spark: SparkSession, folder: str, run: str) -> KeyedTable:
     return new_store_from_export(spark, folder, f"{run}/store")
 
 
+def stream_into_store(spark: SparkSession, folder: str, mode: str = "auto") -> KeyedTable:
+    """Stream the whole topic into a store restored from the export; returns the store.
+
+    ``mode`` picks how new ids are recognised: ``"set"`` checks each micro-batch against the
+    store's key column (cheapest for small stores), ``"stateful"`` keeps taken ids in the state
+    store (per-batch cost independent of the store), ``"auto"`` chooses by the store's size.
+    """
+    run = workspace.new_run_dir(spark, "stream-keyed")
+    store = _restored_store(spark, folder, run)
+    if mode == "auto":
+        mode = "stateful" if load(spark, folder, "keyed_transactions").count() > STATEFUL_FROM_IDS else "set"
+    if mode == "stateful":
+        ingest = stateful_keyed_ingest(spark, store, f"{run}/stateful")
+        run_to_end(ingest.start_candidates(_topic_stream(spark, folder)))
+        run_to_end(ingest.start_admission())
+    elif mode == "set":
+        run_to_end(keyed_ingest(spark, store, run).start(_topic_stream(spark, folder)))
+    else:
+        raise ValueError("mode must be 'auto', 'set' or 'stateful'")
+    return store
+
+
 def _topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return read_topic_stream(spark, table_path(folder, "topic_messages"), max_files_per_trigger)
 
@@ -75,9 +103,9 @@ def topic_stream_source(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(f"{run}/messages")
 
 
-def stream_to_keyed_table(spark: SparkSession, folder: str) -> DataFrame:
+def stream_to_keyed_table(spark: SparkSession, folder: str, mode: str = "auto") -> DataFrame:
     """Stream every topic message into the keyed store; the store after the topic is consumed."""
-    return _ingested(spark, folder).table.read()
+    return stream_into_store(spark, folder, mode).read()
 
 
 def dropped_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,8 +149,7 @@ def streaming_account_counts(spark: SparkSession, folder: str) -> DataFrame:
     A second streaming query follows the store's committed loads (the restored export is not
     counted) and keeps the counts in its state, so they survive a restart.
     """
-    ingest = _ingested(spark, folder)
-    store = ingest.table
+    store = stream_into_store(spark, folder)
     run = store.path.rsplit("/", 1)[0]
     added = (
         spark.readStream.schema(STORAGE)

@@ -1,0 +1,126 @@
+"""Keyed ingest whose per-batch cost does not grow with the store: ids kept in streaming state.
+
+The set-based ingest (``txnflow.streaming.ingest``) checks every micro-batch against the store's
+whole key column.  This variant keeps the set of taken ids in Spark's state store instead
+(RocksDB, spilling to disk and checkpointed), so a micro-batch costs lookups for its own ids only.
+It runs as two chained streams over a folder of candidate files:
+
+1. **candidates**: each micro-batch of the topic is decoded (bad messages quarantined) and
+   reduced to the first copy of each id, lowest (partition, offset), written as one file;
+2. **admission**: the candidate files are read one per micro-batch, in the order they were
+   written, through ``dropDuplicates("transactionId")``; survivors are appended as one load.
+
+Before the first candidate file, the store's ids are written as seed files, which the admission
+stream reads first, so ids stored before the stream started are never added again.  Each
+candidate file holds one row per id, so deduplication never has to choose between copies of one
+micro-batch, and an earlier file always wins over a later one.  Every write is published once per
+batch name, so restarts of either stream redo nothing twice.
+"""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from txnflow import workspace
+from txnflow.operators.parallelism import spread
+from txnflow.schemas import QUARANTINE, ROOT_TAG, TRANSACTION, TRANSACTION_FIELDS
+from txnflow.sources.keyed_table import KeyedTable, first_copies
+from txnflow.streaming.ingest import decoded_messages, quarantine_rows, read_parts, write_once
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+CANDIDATE = T.StructType(list(TRANSACTION.fields) + [T.StructField("seed", T.BooleanType())])
+
+
+@dataclass
+class StatefulKeyedIngest:
+    """Folders and names of one two-stage keyed ingest."""
+
+    table: KeyedTable
+    work: str
+    name: str = "ingest"
+    root_tag: str = ROOT_TAG
+
+    @property
+    def candidates(self) -> str:
+        return f"{self.work}/candidates"
+
+    @property
+    def quarantine(self) -> str:
+        return f"{self.work}/quarantine"
+
+    def seed(self) -> None:
+        """Write the ids already stored as the first candidate files (once per ingest)."""
+        spark = self.table.spark
+        stored = self.table.read().select(*TRANSACTION_FIELDS).withColumn("seed", F.lit(True))
+        write_once(spark, stored, self.candidates, "seed")
+
+    def _candidates_batch(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        part = f"batch-{self.name}-{batch_id:012d}"
+        if workspace.exists(spark, f"{self.candidates}/{part}"):
+            return
+        decoded = decoded_messages(spread(batch), self.root_tag).persist()
+        try:
+            write_once(spark, quarantine_rows(decoded), self.quarantine, part)
+            first = first_copies(decoded.where(F.col("ok")), [F.col("partition"), F.col("offset")])
+            write_once(spark, first.withColumn("seed", F.lit(False)).coalesce(1), self.candidates, part)
+        finally:
+            decoded.unpersist()
+
+    def _admission_batch(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(~F.col("seed")).select(*TRANSACTION_FIELDS)
+        self.table.append_load(rows, f"{self.name}-admit-{batch_id:012d}")
+
+    def start_candidates(self, messages: DataFrame, available_now: bool = True) -> StreamingQuery:
+        """Stream 1: topic messages to candidate files (seeds the ids first)."""
+        if not workspace.exists(self.table.spark, f"{self.candidates}/seed"):
+            self.seed()
+        writer = (
+            messages.writeStream.queryName(f"{self.name}_candidates_{uuid.uuid4().hex[:8]}")
+            .option("checkpointLocation", f"{self.work}/checkpoints/candidates")
+            .foreachBatch(self._candidates_batch)
+        )
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+    def start_admission(self, available_now: bool = True) -> StreamingQuery:
+        """Stream 2: candidate files, one per micro-batch, deduplicated on the state store."""
+        spark = self.table.spark
+        candidates = (
+            spark.readStream.schema(CANDIDATE)
+            .option("recursiveFileLookup", "true")
+            .option("maxFilesPerTrigger", "1")
+            .parquet(self.candidates)
+        )
+        survivors = candidates.dropDuplicates(["transactionId"])
+        writer = (
+            survivors.writeStream.queryName(f"{self.name}_admission_{uuid.uuid4().hex[:8]}")
+            .option("checkpointLocation", f"{self.work}/checkpoints/admission")
+            .foreachBatch(self._admission_batch)
+        )
+        writer = writer.trigger(availableNow=True) if available_now else writer
+        previous = spark.conf.get(STATE_PROVIDER_CONF, None)
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+        try:
+            return writer.start()
+        finally:
+            if previous is None:
+                spark.conf.unset(STATE_PROVIDER_CONF)
+            else:
+                spark.conf.set(STATE_PROVIDER_CONF, previous)
+
+    def quarantined(self) -> DataFrame:
+        return read_parts(self.table.spark, self.quarantine, QUARANTINE)
+
+
+def stateful_keyed_ingest(spark: SparkSession, table: KeyedTable, run_dir: str, name: str = "ingest", root_tag: str = ROOT_TAG) -> StatefulKeyedIngest:
+    """A two-stage keyed ingest whose candidates, state and side outputs live in ``run_dir``."""
+    workspace.mkdirs(spark, run_dir)
+    return StatefulKeyedIngest(table=table, work=run_dir, name=name, root_tag=root_tag)
