@@ -11,16 +11,21 @@ from txnflow.plans import topic_checks
 from txnflow.sources.topic import FileTopic
 
 
-def test_publish_numbers_offsets_per_partition_and_continues(spark):
+def test_publish_orders_offsets_per_partition_and_continues(spark):
     topic = FileTopic(spark, tempfile.mkdtemp(prefix="topic-test-") + "/topic", partitions=3)
     first = topic.publish(spark.createDataFrame([(f"k{i}", f"v{i}", i) for i in range(20)], "key string, value string, n int"), [F.col("n")])
     second = topic.publish(spark.createDataFrame([(f"k{i}", f"w{i}", i) for i in range(20)], "key string, value string, n int"), [F.col("n")])
-    rows = first.unionByName(second).collect()
-    by_part: dict[int, list[int]] = {}
-    for r in rows:
-        by_part.setdefault(r["partition"], []).append(r["offset"])
-    for offsets in by_part.values():
-        assert sorted(offsets) == list(range(len(offsets)))
+    for published in (first, second):
+        by_part: dict[int, list[tuple[int, int]]] = {}
+        for r in published.collect():
+            by_part.setdefault(r["partition"], []).append((r["offset"], int(r["value"].decode()[1:])))
+        for pairs in by_part.values():
+            offsets = [o for o, _ in sorted(pairs)]
+            assert len(set(offsets)) == len(offsets)
+            assert [n for _, n in sorted(pairs)] == sorted(n for _, n in pairs)  # offsets follow the order
+    top = {r["partition"]: r["offset"] for r in first.groupBy("partition").agg(F.max("offset").alias("offset")).collect()}
+    low = {r["partition"]: r["offset"] for r in second.groupBy("partition").agg(F.min("offset").alias("offset")).collect()}
+    assert all(low[p] > top[p] for p in low if p in top)  # a later publish continues after the earlier one
     # a key always lands in the same partition
     assert {(r["key"], r["partition"]) for r in first.collect()} == {(r["key"], r["partition"]) for r in second.collect()}
     assert topic.read().count() == 40

@@ -16,7 +16,7 @@ import os
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow import workspace
@@ -81,14 +81,17 @@ def message_partition(key: Column, value: Column, partitions: int) -> Column:
 
 
 def to_envelope(messages: DataFrame, topic: str, partitions: int, order: list[Column], next_offsets: DataFrame | None) -> DataFrame:
-    """Envelope rows for ``key``/``value`` messages: partition, consecutive offsets, time.
+    """Envelope rows for ``key``/``value`` messages: partition, offsets, time.
 
-    Offsets follow ``order`` inside each partition and continue after ``next_offsets``
-    (``partition, next_offset``), a table with at most one row per partition.
+    Inside each partition offsets are unique, grow with ``order`` and start after
+    ``next_offsets`` (``partition, next_offset``, at most one row per partition); like a
+    broker's, they may skip numbers.  The rows are range-partitioned on (partition, order) and
+    sorted inside each task, and the offset is a monotonically increasing id over that layout,
+    so numbering needs no task that holds a whole topic partition.
     """
     with_part = messages.withColumn("partition", message_partition(F.col("key"), F.col("value"), partitions))
-    w = Window.partitionBy("partition").orderBy(*order)
-    numbered = with_part.withColumn("_n", F.row_number().over(w) - 1)
+    ranged = with_part.repartitionByRange(F.col("partition"), *order).sortWithinPartitions(F.col("partition"), *order)
+    numbered = ranged.withColumn("_seq", F.monotonically_increasing_id())
     if next_offsets is not None:
         numbered = numbered.join(F.broadcast(next_offsets), "partition", "left")
         base = F.coalesce(F.col("next_offset"), F.lit(0))
@@ -99,7 +102,7 @@ def to_envelope(messages: DataFrame, topic: str, partitions: int, order: list[Co
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         F.col("partition").cast("int").alias("partition"),
-        (base + F.col("_n")).cast("bigint").alias("offset"),
+        (base + F.col("_seq")).cast("bigint").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
