@@ -42,8 +42,9 @@ def test_decoding_jobs_run_without_python(spark, folder, job):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
 
 
-def test_redelivery_check_uses_hash_aggregation(spark, folder):
-    plan = _plan(topic_checks.redelivered_ids(spark, folder))
+@pytest.mark.parametrize("job", [topic_checks.redelivered_ids, topic_checks.conflicting_redeliveries])
+def test_redelivery_checks_use_hash_aggregation(spark, folder, job):
+    plan = _plan(job(spark, folder))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
