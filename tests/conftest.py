@@ -45,7 +45,7 @@ def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    table = con.execute(sql).to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     return pd.DataFrame({c: table.column(c).to_pylist() for c in table.column_names}, dtype=object)
 
 
