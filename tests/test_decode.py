@@ -26,7 +26,8 @@ def _decode(spark, values):
     return out
 
 
-# Each case: message text, expected ok, expected fields (only the ones checked).
+# Messages made up for the test.  Each case: message text, expected ok, expected fields (only
+# the ones checked).
 CASES = [
     (f"<{R}><transactionId>a</transactionId></{R}>", True, {"transactionId": "a", "type": None}),
     (f"<{R}><type/></{R}>", True, {"type": ""}),

@@ -25,6 +25,7 @@ def _rows(df):
 
 
 def _batch(spark, rows):
+    """Transactions made up for the test, in arrival order (``seq``)."""
     data = [(i, t, "2026-03-01", Decimal(a), "Debit", acct, seq) for seq, (i, t, a, acct) in enumerate(rows)]
     return spark.createDataFrame(data, BATCH_SCHEMA)
 

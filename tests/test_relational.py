@@ -25,6 +25,7 @@ def _table(spark, rows=()):
 
 
 def test_amounts_wrap_to_64_bits_and_null_amounts_are_not_ok(spark):
+    # Transactions made up for the test.
     rows = [
         ("a", 1, "d", Decimal(2**63), "t", "1"),
         ("b", None, "d", Decimal(-(2**63) - 1), "t", "1"),
