@@ -161,3 +161,30 @@ def test_stateful_ingest_equals_the_set_based_one_across_a_restart(spark):
     run_to_end(ingest.start_admission())
     assert _table(store) == _table(set_based.table)
     assert ingest.quarantined().count() == 2
+
+
+class _CrashAfterPublish(KeyedIngest):
+    """Fails right after micro-batch 1's load is published, before the batch is committed."""
+
+    crashed = False
+
+    def process_batch(self, batch, batch_id):
+        super().process_batch(batch, batch_id)
+        if batch_id == 1 and not _CrashAfterPublish.crashed:
+            _CrashAfterPublish.crashed = True
+            raise RuntimeError("driver lost after the write")
+
+
+def test_a_replayed_batch_whose_load_was_published_changes_nothing(spark):
+    topic = _topic(spark)
+    uninterrupted = _run(spark, topic, per_trigger=1)
+    store = _seeded_store(spark)
+    base = keyed_ingest(spark, store, tempfile.mkdtemp(prefix="run-test-"))
+    crashing = _CrashAfterPublish(**base.__dict__)
+    with pytest.raises(Exception):
+        run_to_end(crashing.start(topic.read_stream(max_files_per_trigger=1)))
+    assert store.has_load(base.batch_name(1))
+    run_to_end(base.start(topic.read_stream(max_files_per_trigger=1)))
+    assert _table(store) == _table(uninterrupted.table)
+    dropped = [(r["partition"], r["offset"]) for r in base.dropped_messages().collect()]
+    assert len(dropped) == len(set(dropped))
