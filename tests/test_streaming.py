@@ -188,3 +188,34 @@ def test_a_replayed_batch_whose_load_was_published_changes_nothing(spark):
     assert _table(store) == _table(uninterrupted.table)
     dropped = [(r["partition"], r["offset"]) for r in base.dropped_messages().collect()]
     assert len(dropped) == len(set(dropped))
+
+
+def test_relational_batch_committed_before_a_crash_is_not_inserted_again(spark):
+    from txnflow.plans import ingest_jobs
+
+    clean = FileTopic(spark, tempfile.mkdtemp(prefix="topic-test-") + "/topic", partitions=2)
+    for seg in ([1, 2], [3, 4]):
+        clean.publish(spark.createDataFrame([(f"id-{i}", _xml(i)) for i in seg], "key string, value string"))
+    table = _relational(spark)
+    ckpt = tempfile.mkdtemp(prefix="ckpt-test-")
+    inner = ingest_jobs._relational_batch(table, "w", R)
+    state = {"crashed": False}
+
+    def crash_after_commit(batch, batch_id):
+        inner(batch, batch_id)
+        if batch_id == 0 and not state["crashed"]:
+            state["crashed"] = True
+            raise RuntimeError("driver lost after the insert committed")
+
+    query = (
+        clean.read_stream(max_files_per_trigger=1)
+        .writeStream.option("checkpointLocation", ckpt)
+        .foreachBatch(crash_after_commit)
+        .trigger(availableNow=True)
+        .start()
+    )
+    with pytest.raises(Exception):
+        run_to_end(query)
+    assert table.batch_done("w", 0)
+    run_to_end(start_relational_ingest(clean.read_stream(max_files_per_trigger=1), table, ckpt, writer="w"))
+    assert sorted(r["transactionId"] for r in table.read().collect()) == [f"id-{i}" for i in range(1, 5)]
