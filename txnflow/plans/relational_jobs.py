@@ -29,6 +29,9 @@ from txnflow.sources.relational import DERBY_PROPERTIES, RelationalTable, derby_
 LOG = logging.getLogger(__name__)
 
 
+_READ_ONLY: dict[tuple[str, str], RelationalTable] = {}
+
+
 def restore_relational(spark: SparkSession, folder: str) -> RelationalTable:
     """A new relational table holding the folder's ``relational_transactions`` rows."""
     table = RelationalTable(spark, derby_memory_url(), properties=DERBY_PROPERTIES)
@@ -37,18 +40,26 @@ def restore_relational(spark: SparkSession, folder: str) -> RelationalTable:
     return table
 
 
+def shared_relational(spark: SparkSession, folder: str) -> RelationalTable:
+    """One restored relational table per session and folder, for jobs that only read it."""
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _READ_ONLY:
+        _READ_ONLY[key] = restore_relational(spark, folder)
+    return _READ_ONLY[key]
+
+
 def _relational_export(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "relational_transactions")
 
 
 def relational_scan(spark: SparkSession, folder: str, splits: int = 8) -> DataFrame:
     """The whole relational table, unfiltered, read in parallel ranges of the key."""
-    return restore_relational(spark, folder).scan(splits)
+    return shared_relational(spark, folder).scan(splits)
 
 
 def relational_find_by_account(spark: SparkSession, folder: str, account: str | None = DEFAULT_ACCOUNT) -> DataFrame:
     """One account's relational rows (filter evaluated by the database), in transaction layout."""
-    return from_relational(restore_relational(spark, folder).find_by_account(account))
+    return from_relational(shared_relational(spark, folder).find_by_account(account))
 
 
 def from_relational_row(spark: SparkSession, folder: str) -> DataFrame:
