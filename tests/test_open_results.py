@@ -18,9 +18,9 @@ from txnflow.schemas import TRANSACTION_FIELDS
 FIELDS = ["partition", "offset"] + TRANSACTION_FIELDS + ["ok"]
 
 
-@pytest.fixture(scope="module")
-def folder(data_root):
-    return f"{data_root}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return f"{data_root}/{request.param}"
 
 
 def test_decode_events_matches_the_regex_decoder(spark, folder):
