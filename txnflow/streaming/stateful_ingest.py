@@ -1,20 +1,23 @@
 """Keyed ingest whose per-batch cost does not grow with the store: ids kept in streaming state.
 
 The set-based ingest (``txnflow.streaming.ingest``) checks every micro-batch against the store's
-whole key column.  This variant keeps the set of taken ids in Spark's state store instead
-(RocksDB, spilling to disk and checkpointed), so a micro-batch costs lookups for its own ids only.
-It runs as two chained streams over a folder of candidate files:
+whole key column.  This variant keeps what it needs about each id in Spark's state store
+(RocksDB, spilling to disk and checkpointed), so a micro-batch costs state lookups for its own
+ids only.  It runs as two chained streams over a folder of candidate files:
 
-1. **candidates**: each micro-batch of the topic is decoded (bad messages quarantined) and
-   reduced to the first copy of each id, lowest (partition, offset), written as one file;
+1. **candidates**: each micro-batch of the topic is decoded (bad messages quarantined) and every
+   good message is written to one candidate file, marked ``first`` when it is the lowest
+   (partition, offset) copy of its id in that micro-batch, with the micro-batch's number;
 2. **admission**: the candidate files are read one per micro-batch, in the order they were
-   written, through ``dropDuplicates("transactionId")``; survivors are appended as one load.
+   written, through a streaming aggregation by id (update mode) that keeps, per id, how many
+   first copies it has seen, whether the id was stored before the stream, and the latest
+   candidate file that carried it.  Each admission micro-batch joins its own candidate file with
+   those per-id values: a first copy of an id never seen before is added to the store; every
+   other copy is reported as dropped, ``stored`` when the id was held before, else ``repeat``.
 
 Before the first candidate file, the store's ids are written as seed files, which the admission
-stream reads first, so ids stored before the stream started are never added again.  Each
-candidate file holds one row per id, so deduplication never has to choose between copies of one
-micro-batch, and an earlier file always wins over a later one.  Every write is published once per
-batch name, so restarts of either stream redo nothing twice.
+stream reads first.  Every write is published once per batch name, so restarts of either stream
+redo nothing twice.
 """
 
 from __future__ import annotations
@@ -30,13 +33,24 @@ from pyspark.sql.streaming import StreamingQuery
 from txnflow import workspace
 from txnflow.operators.parallelism import spread
 from txnflow.schemas import QUARANTINE, ROOT_TAG, TRANSACTION, TRANSACTION_FIELDS
-from txnflow.sources.keyed_table import KeyedTable, first_copies
+from txnflow.sources.keyed_table import KeyedTable
 from txnflow.streaming.ingest import decoded_messages, quarantine_rows, read_parts, write_once
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+SEED_BATCH = -1
 
-CANDIDATE = T.StructType(list(TRANSACTION.fields) + [T.StructField("seed", T.BooleanType())])
+CANDIDATE = T.StructType(
+    list(TRANSACTION.fields)
+    + [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("first", T.BooleanType()),
+        T.StructField("seed", T.BooleanType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+DROPPED = "partition int, offset bigint, transactionId string, cause string"
 
 
 @dataclass
@@ -56,32 +70,91 @@ class StatefulKeyedIngest:
     def quarantine(self) -> str:
         return f"{self.work}/quarantine"
 
+    @property
+    def dropped(self) -> str:
+        return f"{self.work}/dropped"
+
+    def _candidate_part(self, batch: int) -> str:
+        # Names sort in processing order: the seed first, then candidate batches by number.
+        return "a-seed" if batch == SEED_BATCH else f"c-{batch:012d}"
+
     def seed(self) -> None:
         """Write the ids already stored as the first candidate files (once per ingest)."""
-        spark = self.table.spark
-        stored = self.table.read().select(*TRANSACTION_FIELDS).withColumn("seed", F.lit(True))
-        write_once(spark, stored, self.candidates, "seed")
+        stored = self.table.read().select(
+            *TRANSACTION_FIELDS,
+            F.lit(None).cast("int").alias("partition"),
+            F.lit(None).cast("bigint").alias("offset"),
+            F.lit(False).alias("first"),
+            F.lit(True).alias("seed"),
+            F.lit(SEED_BATCH).cast("bigint").alias("batch"),
+        )
+        write_once(self.table.spark, stored, self.candidates, self._candidate_part(SEED_BATCH))
 
     def _candidates_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        part = f"batch-{self.name}-{batch_id:012d}"
+        part = self._candidate_part(batch_id)
         if workspace.exists(spark, f"{self.candidates}/{part}"):
             return
         decoded = decoded_messages(spread(batch), self.root_tag).persist()
         try:
             write_once(spark, quarantine_rows(decoded), self.quarantine, part)
-            first = first_copies(decoded.where(F.col("ok")), [F.col("partition"), F.col("offset")])
-            write_once(spark, first.withColumn("seed", F.lit(False)).coalesce(1), self.candidates, part)
+            good = decoded.where(F.col("ok"))
+            # Lowest (partition, offset) of each id by two hash aggregations, then rows are marked
+            # by a join on (id, partition, offset), which spreads even a hot id over many tasks.
+            lowest = (
+                good.groupBy("transactionId", "partition")
+                .agg(F.min("offset").alias("_o"))
+                .groupBy("transactionId")
+                .agg(F.min("partition").alias("_p"), F.min_by("_o", "partition").alias("_o"))
+                .withColumnRenamed("transactionId", "_id")
+            )
+            marked = good.join(
+                lowest,
+                F.col("transactionId").eqNullSafe(F.col("_id"))
+                & (F.col("partition") == F.col("_p"))
+                & (F.col("offset") == F.col("_o")),
+                "left",
+            ).select(
+                *TRANSACTION_FIELDS,
+                "partition",
+                "offset",
+                F.col("_id").isNotNull().alias("first"),
+                F.lit(False).alias("seed"),
+                F.lit(batch_id).cast("bigint").alias("batch"),
+            )
+            write_once(spark, marked.coalesce(1), self.candidates, part)
         finally:
             decoded.unpersist()
 
-    def _admission_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(~F.col("seed")).select(*TRANSACTION_FIELDS)
-        self.table.append_load(rows, f"{self.name}-admit-{batch_id:012d}")
+    def _admission_batch(self, verdicts: DataFrame, batch_id: int) -> None:
+        spark = verdicts.sparkSession
+        name = f"{self.name}-admit-{batch_id:012d}"
+        if self.table.has_load(name):
+            return
+        latest = verdicts.agg(F.max("last_batch").alias("b")).first()["b"]
+        if latest is None or latest == SEED_BATCH:
+            return
+        rows = spark.read.schema(CANDIDATE).parquet(f"{self.candidates}/{self._candidate_part(latest)}")
+        v = verdicts.select(
+            F.col("transactionId").alias("_vid"), F.col("firsts").alias("_firsts"), F.col("seeded").alias("_seeded")
+        )
+        judged = rows.join(v, F.col("transactionId").eqNullSafe(F.col("_vid")), "left").persist()
+        try:
+            admitted = judged.where(F.col("first") & ~F.col("_seeded") & (F.col("_firsts") == 1))
+            dropped = judged.where(~(F.col("first") & ~F.col("_seeded") & (F.col("_firsts") == 1))).select(
+                "partition",
+                "offset",
+                "transactionId",
+                F.when(F.col("_seeded"), F.lit("stored")).otherwise(F.lit("repeat")).alias("cause"),
+            )
+            write_once(spark, dropped, self.dropped, name)
+            self.table.append_load(admitted.select(*TRANSACTION_FIELDS), name)
+        finally:
+            judged.unpersist()
 
     def start_candidates(self, messages: DataFrame, available_now: bool = True) -> StreamingQuery:
         """Stream 1: topic messages to candidate files (seeds the ids first)."""
-        if not workspace.exists(self.table.spark, f"{self.candidates}/seed"):
+        if not workspace.exists(self.table.spark, f"{self.candidates}/{self._candidate_part(SEED_BATCH)}"):
             self.seed()
         writer = (
             messages.writeStream.queryName(f"{self.name}_candidates_{uuid.uuid4().hex[:8]}")
@@ -91,7 +164,7 @@ class StatefulKeyedIngest:
         return (writer.trigger(availableNow=True) if available_now else writer).start()
 
     def start_admission(self, available_now: bool = True) -> StreamingQuery:
-        """Stream 2: candidate files, one per micro-batch, deduplicated on the state store."""
+        """Stream 2: candidate files, one per micro-batch, judged against per-id state."""
         spark = self.table.spark
         candidates = (
             spark.readStream.schema(CANDIDATE)
@@ -99,9 +172,14 @@ class StatefulKeyedIngest:
             .option("maxFilesPerTrigger", "1")
             .parquet(self.candidates)
         )
-        survivors = candidates.dropDuplicates(["transactionId"])
+        verdicts = candidates.groupBy("transactionId").agg(
+            F.count_if(F.col("first")).alias("firsts"),
+            F.max(F.col("seed").cast("int")).cast("boolean").alias("seeded"),
+            F.max("batch").alias("last_batch"),
+        )
         writer = (
-            survivors.writeStream.queryName(f"{self.name}_admission_{uuid.uuid4().hex[:8]}")
+            verdicts.writeStream.outputMode("update")
+            .queryName(f"{self.name}_admission_{uuid.uuid4().hex[:8]}")
             .option("checkpointLocation", f"{self.work}/checkpoints/admission")
             .foreachBatch(self._admission_batch)
         )
@@ -119,6 +197,9 @@ class StatefulKeyedIngest:
     def quarantined(self) -> DataFrame:
         return read_parts(self.table.spark, self.quarantine, QUARANTINE)
 
+    def dropped_messages(self) -> DataFrame:
+        return read_parts(self.table.spark, self.dropped, DROPPED)
+
 
 def stateful_keyed_ingest(spark: SparkSession, table: KeyedTable, run_dir: str, name: str = "ingest", root_tag: str = ROOT_TAG) -> StatefulKeyedIngest:
     """A two-stage keyed ingest whose candidates, state and side outputs live in ``run_dir``."""
