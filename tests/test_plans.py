@@ -42,12 +42,16 @@ def test_decoding_jobs_run_without_python(spark, folder, job):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
 
 
-@pytest.mark.parametrize("job", [topic_checks.redelivered_ids, topic_checks.conflicting_redeliveries])
-def test_redelivery_checks_use_hash_aggregation(spark, folder, job):
-    plan = _plan(job(spark, folder))
+def test_redelivery_check_uses_hash_aggregation(spark, folder):
+    plan = _plan(topic_checks.redelivered_ids(spark, folder))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_conflict_check_shuffles_one_partial_row_per_id(spark, folder):
+    plan = _plan(topic_checks.conflicting_redeliveries(spark, folder))
+    assert "Expand" not in plan
+
+
 def test_filters_reach_the_scan(spark, folder):
     plan = _plan(store_checks.account_number_conformance(spark, folder))
     assert "ReadSchema: struct<transactionId:string,accountNumber:string>" in plan
