@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.llm import language, language_model, mixing, near_duplicates, packing, personal_data
+from txnflow.llm import language, language_model, mixing, near_duplicates, packing, passages, personal_data
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,3 +65,15 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in training sequences, by the vocabulary that TOKENIZER_DIR holds."""
     pieces = packing.pack(_documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier one has."""
+    rows = passages.drop_repeated_bytes(_documents(spark, folder))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without runs of 20 words that stand earlier."""
+    rows = passages.drop_repeated_words(_documents(spark, folder))
+    return rows.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
