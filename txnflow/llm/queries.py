@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.llm import language, language_model, mixing, near_duplicates, packing, passages, personal_data
+from txnflow.llm import language, language_model, mixing, near_duplicates, neighbours, packing, passages, personal_data
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +77,8 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """What is left of every document without runs of 20 words that stand earlier."""
     rows = passages.drop_repeated_words(_documents(spark, folder))
     return rows.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings to every twentieth one."""
+    return neighbours.nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
