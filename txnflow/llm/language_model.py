@@ -23,7 +23,7 @@ from txnflow.llm.text import mix, slices, utf8, words
 LEAST_PAIR_COUNT = 2
 
 _END = mix(np.array([0xE0D], np.uint64))[0]
-_PAIRS_AT_ONCE = 1 << 23
+_PAIRS_AT_ONCE = 1 << 22
 
 
 class Model(NamedTuple):

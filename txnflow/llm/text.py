@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are worked on in slices of about so many bytes, which bounds a worker's memory.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 _SPACES = [0x20, *range(0x09, 0x0E)]
 _STEP = 0x9E3779B97F4A7C15
