@@ -16,7 +16,7 @@ R = ROOT_TAG
 
 
 def _messages(spark, values):
-    rows = [(None if v is None else v.encode("utf-8"), "t", 0, i) for i, v in enumerate(values)]
+    rows = [(v.encode() if isinstance(v, str) else v, "t", 0, i) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "value binary, topic string, partition int, offset bigint")
     return df
 
@@ -60,6 +60,12 @@ CASES = [
     (f"<{R}><type>x</type></{R}>junk", False, {}),
     (f"<{R}><type>x</type></{R}><{R}><type>y</type></{R}>", False, {}),
     (f"<{R}><type><b>1</b></type></{R}>", False, {}),
+    (f"<{R}><type /><date>2026-03-01</date></{R}>", True, {"type": "", "date": "2026-03-01"}),
+    (f"<{R}><type><![CDATA[a <b> & c]]></type><!-- <x> --></{R}>", True, {"type": "a <b> & c"}),
+    (f"<{R}><Type>x</Type></{R}>", False, {}),
+    (f"<{R}><type>a<!-- c --><b>q</b></type></{R}>", False, {}),
+    (f"<{R}><type>x</type> stray <date>2026-03-01</date></{R}>", False, {}),
+    (f"<{R}><type>caf".encode() + b"\xe9" + f"</type></{R}>".encode(), False, {}),
 ]
 
 

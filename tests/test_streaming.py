@@ -148,19 +148,18 @@ def test_decoded_fields_reach_the_store_unchanged(spark):
     assert [row[f] for f in TRANSACTION_FIELDS] == [" sp ", None, "2026-02-30", None, "A & B\t", "007"]
 
 
-def test_stateful_ingest_equals_the_set_based_one_across_a_restart(spark):
-    from txnflow.streaming.ingest import stop_after
-    from txnflow.streaming.stateful_ingest import stateful_keyed_ingest
-
-    topic = _topic(spark)
-    set_based = _run(spark, topic, per_trigger=1)
+def test_two_topics_and_a_batch_load_share_one_store(spark):
     store = _seeded_store(spark)
-    ingest = stateful_keyed_ingest(spark, store, tempfile.mkdtemp(prefix="stateful-test-"))
-    run_to_end(ingest.start_candidates(topic.read_stream(max_files_per_trigger=1)))
-    stop_after(ingest.start_admission(), 1)
-    run_to_end(ingest.start_admission())
-    assert _table(store) == _table(set_based.table)
-    assert ingest.quarantined().count() == 2
+    ids = lambda: sorted(r["transactionId"] for r in store.read().collect() if (r["transactionId"] or "").startswith("new-"))
+    for own in (["new-a", "new-b"], ["new-c", "new-d", "new-a"]):
+        topic = FileTopic(spark, tempfile.mkdtemp(prefix="topic-test-") + "/topic", partitions=2)
+        topic.publish(spark.createDataFrame([(i, _xml(1).replace("id-1", i)) for i in own], "key string, value string"))
+        ingest = keyed_ingest(spark, store, tempfile.mkdtemp(prefix="run-test-"))
+        run_to_end(ingest.start(topic.read_stream()))
+        if "new-b" in own:
+            row = store.read().limit(1).withColumn("transactionId", F.lit("new-d"))
+            store.append_load(row, "by-hand")
+    assert ids() == ["new-a", "new-b", "new-c", "new-d"]
 
 
 class _CrashAfterPublish(KeyedIngest):

@@ -46,8 +46,8 @@ _PARSE_OPTIONS = {
 
 _INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 _FIELD_ALTERNATION = "|".join(TRANSACTION_FIELDS)
-# A field element whose content holds another element (not a closing tag, comment or CDATA).
-_NESTED_ELEMENT = r"<(?:" + _FIELD_ALTERNATION + r")(?:\s[^>]*)?>[^<]*<(?![/!])"
+# One of the six fields, by its exact name, holding text only.
+_FIELD_ELEMENT = r"<(" + _FIELD_ALTERNATION + r")(?:\s[^>]*)?(?:/>|>[^<]*</\1\s*>)"
 
 DECODED_FIELDS = TRANSACTION_FIELDS + ["ok", "error"]
 
@@ -60,6 +60,19 @@ def _document_pattern(root_tag: str) -> str:
     )
 
 
+def _holds_only_fields(xml: Column, root_tag: str) -> Column:
+    """The root holds field elements and white space between them, nothing else.
+
+    Comments do not count, and a CDATA section is text, whatever it holds.
+    """
+    no_comments = F.regexp_replace(xml, r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->", "$1")
+    plain = F.when(xml.contains("<!"), F.regexp_replace(no_comments, r"(?s)<!\[CDATA\[.*?\]\]>", "x")).otherwise(xml)
+    root = re.escape(root_tag)
+    return plain.rlike(
+        r"^(?:<\?xml\s[^>]*\?>)?\s*<" + root + r"(?:\s[^>]*)?(?:/>|>\s*(?:" + _FIELD_ELEMENT + r"\s*)*</" + root + r"\s*>)\s*\z"
+    )
+
+
 def _root_name() -> Column:
     return F.regexp_extract(F.col("_xml"), r"^(?:<\?xml\s[^>]*\?>)?\s*<([^\s/>!?]+)", 1)
 
@@ -96,13 +109,14 @@ def _error(root_tag: str) -> Column:
     return (
         F.when(xml.isNull(), F.lit("null message"))
         .when(xml == "", F.lit("empty message"))
+        .when(~F.is_valid_utf8(xml), F.lit("invalid UTF-8"))
         .when(xml.rlike(r"(?i)<!DOCTYPE"), F.lit("DOCTYPE not allowed"))
         .when(p[_CORRUPT].isNotNull(), F.lit("malformed XML"))
         .when(_root_name() != F.lit(root_tag), F.concat(F.lit("unexpected root element "), _root_name()))
         .when((opens != 1) | ~xml.rlike(_document_pattern(root_tag)), F.lit("content outside the root element"))
         .when(_count(p[_WILDCARD]) > 0, F.lit("unknown element"))
         .when(repeated, F.concat(F.lit("repeated element "), repeated_names))
-        .when(xml.rlike(_NESTED_ELEMENT), F.lit("nested element in a field"))
+        .when(~_holds_only_fields(xml, root_tag), F.lit("something other than the six fields and their text"))
         .when(~key_ok, F.concat(F.lit("tranKey is not a 64-bit integer: "), tran_key))
         .when(amount == "", F.lit("empty amount"))
         .when(~amount_ok, F.concat(F.lit("amount is not a whole number of at most 38 digits: "), amount))

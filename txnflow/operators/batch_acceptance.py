@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from txnflow.workspace import checkpoint_root
 
 
-def batch_outcomes(rows: DataFrame, existing_ids: DataFrame, row_violation: Column, max_rounds: int = 10_000) -> DataFrame:
+def batch_outcomes(rows: DataFrame, existing_ids: DataFrame, row_violation: Column) -> DataFrame:
     """``batch_id, rows, accepted`` for every batch of ``rows``.
 
     ``rows`` has ``batch_id`` and ``transactionId``; ``existing_ids`` has ``transactionId``
@@ -57,9 +57,7 @@ def batch_outcomes(rows: DataFrame, existing_ids: DataFrame, row_violation: Colu
     # state: batch_id -> 'A' accepted, 'R' rejected, 'U' undecided (only batches with shared ids)
     state = shared.select("batch_id").distinct().withColumn("_s", F.lit("U"))
     state = state.checkpoint()
-    for _ in range(max_rounds):
-        if state.where(F.col("_s") == "U").limit(1).count() == 0:
-            break
+    while state.where(F.col("_s") == "U").limit(1).count():
         live = shared.join(state.where(F.col("_s") != "R"), "batch_id")
         # Earliest batch per id that is not rejected, and whether it is accepted.
         first = live.groupBy("transactionId").agg(F.min_by(F.struct("batch_id", "_s"), F.col("batch_id")).alias("_f"))

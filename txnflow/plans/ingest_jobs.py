@@ -36,42 +36,20 @@ from txnflow.streaming.ingest import (
     stop_after,
 )
 from txnflow.streaming.running import latest_values, start_update_log
-from txnflow.streaming.stateful_ingest import StatefulKeyedIngest, stateful_keyed_ingest
 
 LOG = logging.getLogger(__name__)
 
 
-# Stores holding more ids than this keep the taken ids in streaming state instead of checking
-# every micro-batch against the whole key column.
-STATEFUL_FROM_IDS = 50_000_000
-
-
 def _restored_store(spark: SparkSession, folder: str, run: str) -> KeyedTable:
     return new_store_from_export(spark, folder, f"{run}/store")
 
 
-def stream_into_store(spark: SparkSession, folder: str, mode: str = "auto") -> KeyedIngest | StatefulKeyedIngest:
-    """Stream the whole topic into a store restored from the export; returns the finished ingest.
-
-    ``mode`` picks how new ids are recognised: ``"set"`` checks each micro-batch against the
-    store's key column (cheapest for small stores), ``"stateful"`` keeps per-id facts in the state
-    store (per-batch cost independent of the store), ``"auto"`` chooses by the store's size.  Both
-    give the same store, quarantine and dropped-duplicate report.
-    """
+def stream_into_store(spark: SparkSession, folder: str) -> KeyedIngest:
+    """Stream the whole topic into a store restored from the export; returns the finished ingest."""
     run = workspace.new_run_dir(spark, "stream-keyed")
-    store = _restored_store(spark, folder, run)
-    if mode == "auto":
-        mode = "stateful" if load(spark, folder, "keyed_transactions").count() > STATEFUL_FROM_IDS else "set"
-    if mode == "stateful":
-        stateful = stateful_keyed_ingest(spark, store, f"{run}/stateful")
-        run_to_end(stateful.start_candidates(_topic_stream(spark, folder)))
-        run_to_end(stateful.start_admission())
-        return stateful
-    if mode == "set":
-        ingest = keyed_ingest(spark, store, run)
-        run_to_end(ingest.start(_topic_stream(spark, folder)))
-        return ingest
-    raise ValueError("mode must be 'auto', 'set' or 'stateful'")
+    ingest = keyed_ingest(spark, _restored_store(spark, folder, run), run)
+    run_to_end(ingest.start(_topic_stream(spark, folder)))
+    return ingest
 
 
 def _topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -98,14 +76,14 @@ def topic_stream_source(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(f"{run}/messages")
 
 
-def stream_to_keyed_table(spark: SparkSession, folder: str, mode: str = "auto") -> DataFrame:
+def stream_to_keyed_table(spark: SparkSession, folder: str) -> DataFrame:
     """Stream every topic message into the keyed store; the store after the topic is consumed."""
-    return stream_into_store(spark, folder, mode).table.read()
+    return stream_into_store(spark, folder).table.read()
 
 
-def dropped_duplicates(spark: SparkSession, folder: str, mode: str = "auto") -> DataFrame:
+def dropped_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Good messages the keyed ingest did not store: id held before (stored) or taken (repeat)."""
-    return stream_into_store(spark, folder, mode).dropped_messages()
+    return stream_into_store(spark, folder).dropped_messages()
 
 
 def streaming_quarantine(spark: SparkSession, folder: str, root_tag: str = ROOT_TAG) -> DataFrame:
@@ -138,13 +116,13 @@ def stream_decode_error_counts(spark: SparkSession, folder: str, root_tag: str =
     return latest_values(spark, f"{run}/log", ["partition"], ["messages", "good", "bad"])
 
 
-def streaming_account_counts(spark: SparkSession, folder: str, mode: str = "auto") -> DataFrame:
+def streaming_account_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running count per account of the rows the ingest stream adds to the keyed store.
 
     A second streaming query follows the store's committed loads (the restored export is not
     counted) and keeps the counts in its state, so they survive a restart.
     """
-    store = stream_into_store(spark, folder, mode).table
+    store = stream_into_store(spark, folder).table
     run = store.path.rsplit("/", 1)[0]
     added = (
         spark.readStream.schema(STORAGE)

@@ -29,7 +29,8 @@ from txnflow.sources.relational import DERBY_PROPERTIES, RelationalTable, derby_
 LOG = logging.getLogger(__name__)
 
 
-_READ_ONLY: dict[tuple[str, str], RelationalTable] = {}
+#: How Spark and databases report a row that a strict insert does not take.
+_REJECTIONS = ("USER_RAISED_EXCEPTION", "IntegrityConstraintViolation", "duplicate key", "cannot accept a NULL value")
 
 
 def restore_relational(spark: SparkSession, folder: str) -> RelationalTable:
@@ -40,26 +41,18 @@ def restore_relational(spark: SparkSession, folder: str) -> RelationalTable:
     return table
 
 
-def shared_relational(spark: SparkSession, folder: str) -> RelationalTable:
-    """One restored relational table per session and folder, for jobs that only read it."""
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _READ_ONLY:
-        _READ_ONLY[key] = restore_relational(spark, folder)
-    return _READ_ONLY[key]
-
-
 def _relational_export(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "relational_transactions")
 
 
 def relational_scan(spark: SparkSession, folder: str, splits: int = 8) -> DataFrame:
     """The whole relational table, unfiltered, read in parallel ranges of the key."""
-    return shared_relational(spark, folder).scan(splits)
+    return restore_relational(spark, folder).scan(splits)
 
 
 def relational_find_by_account(spark: SparkSession, folder: str, account: str | None = DEFAULT_ACCOUNT) -> DataFrame:
     """One account's relational rows (filter evaluated by the database), in transaction layout."""
-    return from_relational(shared_relational(spark, folder).find_by_account(account))
+    return from_relational(restore_relational(spark, folder).find_by_account(account))
 
 
 def from_relational_row(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +83,9 @@ def relational_insert(spark: SparkSession, folder: str) -> DataFrame:
     rows = to_relational(load(spark, folder, "keyed_transactions"), overflow="strict").drop("ok")
     try:
         table.insert(rows)
-    except Exception as err:  # the statement was rejected as a whole; report and keep the table
+    except Exception as err:
+        if not any(reason in str(err) for reason in _REJECTIONS):
+            raise
         LOG.warning("relational insert rejected: %s", str(err).splitlines()[0][:300])
     return table.read()
 

@@ -1,8 +1,7 @@
 """Jobs over the keyed store: lookups, counts, profiles and format checks.
 
-The store is opened from the folder's ``keyed_transactions`` export: it is loaded once per
-session into a bucketed keyed table under the shared checkpoint folder, so account lookups
-prune to one bucket.  The checks that scan every row read the export directly.
+The store is opened from the folder's ``keyed_transactions`` export: account lookups load it
+into a bucketed keyed table under the shared checkpoint folder and read one bucket of it.  The checks that scan every row read the export directly.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from txnflow.sources.keyed_table import KeyedTable, buckets_for
 
 DEFAULT_ACCOUNT = "0002468013"
 
-_RESTORED: dict[tuple[str, str], str] = {}
-
 
 def new_store_from_export(spark: SparkSession, folder: str, path: str) -> KeyedTable:
     """A new keyed store at ``path`` holding the folder's ``keyed_transactions`` rows.
@@ -37,18 +34,8 @@ def new_store_from_export(spark: SparkSession, folder: str, path: str) -> KeyedT
 
 
 def restore_store(spark: SparkSession, folder: str) -> KeyedTable:
-    """A keyed store holding the folder's ``keyed_transactions`` rows, built once per session.
-
-    The store is read-only for the jobs here, so one copy serves all of them.
-    """
-    key = (spark.sparkContext.applicationId, folder)
-    path = _RESTORED.get(key)
-    if path is not None and workspace.exists(spark, path):
-        return KeyedTable.open(spark, path)
-    path = workspace.new_run_dir(spark, "keyed-store") + "/store"
-    table = new_store_from_export(spark, folder, path)
-    _RESTORED[key] = path
-    return table
+    """A new keyed store holding the folder's ``keyed_transactions`` rows as they are now."""
+    return new_store_from_export(spark, folder, workspace.new_run_dir(spark, "keyed-store") + "/store")
 
 
 def _keyed(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +70,7 @@ def account_purity_check(spark: SparkSession, folder: str, account: str | None =
 
 def table_stats(spark: SparkSession, folder: str) -> DataFrame:
     """One row: the number of rows the store holds."""
-    return restore_store(spark, folder).row_count()
+    return _keyed(spark, folder).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def store_bucket_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,7 +179,7 @@ def batch_account_lookups(spark: SparkSession, folder: str) -> DataFrame:
         .select(F.col("accountNumber").alias("_acct"))
         .distinct()
     )
-    rows = restore_store(spark, folder).read()
+    rows = _keyed(spark, folder)
     return rows.join(wanted, F.col("accountNumber") == F.col("_acct"), "left_semi")
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.schemas import RELATIONAL, RELATIONAL_FIELDS
@@ -46,6 +46,16 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
 
 
+def _fitting(column: str) -> Column:
+    """The column, failing the job where a text is longer than the table's column."""
+    kind = COLUMN_TYPES.get(column, "")
+    if not kind.startswith("VARCHAR"):
+        return F.col(column)
+    text = F.col(column).cast("string")
+    too_long = F.length(text) > int(kind[8:-1])
+    return F.when(too_long, F.raise_error(F.lit(f"text too long for {kind} column {column}")).cast("string")).otherwise(text).alias(column)
+
+
 class RelationalTable:
     """Handle on one relational table reachable at a JDBC URL."""
 
@@ -204,7 +214,8 @@ class RelationalTable:
     def _stage(self, rows: DataFrame, staging: str) -> None:
         """Write rows in parallel from the executors into a new staging table."""
         (
-            rows.repartition(self.write_partitions)
+            rows.select(*map(_fitting, rows.columns))
+            .repartition(self.write_partitions)
             .write.mode("errorifexists")
             .option("batchsize", "1000")
             .jdbc(self.url, _q(staging), properties=self.properties)
@@ -253,7 +264,7 @@ class RelationalTable:
                     bounds.append(rs.getString(1))
                 rs.close()
             stmt.close()
-            return sorted(set(bounds))
+            return list(dict.fromkeys(bounds))  # in the database's own order
         finally:
             conn.close()
 

@@ -55,8 +55,6 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str =
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
-        .option("kafka.metadata.max.age.ms", "1")
-        .option("kafka.default.api.timeout.ms", "3000")
     )
     for k, v in options.items():
         reader = reader.option(k, v)

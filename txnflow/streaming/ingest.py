@@ -78,7 +78,15 @@ class KeyedIngest:
     root_tag: str = ROOT_TAG
 
     def batch_name(self, batch_id: int) -> str:
-        return f"{self.name}-{batch_id:012d}"
+        """A name no other checkpoint uses: batch numbers start again with each new one."""
+        return f"{self.name}-{self._run_id()}-{batch_id:012d}"
+
+    def _run_id(self) -> str:
+        """An id made once for the checkpoint and kept beside it."""
+        spark, path = self.table.spark, f"{self.checkpoint}.id.json"
+        if not workspace.exists(spark, path):
+            workspace.write_json(spark, path, {"id": uuid.uuid4().hex[:12]})
+        return workspace.read_json(spark, path)["id"]
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Decode, quarantine, and insert the first copy of every new id of one micro-batch."""
