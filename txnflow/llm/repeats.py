@@ -74,17 +74,18 @@ def repeated_anchors(docs: DataFrame, read: Callable[[pa.Array], Units], window:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             own, n = np.unique(stretches(read(batch.column("text")), window, run).anchor, return_counts=True)
-            yield pa.record_batch([_range_of(own, ranges), own.view(np.int64), n > 1], ["range", "anchor", "again"])
+            own = np.repeat(own, np.minimum(n, 2))
+            edges = np.searchsorted(_range_of(own, ranges), np.arange(ranges + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(edges), pa.array(own.view(np.int64)))
+            yield pa.record_batch([np.arange(ranges, dtype=np.int32), lists], ["range", "anchors"])
 
     def write(table: pa.Table) -> pa.Table:
-        i, own = table.column("range")[0].as_py(), table.column("anchor").to_numpy().view(np.uint64)
-        again = table.column("again").to_numpy()
-        every = np.sort(own)
-        repeated = np.union1d(own[again], every[1:][every[1:] == every[:-1]])
-        write_array(f"{folder}/{i}.npy", repeated)
+        i = table.column("range")[0].as_py()
+        every = np.sort(np.concatenate([x.flatten().to_numpy() for x in table.column("anchors").chunks]).view(np.uint64))
+        write_array(f"{folder}/{i}.npy", np.unique(every[1:][every[1:] == every[:-1]]))
         return pa.table({"range": pa.array([i], pa.int32())})
 
-    rows = docs.select("text").mapInArrow(anchors, "range int, anchor long, again boolean")
+    rows = docs.select("text").mapInArrow(anchors, "range int, anchors array<long>")
     written = {row["range"] for row in rows.groupBy("range").applyInArrow(write, "range int").collect()}
     for i in set(range(ranges)) - written:
         write_array(f"{folder}/{i}.npy", np.zeros(0, np.uint64))
