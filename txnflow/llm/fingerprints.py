@@ -2,8 +2,8 @@
 
 Very common and very rare terms are left out.  A document's remaining distinct terms are cut by
 random subsets of the lexicon, and the sorted terms in each subset are hashed.  The subsets are as
-many times smaller as the document has terms, so that each holds about one: an edit then changes
-some hashes and leaves the others.
+many times smaller as the document has distinct words, so that each holds about one: an edit then
+changes some hashes and leaves the others.
 """
 
 from __future__ import annotations
@@ -23,6 +23,15 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
 
+def _term(word: Column) -> Column:
+    return F.shiftright(word, 32).cast("int")
+
+
+def _part(term: Column, level: Column) -> Column:
+    """Which of 2 ** level parts of the lexicon a term is in."""
+    return F.shiftrightunsigned(F.hash(term), 1) % F.pow(F.lit(2.0), level).cast("int")
+
+
 def lexicon(docs: DataFrame, low: float = LOW_IDF, high: float = HIGH_IDF) -> DataFrame:
     """The terms with ln(documents / documents with the term) within the bounds: ``word``, a hash, and ``term``, a shorter one.
 
@@ -31,14 +40,12 @@ def lexicon(docs: DataFrame, low: float = LOW_IDF, high: float = HIGH_IDF) -> Da
     """
     counts = docs.select(F.explode(_terms(F.col("text"))).alias("word")).groupBy("word").count()
     used = counts.where(F.log(F.lit(docs.count()) / F.col("count")).between(low, high))
-    return used.select("word", F.shiftright("word", 32).cast("int").alias("term"))
+    return used.select("word", _term(F.col("word")).alias("term"))
 
 
 def _near(level: Column) -> Column:
     """The terms in the first SUBSETS of 2 ** level parts of the lexicon, each with its part."""
-    spread = lambda term: F.shiftrightunsigned(F.hash(term), 1)
-    parts = F.pow(F.lit(2.0), level).cast("int")
-    pairs = F.transform("terms", lambda term: F.struct((spread(term) % parts).alias("part"), term.alias("term")))
+    pairs = F.transform("terms", lambda term: F.struct(_part(term, level).alias("part"), term.alias("term")))
     return F.filter(pairs, lambda x: x["part"] < SUBSETS)
 
 
@@ -53,18 +60,21 @@ def _hashes(near: str) -> Column:
 def fingerprints(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """``docs`` without ``text``, with a ``fingerprint`` of the whole text, which equal texts share.
 
-    ``terms`` is a lexicon; its size has a bound, and every task gets it.  A text without any of its
-    terms (a null or empty one too) has a hash of the text instead.  Other columns are kept, and one
+    ``terms`` is a lexicon; its size has a bound, and every task gets it.  A text without any term in
+    its subsets (a null or empty one too) has a hash of the text instead.  Other columns are kept, and one
     named ``fingerprint`` is replaced.
     """
     rest = F.struct(F.md5(F.coalesce("text", F.lit(""))).alias("whole"), F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in docs.columns if c not in ("text", "fingerprint"))).alias("own"))
     rows = docs.select(F.monotonically_increasing_id().alias("id"), rest.alias("rest"), _terms(F.col("text")).alias("words"))
-    rows = rows.select("id", "rest", F.posexplode_outer("words").alias("at", "word"))
+    # words outside the subsets are left out before the lexicon is asked and documents are shuffled
+    level = F.floor(F.log2(F.size("words").cast("double"))).cast("int")
+    rows = rows.select("id", "rest", level.alias("level"), F.filter("words", lambda word: _part(_term(word), level) < SUBSETS).alias("words"))
+    rows = rows.select("id", "rest", "level", F.posexplode_outer("words").alias("at", "word"))
     # a document's other columns travel with its first term only
     rows = rows.withColumn("rest", F.when(F.coalesce("at", F.lit(0)) == 0, F.col("rest")))
     found = rows.join(F.broadcast(terms), "word", "left").where("term is not null or rest is not null").groupBy("id")
-    found = found.agg(F.first("rest", ignorenulls=True).alias("rest"), F.array_sort(F.collect_list("term")).alias("terms"))
-    level = F.floor(F.log2(F.size("terms").cast("double"))).cast("int")
+    found = found.agg(F.first("rest", ignorenulls=True).alias("rest"), F.max("level").alias("level"), F.array_sort(F.collect_list("term")).alias("terms"))
+    level = F.when(F.size("terms") > 0, F.col("level"))
     parts = found.select("rest", level.alias("level"), _near(level).alias("near"), _near(level + 1).alias("far"))
     value = F.concat_ws(":", F.col("level").cast("string"), _hashes("near"), _hashes("far"))
     return parts.select("rest.own.*", F.when(F.col("level").isNull(), F.col("rest.whole")).otherwise(value).alias("fingerprint")).drop("_")
