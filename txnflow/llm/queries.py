@@ -50,7 +50,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     patterns = personal_data.learn_patterns(docs)
     rows = docs.select("doc_id", personal_data.personal_data("text", patterns).alias("all"))
     rows = rows.withColumn("base", F.filter("all", lambda x: x["by_format"]))
-    counts = [F.size(F.filter("base", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    count = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long")
+    counts = [count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
     listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
     return rows.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("all").alias("spans"))
 
