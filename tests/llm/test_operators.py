@@ -60,6 +60,7 @@ def _left(text: str | None, rows: list, row: int, bytes_: bool) -> bytes:
 
 def test_repeated_strings_and_passages(spark, rows):
     own = [r for r in rows if r[0] not in (0, 3) and len(r[1] or "") < 5000]
+    own += [(i, own[5][1], "hot", "en", None, None) for i in (90, 91)]
     table = spark.createDataFrame(own, SCHEMA)
     for bytes_, drop in ((True, passages.drop_repeated_bytes), (False, passages.drop_repeated_words)):
         got = {r["doc_id"]: bytes(r["kept"]) for r in drop(table).collect()}

@@ -4,7 +4,7 @@ Words: each window of 20 words is an edge of a de Bruijn graph.  Edges in a row
 have one way through it and are kept as one path; where a path stands in several places, the
 coordinates of its edges tell the first place from the others.
 
-Bytes: the distinct stretches around an anchor are laid end to end and their suffixes are sorted.
+Bytes: of equal documents only the first is looked at.  the distinct stretches around an anchor are laid end to end and their suffixes are sorted.
 Neighbours with a common prefix of 50 bytes are the same string, and it stays in its first document.
 """
 
@@ -15,17 +15,20 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnflow.llm.arrays import Lookup
 from txnflow.llm.repeats import Repeated, Units, repeated_anchors, row_keys, spans, stretches
 from txnflow.llm.suffixes import common_prefixes, suffix_array
 from txnflow.llm.text import mix, runs, slices, utf8, words
+from txnflow.workspace import checkpoint_root
 
 WINDOW_WORDS, _RUN_WORDS = 20, 8
 WINDOW_BYTES, _RUN_BYTES = 50, 24
 
 _SPANS = "doc_id long, whole long, start long, end long"
+_LAST_ID = (1 << 63) - 1
 
 
 def _word_units(texts: pa.Array) -> Units:
@@ -98,7 +101,10 @@ def _by_group(stretches_: DataFrame, judge: Callable[[pa.Table], pa.Table]) -> D
 
 def repeated_bytes(docs: DataFrame) -> DataFrame:
     """Spans of UTF-8 bytes in strings of 50 that also start in a document with a smaller ``doc_id``."""
+    checkpoint_root(docs.sparkSession)
     rows = _rows(docs)
+    copies = _later_copies(rows).checkpoint()
+    rows = _without_copies(rows, Lookup(copies.select(_row_hash(), "doc_id"), "copies"))
     folder, ranges = repeated_anchors(rows, _byte_units, WINDOW_BYTES, _RUN_BYTES)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +141,32 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
         return _span_table(table, *spans(row[again], (table.column("start").to_numpy()[row] + offset)[again], WINDOW_BYTES))
 
     kept = rows.mapInArrow(pieces, "anchor long, doc_id long, whole long, start long, piece binary")
-    return _by_group(kept, later)
+    return _by_group(kept, later).union(copies)
+
+
+def _later_copies(rows: DataFrame) -> DataFrame:
+    """The whole span of every text that a smaller ``doc_id`` has too.
+
+    Texts are compared by two hashes; should different ones agree on the first, none counts as a copy.
+    """
+    marked = rows.select(F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc_id"), "whole", F.hash("text").alias("check"), F.octet_length("text").cast("long").alias("end"))
+    marked = marked.where(F.col("end") >= WINDOW_BYTES)
+    firsts = marked.groupBy("whole").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.min("check").alias("low"), F.max("check").alias("high"))
+    firsts = firsts.where("first < last and low = high").select("whole", "first")
+    return marked.join(firsts, "whole").where("doc_id > first").select("doc_id", "whole", F.lit(0).cast("long").alias("start"), "end")
+
+
+def _row_hash() -> Column:
+    return F.xxhash64(F.coalesce("doc_id", F.lit(_LAST_ID)), "whole").alias("row")
+
+
+def _without_copies(rows: DataFrame, copies: Lookup) -> DataFrame:
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch.column("row").to_pylist(), row_keys(batch).tolist(), strict=True)
+            yield batch.filter(pa.array([own not in copies(row)[0] for row, own in pairs], pa.bool_())).select(["doc_id", "text", "whole"])
+
+    return rows.withColumn("row", _row_hash()).mapInArrow(first, "doc_id long, text string, whole long")
 
 
 def _first_documents(pieces: pa.Array, document: np.ndarray) -> np.ndarray:
@@ -153,17 +184,23 @@ def _first_documents(pieces: pa.Array, document: np.ndarray) -> np.ndarray:
 
 
 def without(docs: DataFrame, found: DataFrame, cut: Callable[[str, list], dict], kind: str) -> DataFrame:
-    """``doc_id`` and, from ``cut``, what is left of every text without its spans."""
-    spans_ = found.groupBy("doc_id", "whole").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    rows = _rows(docs).withColumn("key", F.coalesce("doc_id", F.lit((1 << 63) - 1)))
-    joined = rows.join(spans_.withColumnRenamed("doc_id", "key"), ["key", "whole"], "left")
-    fields = pa.struct([(name, pa.binary() if type_ == "binary" else pa.int64()) for name, type_ in (x.split() for x in kind.split(", "))])
+    """``doc_id`` and, from ``cut``, what is left of every text without its spans.
 
-    def left(texts: pa.Array, removed: pa.Array) -> pa.Array:
-        pairs = zip(texts, removed, strict=True)
-        return pa.array([cut(text.as_py(), [(x["start"], x["end"]) for x in own.as_py() or []]) for text, own in pairs], fields)
+    The spans go to the texts, which are much larger and stay where they are.
+    """
+    removed = Lookup(found.select(_row_hash(), "doc_id", "start", "end"), "spans")
+    fields = pa.schema([("doc_id", pa.int64()), *((name, pa.binary() if type_ == "binary" else pa.int64()) for name, type_ in (x.split() for x in kind.split(", ")))])
 
-    return joined.select("doc_id", F.arrow_udf(left, kind)("text", "spans").alias("left")).select("doc_id", "left.*")
+    def left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            out = []
+            for text, row, own in zip(batch.column("text"), batch.column("row").to_pylist(), row_keys(batch).tolist(), strict=True):
+                ids, *spans_ = removed(row)
+                out.append(cut(text.as_py(), list(zip(*(x[ids == own].tolist() for x in spans_), strict=True))))
+            ids = batch.column("doc_id").to_pylist()
+            yield pa.RecordBatch.from_pylist([{"doc_id": i, **x} for i, x in zip(ids, out, strict=True)], fields)
+
+    return _rows(docs).withColumn("row", _row_hash()).mapInArrow(left, f"doc_id long, {kind}")
 
 
 def _joined(removed: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from txnflow.llm.arrays import map_array, new_array_dir, write_array
-from txnflow.llm.text import slices
+from txnflow.llm.text import mix, slices
 
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 
@@ -67,28 +67,32 @@ def _range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
 
 
 def repeated_anchors(docs: DataFrame, read: Callable[[pa.Array], Units], window: int, run: int) -> tuple[str, int]:
-    """Write the sorted hashes of all anchors that occur twice; the folder and its number of ranges."""
+    """Write the sorted hashes of all anchors that occur twice; the folder and its number of ranges.
+
+    An anchor is the smallest of many hashes, so it is hashed again to spread over the ranges.  Within
+    a range half of the hash is enough: should two anchors share it, both just travel needlessly.
+    """
     spark = docs.sparkSession
     ranges, folder = int(spark.conf.get("spark.sql.shuffle.partitions")), new_array_dir(spark, "anchors")
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            own, n = np.unique(stretches(read(batch.column("text")), window, run).anchor, return_counts=True)
+            own, n = np.unique(mix(stretches(read(batch.column("text")), window, run).anchor), return_counts=True)
             own = np.repeat(own, np.minimum(n, 2))
             edges = np.searchsorted(_range_of(own, ranges), np.arange(ranges + 1)).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(edges), pa.array(own.view(np.int64)))
+            lists = pa.ListArray.from_arrays(pa.array(edges), pa.array(own.astype(np.uint32).view(np.int32)))
             yield pa.record_batch([np.arange(ranges, dtype=np.int32), lists], ["range", "anchors"])
 
     def write(table: pa.Table) -> pa.Table:
         i = table.column("range")[0].as_py()
-        every = np.sort(np.concatenate([x.flatten().to_numpy() for x in table.column("anchors").chunks]).view(np.uint64))
+        every = np.sort(np.concatenate([x.flatten().to_numpy() for x in table.column("anchors").chunks]).view(np.uint32))
         write_array(f"{folder}/{i}.npy", np.unique(every[1:][every[1:] == every[:-1]]))
         return pa.table({"range": pa.array([i], pa.int32())})
 
-    rows = docs.select("text").mapInArrow(anchors, "range int, anchors array<long>")
+    rows = docs.select("text").mapInArrow(anchors, "range int, anchors array<int>")
     written = {row["range"] for row in rows.groupBy("range").applyInArrow(write, "range int").collect()}
     for i in set(range(ranges)) - written:
-        write_array(f"{folder}/{i}.npy", np.zeros(0, np.uint64))
+        write_array(f"{folder}/{i}.npy", np.zeros(0, np.uint32))
     return folder, ranges
 
 
@@ -100,13 +104,13 @@ class Repeated:
         self._mapped: dict[int, np.ndarray] = {}
 
     def __call__(self, anchors: np.ndarray) -> np.ndarray:
-        own, at = np.unique(anchors, return_inverse=True)
+        own, at = np.unique(mix(anchors), return_inverse=True)
         found, edges = np.zeros(len(own), bool), np.searchsorted(_range_of(own, self.ranges), np.arange(self.ranges + 1))
         for i in np.flatnonzero(np.diff(edges)):
             if i not in self._mapped:
                 self._mapped[i] = map_array(self._files[i])
             if len(known := self._mapped[i]):
-                part = own[edges[i] : edges[i + 1]]
+                part = own[edges[i] : edges[i + 1]].astype(np.uint32)
                 found[edges[i] : edges[i + 1]] = known[np.minimum(np.searchsorted(known, part), len(known) - 1)] == part
         return found[at]
 
