@@ -34,6 +34,23 @@ def test_publish_orders_offsets_per_partition_and_continues(spark):
     assert named.count() == again.count() == 1 and topic.read().count() == 41
 
 
+def test_a_busy_partition_is_written_by_several_tasks(spark):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")  # keeps the tasks of a large publish on few rows
+    try:
+        topic = FileTopic(spark, tempfile.mkdtemp(prefix="topic-test-") + "/topic", partitions=3)
+        rows = spark.range(1000).select(F.lit("hot").alias("key"), F.col("id").cast("string").alias("value"), "id")
+        topic.publish(rows, [F.col("id")])
+        topic.publish(rows, [F.col("id")])
+    finally:
+        spark.conf.set(coalesce, before)
+    kept = topic.read().withColumn("file", F.input_file_name()).orderBy("offset").collect()
+    assert [r["offset"] for r in kept] == list(range(2000))
+    assert [int(r["value"].decode()) for r in kept] == [*range(1000)] * 2
+    assert len({r["file"] for r in kept}) > 4
+
+
 def test_partition_summary_blocks_match_a_whole_partition_window(spark, tmp_path):
     t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     # Made-up envelope rows: offsets with gaps, times out of order, a null key.

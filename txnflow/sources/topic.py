@@ -16,7 +16,7 @@ import os
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnflow import workspace
@@ -81,26 +81,32 @@ def message_partition(key: Column, value: Column, partitions: int) -> Column:
 def to_envelope(messages: DataFrame, topic: str, partitions: int, order: list[Column], next_offsets: DataFrame | None) -> DataFrame:
     """Envelope rows for ``key``/``value`` messages: partition, offsets, time.
 
-    Inside each partition offsets are unique, grow with ``order`` and start after
-    ``next_offsets`` (``partition, next_offset``, at most one row per partition); like a
-    broker's, they may skip numbers.  The rows are range-partitioned on (partition, order) and
-    sorted inside each task, and the offset is a monotonically increasing id over that layout,
-    so numbering needs no task that holds a whole topic partition.
+    Inside each partition offsets grow by one in ``order`` and start at ``next_offsets``
+    (``partition, next_offset``, at most one row per partition).  The rows are range-partitioned
+    on (partition, order) and sorted inside each task; a checkpoint keeps that layout, so a task
+    that is run again numbers the same rows.  Tasks then count on from each other, and none
+    holds a whole topic partition.
     """
+    workspace.checkpoint_root(messages.sparkSession)
     with_part = messages.withColumn("partition", message_partition(F.col("key"), F.col("value"), partitions))
     ranged = with_part.repartitionByRange(F.col("partition"), *order).sortWithinPartitions(F.col("partition"), *order)
-    numbered = ranged.withColumn("_seq", F.monotonically_increasing_id())
+    # The task's number in the upper bits, the row's place in the task in the lower 33.
+    placed = ranged.withColumn("_place", F.monotonically_increasing_id()).checkpoint().withColumn("_task", F.shiftright("_place", 33))
+    # One row per task and partition it meets: at most as many as tasks and partitions together.
+    runs = placed.groupBy("partition", "_task").agg(F.min("_place").alias("_head"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    numbered = placed.join(F.broadcast(runs), ["partition", "_task"])
+    base = F.lit(0)
     if next_offsets is not None:
         numbered = numbered.join(F.broadcast(next_offsets), "partition", "left")
-        base = F.coalesce(F.col("next_offset"), F.lit(0))
-    else:
-        base = F.lit(0)
+        base = F.coalesce(F.col("next_offset"), base)
     return numbered.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         F.col("partition").cast("int").alias("partition"),
-        (base + F.col("_seq")).cast("bigint").alias("offset"),
+        (base + F.col("_before") + F.col("_place") - F.col("_head")).cast("bigint").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
@@ -162,7 +168,8 @@ class FileTopic:
         seq, nxt = self._latest_offsets()
         folder = f"seg-{seq + 1:012d}-{segment or uuid.uuid4().hex}"
         staged = f"{self.path}/_staging/{folder}-{uuid.uuid4().hex[:8]}"
-        laid_out = envelope.coalesce(1) if single_file else envelope.repartition("partition")
+        # By offset range, so that a busy partition is written by several tasks.
+        laid_out = envelope.coalesce(1) if single_file else envelope.repartitionByRange("partition", "offset")
         laid_out.sortWithinPartitions("partition", "offset").write.parquet(staged)
         # Highest offset per partition of the new segment: at most one row per partition.
         tops = read_topic(self.spark, staged).groupBy("partition").agg(F.max("offset").alias("top")).collect()
