@@ -47,6 +47,11 @@ def test_redelivery_check_uses_hash_aggregation(spark, folder):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_partition_summary_reads_the_topic_once(spark, folder):
+    plan = _plan(topic_checks.topic_partition_summary(spark, folder))
+    assert len(_read_schemas(plan)) == 1 and "Join" not in plan
+
+
 def test_conflict_check_shuffles_one_partial_row_per_id(spark, folder):
     plan = _plan(topic_checks.conflicting_redeliveries(spark, folder))
     assert "Expand" not in plan
