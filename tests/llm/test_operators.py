@@ -88,6 +88,28 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert sorted(((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got), key=order) == sorted(expected, key=order)
 
 
+def test_near_duplicates_within_a_template_family(spark, monkeypatch):
+    """Made-up documents of one template, mostly a little too unlike to be linked, each with a near copy."""
+    monkeypatch.setattr(near_duplicates, "TILE_DOCUMENTS", 20)
+    rng = random.Random(8)
+    template = [f"w{i}" for i in range(400)]
+
+    def edited(words: list[str], edits: int) -> list[str]:
+        places = set(rng.sample(range(len(words)), edits))
+        return [f"e{rng.random()}" if i in places else w for i, w in enumerate(words)]
+
+    family = [edited(template, 4) for _ in range(100)]
+    texts = [" ".join(words) for words in [*family, *(edited(words, 6) for words in family)]]
+    sets = [set(s.tolist()) for s in near_duplicates.shingles(pa.array(texts))]
+    near = [(i, j) for i in range(200) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
+    group = list(range(200))
+    for i, j in near:
+        group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    assert len(set(group)) > 10
+    got = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == dict(enumerate(group))
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     assert {r["node"]: r["component"] for r in components(edges).collect()} == {**dict.fromkeys(range(61), 0), 100: 100, 101: 100}

@@ -2,8 +2,9 @@
 
 Each document's distinct word shingles are hashed once and dealt into bins; the smallest hash of each
 bin makes the signature, and an empty bin borrows from a bin chosen at random but alike for all
-documents.  Documents that agree on a band of bins meet in a bucket, where each is compared with the
-bucket's first document only, so candidates grow with the documents and not with their pairs.
+documents.  Documents that agree on a band of bins meet in a bucket, where each is first compared with
+the bucket's first document, which settles most buckets at a cost that grows with the documents.  What
+is left of a bucket in several groups is then compared in full, in tiles that fit a task.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 85
 #: A pair at the threshold misses all buckets with a chance of (1 - 0.85 ** 6) ** 32, 3 in 10 million.
 BANDS, BAND_BINS = 32, 6
+#: A side of a tile has about so many documents, and so many shingles in all, at most.
+TILE_DOCUMENTS, TILE_SHINGLES = 1000, 200_000
 
 
 def shingles(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -94,34 +97,86 @@ def _with_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(whole.view(np.int64)), batch.column("text")], ["node", "text"])
 
 
+def _texts(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """One text of each ``node`` in ``wanted``."""
+    ids = nodes.join(wanted.select("node").distinct(), "node").select(F.col("first").alias("doc_id")).distinct()
+    texts = docs.join(ids, "doc_id").select("text").mapInArrow(_with_nodes, "node long, text string")
+    return texts.groupBy("node").agg(F.first("text").alias("text"))
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
     """The pairs of nodes that are similar enough, judged on one text of each."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    ids = nodes.join(ends, "node").select(F.col("first").alias("doc_id")).distinct()
-    texts = docs.join(ids, "doc_id").select("text").mapInArrow(_with_nodes, "node long, text string")
-    texts = texts.groupBy("node").agg(F.first("text").alias("text"))
+    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("node")), nodes, docs)
     both = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a").select("a", "b", "text_a", "text_b")
     return both.mapInArrow(lambda batches: _confirm(batches, similarity), "a long, b long")
 
 
+def _tile_links(tile: pa.Table, similarity: int) -> pa.Table:
+    """Links that join all groups of a tile that similar documents connect, and no more than that takes.
+
+    Every pair is compared but those within the tile's largest group.
+    """
+    nodes = tile.column("node").to_numpy()
+    sets = [own for batch in slices(iter(tile.select(["text"]).combine_chunks().to_batches())) for own in shingles(batch.column("text"))]
+    sizes = np.array([len(own) for own in sets])
+    begins = np.append(0, np.cumsum(sizes))
+    kinds, places = np.unique(np.concatenate(sets), return_inverse=True)
+    _, group, members = np.unique(tile.column("component").to_numpy(), return_inverse=True, return_counts=True)
+    links = []
+    for i in np.flatnonzero(group != members.argmax()):
+        own = np.zeros(len(kinds), bool)
+        own[places[begins[i] : begins[i + 1]]] = True
+        shared = np.add.reduceat(own[places], begins[:-1], dtype=np.int64)
+        near = np.flatnonzero((100 * shared >= similarity * (sizes + sizes[i] - shared)) & (group != group[i]))
+        joined, first = np.unique(group[near], return_index=True)
+        links += [(nodes[i], nodes[k]) for k in near[first]]
+        group[np.isin(group, joined)] = group[i]
+    return pa.table([pa.array([a for a, _ in links], pa.int64()), pa.array([b for _, b in links], pa.int64())], ["a", "b"])
+
+
+def _links_left(met: DataFrame, groups: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
+    """Links between the ``groups`` that still share a bucket of ``met``.
+
+    Members of a bucket's largest group are compared with the others only, so a bucket costs its size
+    times the number of documents outside that group.
+    """
+    sized = nodes.select("node", "n_shingles")
+    members = met.join(groups, "node", "left").join(sized, "node").select("bucket", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
+    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    largest = F.max(F.struct("n", "size", "component"))
+    buckets = parts.groupBy("bucket").agg(largest.alias("largest"), F.sum("n").alias("n"), F.sum("size").alias("size")).where("n > largest.n")
+    blocks = lambda n, size: F.ceil(F.greatest(n / TILE_DOCUMENTS, size / TILE_SHINGLES))
+    inner, outer = blocks(F.col("largest.n"), F.col("largest.size")), blocks(F.col("n") - F.col("largest.n"), F.col("size") - F.col("largest.size"))
+    buckets = buckets.select("bucket", F.col("largest.component").alias("inside"), inner.alias("inner"), outer.alias("outer"))
+    within = F.col("component") == F.col("inside")
+    block = F.when(within, F.col("outer") + F.pmod("node", "inner")).otherwise(F.pmod("node", "outer"))
+    others = F.sequence(F.lit(0).cast("long"), F.when(within, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1)
+    tiles = members.join(buckets, "bucket").withColumn("block", block).select("bucket", "node", "component", "block", F.explode(others).alias("other"))
+    tiles = tiles.select("node", "component", F.struct("bucket", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")).alias("tile")).checkpoint()
+    filled = tiles.join(_texts(tiles, nodes, docs), "node").groupBy("tile.bucket", "tile.x", "tile.y")
+    return filled.applyInArrow(lambda tile: _tile_links(tile, similarity), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): its group of near-duplicates.
 
     Columns: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` that links lead to,
     itself included) and ``kept`` (it is that document).  Documents with equal sets collapse into one
-    before any comparison, so a text copied a million times costs no more than one.  Candidate links
-    are confirmed on the full shingle sets.  Null, empty and blank texts have no shingles and stay
+    before any comparison, so a text copied a million times costs no more than one.  All links between
+    documents that share a bucket count, and are confirmed on the full shingle sets.  Null, empty and blank texts have no shingles and stay
     alone.  Repeated rows each get a row; a null ``doc_id`` is never kept in a group with others.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text"))
     described = docs.mapInArrow(_describe, "doc_id long, n_shingles long, node long, buckets array<long>").checkpoint()
-    nodes = described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"), F.first("buckets").alias("buckets"))
+    nodes = described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("buckets").alias("buckets"))
     met = nodes.select("node", "first", F.explode("buckets").alias("bucket"))
     centre = met.groupBy("bucket").agg(F.min_by("node", F.struct("first", "node")).alias("a"), F.count("*").alias("n")).where("n > 1")
-    pairs = met.join(centre, "bucket").where("a <> node").select("a", F.col("node").alias("b")).distinct()
-    links = _confirmed(pairs, nodes, docs, similarity)
-    groups = components(links)
+    met = met.join(centre, "bucket").where("a <> node").select("bucket", "n", "a", "node").checkpoint()
+    pairs = met.select("a", F.col("node").alias("b")).distinct()
+    groups = components(_confirmed(pairs, nodes, docs, similarity))
+    left = _links_left(met.where("n > 2").select("bucket", "node"), groups, nodes, docs, similarity)
+    groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(left))
     first = nodes.select("node", "first")
     least = groups.join(first, "node").groupBy("component").agg(F.min("first").alias("component_id"))
     grouped = groups.join(least, "component").select("node", "component_id")
