@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from txnflow.llm import language, mixing, near_duplicates, packing, personal_data
 from txnflow.workspace import new_run_dir
 
+#: Of documents that share so many percent of their word sequences, one is enough.
+NEAR_DUPLICATE_SIMILARITY = 80
 #: Texts that fit no language better than this are not prose in any known language.
 LEAST_LANGUAGE_SCORE = 0.2
 
@@ -26,10 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, and of rows with the same ``doc_id``, one."""
-    rows = near_duplicates.near_duplicates(docs)
-    dropped = rows.where(~F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """Keep one row of each group of near-duplicates, and of equal rows, one."""
+    return near_duplicates.without_near_duplicates(docs, NEAR_DUPLICATE_SIMILARITY)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

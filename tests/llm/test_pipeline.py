@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 
 
@@ -12,3 +14,12 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert sorted(r["doc_id"] for r in packed.select("doc_id").distinct().collect()) == [0, 1]
+
+
+def test_near_duplicates_are_dropped_by_row(spark):
+    """Made-up rows: a copy with 81% in common, a repeated row, and a copy under the id of another text."""
+    a, b, c = ([f"{name}{i}" for i in range(100)] for name in "abc")
+    edited = [*a[:30], "x", *a[31:60], "y", *a[61:]]
+    rows = [(i, " ".join(words)) for i, words in ((1, a), (2, edited), (3, b), (3, b), (4, c), (4, a))] + [(5, None), (5, None), (6, None)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r["doc_id"], (r["text"] or "")[:2]) for r in kept) == [(1, "a0"), (3, "b0"), (4, "c0"), (5, ""), (6, "")]

@@ -9,6 +9,7 @@ is left of a bucket in several groups is then compared in full, in tiles that fi
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +24,9 @@ from txnflow.workspace import checkpoint_root
 SHINGLE_WORDS = 5
 #: Two documents are linked when they share at least so many percent of their shingles.
 SIMILARITY = 85
-#: A pair at the threshold misses all buckets with a chance of (1 - 0.85 ** 6) ** 32, 3 in 10 million.
-BANDS, BAND_BINS = 32, 6
+#: A pair at the threshold misses all buckets with this chance at most; it sets the number of bands.
+MISSED = 3e-7
+BAND_BINS = 6
 #: A side of a tile has about so many documents, and so many shingles in all, at most.
 TILE_DOCUMENTS, TILE_SHINGLES = 1000, 200_000
 
@@ -46,9 +48,13 @@ def shingles(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
     return out
 
 
-def _signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of BANDS * BAND_BINS minima for each set, none of which is empty."""
-    bins = BANDS * BAND_BINS
+def _bands(similarity: int) -> int:
+    """How many bands are needed; 32 for a similarity of 85%, 50 for 80%."""
+    return math.ceil(math.log(MISSED) / math.log(1 - (min(similarity, 99) / 100) ** BAND_BINS))
+
+
+def _signatures(sets: list[np.ndarray], bins: int) -> np.ndarray:
+    """A row of ``bins`` minima for each set, none of which is empty."""
     least, full = np.zeros((len(sets), bins), np.uint64), np.zeros((len(sets), bins), bool)
     for i, own in enumerate(sets):
         place = ((own >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
@@ -65,20 +71,22 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     return least
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document: the number of its shingles, a hash of the whole set, and its buckets."""
+def _describe(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.RecordBatch]:
+    """Per document: the number of its shingles, a hash of the whole set, its buckets, and other columns."""
     for batch in slices(batches):
         sets = shingles(batch.column("text"))
         some = [x for x in sets if len(x)]
         sizes = np.array([len(x) for x in sets], np.int64)
         whole = np.array([mix(x).sum(dtype=np.uint64) for x in sets], np.uint64).view(np.int64)
-        bands = _signatures(some).reshape(len(some), BANDS, BAND_BINS)
-        bucket = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(some), BANDS))
+        signatures = _signatures(some, bands * BAND_BINS).reshape(len(some), bands, BAND_BINS)
+        bucket = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(some), bands))
         for k in range(BAND_BINS):
-            bucket = mix(bucket * np.uint64(31) + bands[:, :, k])
-        offsets = np.append(0, np.cumsum(np.where(sizes > 0, BANDS, 0))).astype(np.int32)
+            bucket = mix(bucket * np.uint64(31) + signatures[:, :, k])
+        offsets = np.append(0, np.cumsum(np.where(sizes > 0, bands, 0))).astype(np.int32)
         buckets = pa.ListArray.from_arrays(pa.array(offsets), pa.array(bucket.reshape(-1).view(np.int64)))
-        yield pa.record_batch([batch.column("doc_id"), sizes, whole, buckets], ["doc_id", "n_shingles", "node", "buckets"])
+        others = [name for name in batch.schema.names if name not in ("doc_id", "text")]
+        columns = [batch.column("doc_id"), sizes, whole, buckets, *map(batch.column, others)]
+        yield pa.record_batch(columns, ["doc_id", "n_shingles", "node", "buckets", *others])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
@@ -157,18 +165,14 @@ def _links_left(met: DataFrame, groups: DataFrame, nodes: DataFrame, docs: DataF
     return filled.applyInArrow(lambda tile: _tile_links(tile, similarity), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """One row per row of ``docs`` (``doc_id``, ``text``): its group of near-duplicates.
-
-    Columns: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` that links lead to,
-    itself included) and ``kept`` (it is that document).  Documents with equal sets collapse into one
-    before any comparison, so a text copied a million times costs no more than one.  All links between
-    documents that share a bucket count, and are confirmed on the full shingle sets.  Null, empty and blank texts have no shingles and stay
-    alone.  Repeated rows each get a row; a null ``doc_id`` is never kept in a group with others.
-    """
+def _grouped(docs: DataFrame, similarity: int, *keys: str) -> DataFrame:
+    """Each row's ``doc_id``, ``n_shingles``, ``component_id``, ``component`` (null without shingles) and ``keys``, which are longs."""
     checkpoint_root(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text"))
-    described = docs.mapInArrow(_describe, "doc_id long, n_shingles long, node long, buckets array<long>").checkpoint()
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text"), *keys)
+    bands = _bands(similarity)
+    schema = ", ".join(["doc_id long, n_shingles long, node long, buckets array<long>", *(f"{key} long" for key in keys)])
+    described = docs.mapInArrow(lambda batches: _describe(batches, bands), schema).checkpoint()
+    docs = docs.select("doc_id", "text")
     nodes = described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("buckets").alias("buckets"))
     met = nodes.select("node", "first", F.explode("buckets").alias("bucket"))
     centre = met.groupBy("bucket").agg(F.min_by("node", F.struct("first", "node")).alias("a"), F.count("*").alias("n")).where("n > 1")
@@ -179,8 +183,34 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(left))
     first = nodes.select("node", "first")
     least = groups.join(first, "node").groupBy("component").agg(F.min("first").alias("component_id"))
-    grouped = groups.join(least, "component").select("node", "component_id")
-    grouped = first.join(grouped, "node", "left").select("node", F.coalesce("component_id", "first").alias("component_id"))
-    alone = described.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    rows = described.where("n_shingles > 0").join(grouped, "node").select("doc_id", "n_shingles", "component_id").union(alone)
+    grouped = first.join(groups.join(least, "component"), "node", "left")
+    grouped = grouped.select("node", F.coalesce("component_id", "first").alias("component_id"), F.coalesce("component", "node").alias("component"))
+    alone = described.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(None).cast("long").alias("component"), *keys)
+    return described.where("n_shingles > 0").join(grouped, "node").select("doc_id", "n_shingles", "component_id", "component", *keys).union(alone)
+
+
+def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """One row per row of ``docs`` (``doc_id``, ``text``): its group of near-duplicates.
+
+    Columns: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` that links lead to,
+    itself included) and ``kept`` (it is that document).  Documents with equal sets collapse into one
+    before any comparison, so a text copied a million times costs no more than one.  All links between
+    documents that share a bucket count, and are confirmed on the full shingle sets.  Null, empty and blank texts have no shingles and stay
+    alone.  Repeated rows each get a row; a null ``doc_id`` is never kept in a group with others.
+    """
+    rows = _grouped(docs, similarity).select("doc_id", "n_shingles", "component_id")
     return rows.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+
+
+def without_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """The rows of ``docs`` with one of each group of near-duplicates, that of the smallest ``doc_id``.
+
+    Rows are judged by ``doc_id`` and text together: of equal ones one stays, and different texts
+    under one ``doc_id`` do not share their fate.  Texts without words stay, once for each ``doc_id``.
+    """
+    keyed = docs.withColumn("_row_key", F.xxhash64(F.col("doc_id").cast("long"), "text"))
+    rows = _grouped(keyed, similarity, "_row_key")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row_key")
+    group = F.col("component").isNull().alias("alone"), F.coalesce("component", "_row_key").alias("group")
+    stay = rows.groupBy(*group).agg(F.min_by("_row_key", order).alias("_row_key")).select("_row_key")
+    return keyed.join(stay, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(*(F.col(f"`{c}`") for c in docs.columns))
