@@ -44,8 +44,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents, in their order, into sequences of 1024 tokens."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """Pack the documents, in the order in which their files were written, into sequences of 1024 tokens.
+
+    A scan deals files out by size, so the order is restored from their names, which are numbered.
+    """
+    place = [F.length("_metadata.file_name"), F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    placed = docs.select("doc_id", "text", F.struct(*place).alias("place")).orderBy("place")
+    return packing.pack(placed, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 STAGES = [

@@ -23,3 +23,14 @@ def test_near_duplicates_are_dropped_by_row(spark):
     rows = [(i, " ".join(words)) for i, words in ((1, a), (2, edited), (3, b), (3, b), (4, c), (4, a))] + [(5, None), (5, None), (6, None)]
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert sorted((r["doc_id"], (r["text"] or "")[:2]) for r in kept) == [(1, "a0"), (3, "b0"), (4, "c0"), (5, ""), (6, "")]
+
+
+def test_packing_follows_the_order_of_several_files(spark, tmp_path):
+    rng = random.Random(2)
+    rows = [(i, " ".join(str(rng.random()) for _ in range(1 + i * i))) for i in range(30)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(3, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/mixed")
+    docs = spark.read.parquet(f"{tmp_path}/mixed")
+    assert len(docs.inputFiles()) == 3
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "").orderBy("sequence_id", "offset").collect()
+    found = [r["doc_id"] for r in pieces]
+    assert found == sorted(found) and set(found) == set(range(30))
