@@ -135,6 +135,12 @@ def test_language_model_is_a_distribution(spark):
     assert model.tokens == 16
 
 
+def test_language_model_knows_pairs_seen_once(spark):
+    scorer = language_model._Scorer(language_model.train(spark.createDataFrame([("p q",), ("r s",)], "text string")))
+    seen, unseen = scorer.score(pa.array(["p q", "p s"]))[3]
+    assert seen > unseen + 0.3
+
+
 def test_personal_data_formats_and_contexts(spark):
     # made-up addresses and numbers
     text = "Mail a.b@c-d.org, call +1 (650) 555-0199 or 10.0.0.255 not 10.0.0.256; card 4111 1111 1111 1111 😀 x@y"

@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 from txnflow.llm.arrays import map_array, new_array_dir, write_array
 from txnflow.llm.text import mix, slices, utf8, words
 
-#: Pairs seen less often are scored through their second word; their mass is kept.
-LEAST_PAIR_COUNT = 2
-
 _END = mix(np.array([0xE0D], np.uint64))[0]
 _PAIRS_AT_ONCE = 1 << 22
 
@@ -158,9 +155,8 @@ def train(docs: DataFrame) -> Model:
         size = int(begins[i + 1] - begins[i])
         of_context = [np.bincount(before, x, size) for x in (counts, counts == 1, counts == 2, counts > 2)]
         write_array(f"{folder}/contexts-{i}.npy", np.stack(of_context, 1).astype(np.int64))
-        often = counts >= LEAST_PAIR_COUNT
-        write_array(f"{folder}/pairs-{i}.npy", keys[often])
-        write_array(f"{folder}/pair_counts-{i}.npy", counts[often].astype(np.uint32))
+        write_array(f"{folder}/pairs-{i}.npy", keys)
+        write_array(f"{folder}/pair_counts-{i}.npy", counts.astype(np.uint32))
         after, contexts = np.unique(keys & 0xFFFFFFFF, return_counts=True)
         own = np.searchsorted(begins, after, "right") - 1
         few = np.arange(1, 5)  # negative ids carry the number of pairs with each count
@@ -226,7 +222,7 @@ class _Scorer:
             contexts[seen] = self.vocabulary.of("contexts", ids[seen])
         total = np.maximum(contexts[:, 0], 1)
         d = self.model.pair_discounts
-        spare = np.where(contexts[:, 0] > 0, (contexts[:, 1] + d[1] * contexts[:, 2] + d[2] * contexts[:, 3]) / total, 1.0)
+        spare = np.where(contexts[:, 0] > 0, (d[0] * contexts[:, 1] + d[1] * contexts[:, 2] + d[2] * contexts[:, 3]) / total, 1.0)
         before = np.append(at[-1], at[:-1])
         pairs, pair_at = np.unique(np.where(seen[before] & seen[at], ids[before] << 32 | np.maximum(ids[at], 0), -1), return_inverse=True)
         n = self._pair_counts(pairs)
