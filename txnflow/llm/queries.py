@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.llm import language, language_model, mixing, near_duplicates, neighbours, packing, passages, personal_data
+from txnflow.llm import importance, language, language_model, mixing, near_duplicates, neighbours, packing, passages, personal_data, shards
+
+#: Shards that the documents are written to.
+SHARDS = 40
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,3 +86,15 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings to every twentieth one."""
     return neighbours.nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def document_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents a draw towards the benchmark's words takes, and in which order."""
+    return importance.importance_ranks(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of every document; shards are equal in bytes."""
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
+    rows = shards.sharded(_documents(spark, folder).select("doc_id", "text", shards.row_bytes("text").alias("size"), checksum), SHARDS)
+    return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
