@@ -95,7 +95,8 @@ def sharded(docs: DataFrame, shards: int) -> DataFrame:
         return rows.withColumns({large: F.coalesce(large, F.pmod(group, F.lit(bundles))), pieces: piece})
 
     units = unit(measured).groupBy(large, pieces).agg(*sums).collect()
-    items = _items(np.array([[float(r[c]) for c in _MEASURES] for r in units]) / share, [(r[0], r[1]) for r in units])
+    sizes = np.array([[r[c] for c in _MEASURES] for r in units], float).reshape(-1, len(_MEASURES))
+    items = _items(sizes / share, [(r[0], r[1]) for r in units])
     filled, places = [0] * shards, []
     for item, shard in zip(items, _place(items, shards), strict=True):
         for i in item.units:
