@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from txnflow.functions.xml import decode, encode_column
+from txnflow.functions.xml import decode, decode_known_fields, encode_column
 from txnflow.schemas import ENVELOPE, ROOT_TAG, TRANSACTION
 
 R = ROOT_TAG
@@ -65,6 +65,15 @@ CASES = [
     (f"<{R}><Type>x</Type></{R}>", False, {}),
     (f"<{R}><type>a<!-- c --><b>q</b></type></{R}>", False, {}),
     (f"<{R}><type>x</type> stray <date>2026-03-01</date></{R}>", False, {}),
+    (f"<!-- first --><{R}><type>x</type></{R}>", True, {"type": "x"}),
+    (f"<?xml version='1.0'?><!-- a --> <!-- b --><{R}><type>x</type></{R}>", True, {"type": "x"}),
+    (f"<{R}><type>x</type></{R}><!-- last -->\n", True, {"type": "x"}),
+    (f"<{R}><type><![CDATA[<!DOCTYPE a>]]></type></{R}>", True, {"type": "<!DOCTYPE a>"}),
+    (f"<{R}><!-- <!DOCTYPE a> --><type>x</type></{R}>", True, {"type": "x"}),
+    (f"<{R}><type><![CDATA[<{R}>]]></type></{R}>", True, {"type": f"<{R}>"}),
+    (f"<{R}><type>x</type><?note a > b?><date>d</date></{R}>", True, {"type": "x", "date": "d"}),
+    (f"<{R}><![CDATA[stray]]><type>x</type></{R}>", False, {}),
+    (f"<!-- <{R}> --><other><type>x</type></other>", False, {}),
     (f"<{R}><type>caf".encode() + b"\xe9" + f"</type></{R}>".encode(), False, {}),
 ]
 
@@ -80,6 +89,32 @@ def test_edge_cases(spark):
             assert row[f] == v, (text, f, row[f])
 
 
+# Messages made up for the test, each with the account it gives once unknown elements are ignored (None: still bad).
+KNOWN_FIELDS = [
+    (f"<{R}><note>n</note><accountNumber>1</accountNumber></{R}>", "1"),
+    (f"<{R}><accountNumber>2</accountNumber><new a='>'><type>t</type><new><new/></new></new><type>x</type></{R}>", "2"),
+    (f"<{R}><new/><AccountNumber>9</AccountNumber><accountNumber><![CDATA[<new>]]></accountNumber></{R}>", "<new>"),
+    (f"<{R}><new><![CDATA[</new>]]><!-- </new> --></new><accountNumber>4</accountNumber></{R}>", "4"),
+    (f"<{R}><new>x</new><accountNumber>1</accountNumber><accountNumber>2</accountNumber></{R}>", None),
+    (f"<{R}><new>x</new>stray<accountNumber>1</accountNumber></{R}>", None),
+    (f"<{R}><new><a></new><accountNumber>1</accountNumber></{R}>", None),
+    (f"<{R}><new>x</new><amount>1.5</amount></{R}>", None),
+    (f"<{R}><accountNumber><new>1</new></accountNumber></{R}>", None),
+    ("<other><new>x</new></other>", None),
+    (None, None),
+    ("", None),
+]
+
+
+def test_known_fields_of_quarantined_messages(spark):
+    strict = decode(_messages(spark, [m for m, _ in KNOWN_FIELDS]), keep=("partition", "offset", "value_text"))
+    assert strict.where("ok").count() == 0
+    bad = strict.select("partition", "offset", F.col("value_text").alias("value"), F.col("error").alias("reason"))
+    rows = decode_known_fields(bad).orderBy("offset").collect()
+    assert [r["accountNumber"] for r in rows] == [account for _, account in KNOWN_FIELDS]
+    assert [r["ok"] for r in rows] == [account is not None for _, account in KNOWN_FIELDS]
+
+
 def test_message_key_is_ignored(spark):
     rows = [(b"other-key", f"<{R}><transactionId>payload</transactionId></{R}>".encode(), "t", 0, 1)]
     df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint")

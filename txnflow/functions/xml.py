@@ -8,7 +8,8 @@ are added as built-in column expressions:
 * every field is parsed as ``array<string>`` so a repeated element shows up as size > 1;
 * unknown elements are collected into a wildcard column;
 * surrounding white space is kept, so text is returned exactly as sent;
-* the root tag, a single root, nothing after it, and no DOCTYPE are checked with regexes;
+* comments, processing instructions and CDATA sections are taken out, and what is left must be one
+  root element of that name, with the six fields and no text beside them, and no DOCTYPE;
 * numbers must be an optional sign and ASCII digits that fit the target type.
 
 ``decode`` evaluates ``from_xml`` and the rule checks once per message: each result is produced
@@ -52,29 +53,30 @@ _FIELD_ELEMENT = r"<(" + _FIELD_ALTERNATION + r")(?:\s[^>]*)?(?:/>|>[^<]*</\1\s*
 DECODED_FIELDS = TRANSACTION_FIELDS + ["ok", "error"]
 
 
+_DECLARATION = r"(?s)^(?:<\?xml\s[^>]*\?>)?\s*"
+#: What has no say in a document's structure.  A CDATA section is text and leaves a letter behind.
+_ASIDES = r"(?s)<!\[(C)DATA\[.*?\]\]>|<!--.*?-->|<\?(?!xml\s).*?\?>"
+
+
+def _structure(xml: Column) -> Column:
+    """The message without comments, instructions and the content of CDATA sections."""
+    return F.when(xml.contains("<!") | (F.locate("<?", xml, 2) > 0), F.regexp_replace(xml, _ASIDES, "$1")).otherwise(xml)
+
+
 def _document_pattern(root_tag: str) -> str:
     """Regex of a whole document: optional declaration, one root element, nothing after it."""
     root = re.escape(root_tag)
-    return (
-        r"(?s)^(?:<\?xml\s[^>]*\?>)?\s*<" + root + r"(?:\s[^>]*)?(?:/>|>.*</" + root + r"\s*>)\s*\z"
-    )
-
+    return _DECLARATION + "<" + root + r"(?:\s[^>]*)?(?:/>|>.*</" + root + r"\s*>)\s*\z"
 
-def _holds_only_fields(xml: Column, root_tag: str) -> Column:
-    """The root holds field elements and white space between them, nothing else.
 
-    Comments do not count, and a CDATA section is text, whatever it holds.
-    """
-    no_comments = F.regexp_replace(xml, r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->", "$1")
-    plain = F.when(xml.contains("<!"), F.regexp_replace(no_comments, r"(?s)<!\[CDATA\[.*?\]\]>", "x")).otherwise(xml)
+def _fields_pattern(root_tag: str) -> str:
+    """Regex of a document whose root holds field elements and white space between them, nothing else."""
     root = re.escape(root_tag)
-    return plain.rlike(
-        r"^(?:<\?xml\s[^>]*\?>)?\s*<" + root + r"(?:\s[^>]*)?(?:/>|>\s*(?:" + _FIELD_ELEMENT + r"\s*)*</" + root + r"\s*>)\s*\z"
-    )
+    return _DECLARATION + "<" + root + r"(?:\s[^>]*)?(?:/>|>\s*(?:" + _FIELD_ELEMENT + r"\s*)*</" + root + r"\s*>)\s*\z"
 
 
 def _root_name() -> Column:
-    return F.regexp_extract(F.col("_xml"), r"^(?:<\?xml\s[^>]*\?>)?\s*<([^\s/>!?]+)", 1)
+    return F.regexp_extract(F.col("_plain"), _DECLARATION + r"<([^\s/>!?]+)", 1)
 
 
 def _first(arr: Column) -> Column:
@@ -86,12 +88,12 @@ def _count(arr: Column) -> Column:
 
 
 def _error(root_tag: str) -> Column:
-    """Reason a parsed message (columns ``_xml``, ``_p``) breaks the strict rules, or null."""
+    """Reason a parsed message (columns ``_xml``, ``_plain``, ``_p``) breaks the strict rules, or null."""
     p = F.col("_p")
-    xml = F.col("_xml")
+    xml, plain = F.col("_xml"), F.col("_plain")
     tran_key = _first(p["tranKey"])
     amount = _first(p["amount"])
-    opens = F.size(F.split(xml, "<" + re.escape(root_tag) + r"[\s/>]")) - 1
+    opens = F.size(F.split(plain, "<" + re.escape(root_tag) + r"[\s/>]")) - 1
     repeated = None
     for f in TRANSACTION_FIELDS:
         cond = _count(p[f]) > 1
@@ -110,13 +112,13 @@ def _error(root_tag: str) -> Column:
         F.when(xml.isNull(), F.lit("null message"))
         .when(xml == "", F.lit("empty message"))
         .when(~F.is_valid_utf8(xml), F.lit("invalid UTF-8"))
-        .when(xml.rlike(r"(?i)<!DOCTYPE"), F.lit("DOCTYPE not allowed"))
+        .when(plain.rlike(r"(?i)<!DOCTYPE"), F.lit("DOCTYPE not allowed"))
         .when(p[_CORRUPT].isNotNull(), F.lit("malformed XML"))
         .when(_root_name() != F.lit(root_tag), F.concat(F.lit("unexpected root element "), _root_name()))
-        .when((opens != 1) | ~xml.rlike(_document_pattern(root_tag)), F.lit("content outside the root element"))
+        .when((opens != 1) | ~plain.rlike(_document_pattern(root_tag)), F.lit("content outside the root element"))
         .when(_count(p[_WILDCARD]) > 0, F.lit("unknown element"))
         .when(repeated, F.concat(F.lit("repeated element "), repeated_names))
-        .when(~_holds_only_fields(xml, root_tag), F.lit("something other than the six fields and their text"))
+        .when(~plain.rlike(_fields_pattern(root_tag)), F.lit("something other than the six fields and their text"))
         .when(~key_ok, F.concat(F.lit("tranKey is not a 64-bit integer: "), tran_key))
         .when(amount == "", F.lit("empty amount"))
         .when(~amount_ok, F.concat(F.lit("amount is not a whole number of at most 38 digits: "), amount))
@@ -161,6 +163,7 @@ def decode(
             F.array(
                 F.struct(
                     text.alias("_xml"),
+                    _structure(text).alias("_plain"),
                     F.from_xml(text, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_p"),
                 )
             )
@@ -204,3 +207,35 @@ def encode_column(root_tag: str = ROOT_TAG) -> Column:
 def encode(events: DataFrame, root_tag: str = ROOT_TAG) -> DataFrame:
     """One XML message text per row: ``transactionId`` and ``xml``."""
     return events.select("transactionId", encode_column(root_tag).alias("xml"))
+
+
+#: Reasons for which no part of a message can be trusted.
+_WHOLE_MESSAGE = r"^(null message|empty message|invalid UTF-8|DOCTYPE|malformed XML|unexpected root|content outside)"
+_TOKEN = r"""(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>|<(?:[^>"']|"[^"]*"|'[^']*')*>|[^<]+"""
+
+
+def _known_elements(xml: Column) -> Column:
+    """A well-formed message without the root's children that are none of the six fields, and all they contain."""
+
+    def step(state: Column, token: Column) -> Column:
+        closes = token.startswith("</")
+        opens = token.startswith("<") & ~closes & ~token.rlike(r"^<[!?]")
+        unknown = opens & (state["depth"] == 1) & ~F.regexp_extract(token, r"^<([^\s/>]+)", 1).isin(TRANSACTION_FIELDS)
+        depth = state["depth"] + F.when(closes, -1).when(opens & ~token.endswith("/>"), 1).otherwise(0)
+        left_out = state["within"] | unknown
+        kept = F.when(left_out, state["kept"]).otherwise(F.concat(state["kept"], F.array(token)))
+        return F.struct(depth.alias("depth"), (left_out & (depth > 1)).alias("within"), kept.alias("kept"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("within"), F.array().cast("array<string>").alias("kept"))
+    return F.aggregate(F.regexp_extract_all(xml, F.lit(_TOKEN), F.lit(0)), start, step, lambda state: F.array_join(state["kept"], ""))
+
+
+def decode_known_fields(bad: DataFrame, root_tag: str = ROOT_TAG, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Decode quarantined messages (text ``value`` and its ``reason``) again, ignoring elements not known here.
+
+    Everything within an unknown child of the root is ignored, all other rules stay.  Returns the
+    same columns as ``decode``; what is still bad has an ``error``.
+    """
+    hopeless = F.col("reason").rlike(_WHOLE_MESSAGE)
+    value = F.when(~hopeless, _known_elements(F.col("value")))
+    return decode(bad.withColumn("value", value), root_tag, keep)
