@@ -101,14 +101,63 @@ def test_loads_in_order_equal_sequential_inserts(spark):
         "transactionId string, tranKey bigint, date string, amount decimal(38,0), type string, accountNumber string, batch_id bigint",
     )
     loads = _store(spark)
-    published = loads.insert_loads(data, "batch_id", [F.col("tranKey")])
+    added = loads.insert_loads(data, "batch_id", [F.col("tranKey")]).added
     one_by_one = _store(spark)
     for b in (1, 2, 3):
         one_by_one.insert_if_absent(data.where(F.col("batch_id") == b), [F.col("tranKey")], load_id=str(b))
     assert _rows(loads.read()) == _rows(one_by_one.read())
     assert {r["transactionId"]: r["tranKey"] for r in loads.read().collect()} == {"x": 3, "y": 2, "z": 4}
-    assert len(published) == 2  # batch 3 adds nothing new, so it has no rows to publish
-    assert loads.insert_loads(data, "batch_id", [F.col("tranKey")]) == []
+    assert added.count() == 3
+    assert loads.insert_loads(data, "batch_id", [F.col("tranKey")]).added.count() == 0
+    # batch numbers that came before bring new rows all the same
+    later = data.limit(2).withColumn("transactionId", F.concat(F.lit("later-"), "transactionId"))
+    loads.insert_loads(later, "batch_id", [F.col("tranKey")])
+    assert loads.read().count() == 5
+
+
+def _files(spark, table) -> set[str]:
+    return {r[0] for r in table._scan().select(F.input_file_name()).distinct().collect()}
+
+
+def test_a_store_over_an_existing_table(spark, tmp_path):
+    rows = _batch(spark, [("a", 1, 1, "1"), (None, 2, 2, "2"), ("c", 3, 3, "2")]).drop("seq")
+    rows.write.parquet(f"{tmp_path}/existing")
+    before = sorted(p.name for p in (tmp_path / "existing").iterdir())
+    t = KeyedTable.open(spark, f"{tmp_path}/store", 8, base=f"{tmp_path}/existing")
+    assert _rows(t.read()) == _rows(rows)
+    t.insert_if_absent(_batch(spark, [("a", 9, 9, "9"), (None, 9, 9, "9"), ("d", 4, 4, "2")]), [F.col("seq")])
+    again = KeyedTable.open(spark, f"{tmp_path}/store")
+    assert sorted(r["tranKey"] for r in again.read().collect()) == [1, 2, 3, 4]
+    assert sorted(r["tranKey"] for r in again.find_by_account("2").collect()) == [2, 3, 4]
+    assert sorted(r["tranKey"] for r in again.find_by_account_sql("2").collect()) == [2, 3, 4]
+    assert "EqualTo(accountNumber,2)" in again.find_by_account("2")._jdf.queryExecution().executedPlan().toString()
+    assert sum(r["rows"] for r in again.bucket_counts().collect()) == 4
+    assert sorted(p.name for p in (tmp_path / "existing").iterdir()) == before
+
+
+def test_compaction_keeps_rows_and_behaviour(spark, tmp_path, monkeypatch):
+    _batch(spark, [("a", 1, 1, "1"), (None, 2, 2, None)]).drop("seq").write.parquet(f"{tmp_path}/existing")
+    t = KeyedTable.open(spark, f"{tmp_path}/store", 8, base=f"{tmp_path}/existing")
+    for i in range(6):
+        t.insert_if_absent(_batch(spark, [(f"id{i}{j}", i, j, "x" * j) for j in range(4)]), [F.col("seq")])
+    rows, files, reader = _rows(t.read()), _files(spark, t), t.read()
+
+    with monkeypatch.context() as failing:
+        failing.setattr("txnflow.workspace.rename", lambda *_: False)
+        with pytest.raises(RuntimeError):
+            t.compact()
+    assert _rows(t.read()) == rows and _files(spark, t) == files
+
+    assert t.compact()
+    assert _rows(t.read()) == rows == _rows(reader)
+    assert len(_files(spark, t)) < len(files)
+    assert not t.compact() and _rows(t.read()) == rows
+    other = KeyedTable.open(spark, f"{tmp_path}/store")
+    assert other.find_by_account("xx").count() == 6 and other.find_by_account(None).count() == 0
+    assert "account_bucket" in other.find_by_account("xx")._jdf.queryExecution().executedPlan().toString().split("PartitionFilters")[1]
+    assert other.insert_if_absent(_batch(spark, [("a", 9, 9, "9"), (None, 9, 9, "9"), ("new", 4, 4, "2")]), [F.col("seq")]).added.count() == 1
+    assert other.compact()
+    assert t.read().count() == len(rows) + 1
 
 
 def test_a_failed_load_leaves_no_rows(spark):

@@ -1,7 +1,7 @@
 """Ingest jobs: the topic and the outbox into the keyed store, and into the relational table.
 
-Every job starts from the folder's exports: a new keyed store is restored from
-``keyed_transactions`` (one load) and, where a stream is needed, the topic is read as a
+Every job starts from the folder's tables: a new keyed store is opened over
+``keyed_transactions``, which it reads in place, and, where a stream is needed, the topic is read as a
 stream from its earliest message.  Streams run with an available-now trigger, a checkpoint
 per query on the writer, and return when every message is consumed.
 """
@@ -45,7 +45,7 @@ def _restored_store(spark: SparkSession, folder: str, run: str) -> KeyedTable:
 
 
 def stream_into_store(spark: SparkSession, folder: str) -> KeyedIngest:
-    """Stream the whole topic into a store restored from the export; returns the finished ingest."""
+    """Stream the whole topic into a store over the stored transactions; returns the finished ingest."""
     run = workspace.new_run_dir(spark, "stream-keyed")
     ingest = keyed_ingest(spark, _restored_store(spark, folder, run), run)
     run_to_end(ingest.start(_topic_stream(spark, folder)))
@@ -57,7 +57,7 @@ def _topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
 
 
 def start_keyed_ingest(spark: SparkSession, folder: str, run: str) -> tuple[KeyedIngest, StreamingQuery]:
-    """Start streaming the topic into a store restored from the export; returns the running query."""
+    """Start streaming the topic into a store over the stored transactions; returns the running query."""
     ingest = keyed_ingest(spark, _restored_store(spark, folder, run), run)
     return ingest, ingest.start(_topic_stream(spark, folder))
 
@@ -119,8 +119,8 @@ def stream_decode_error_counts(spark: SparkSession, folder: str, root_tag: str =
 def streaming_account_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running count per account of the rows the ingest stream adds to the keyed store.
 
-    A second streaming query follows the store's committed loads (the restored export is not
-    counted) and keeps the counts in its state, so they survive a restart.
+    A second streaming query follows the store's committed loads (its base table is not among
+    them) and keeps the counts in its state, so they survive a restart.
     """
     store = stream_into_store(spark, folder).table
     run = store.path.rsplit("/", 1)[0]
@@ -128,7 +128,6 @@ def streaming_account_counts(spark: SparkSession, folder: str) -> DataFrame:
         spark.readStream.schema(STORAGE)
         .option("basePath", store.path)
         .parquet(store.path)
-        .where(F.col("load_id") != "restore")
         .groupBy("accountNumber")
         .agg(F.count(F.lit(1)).alias("added"))
     )
@@ -234,7 +233,7 @@ def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def atomic_batch_insert(spark: SparkSession, folder: str) -> DataFrame:
-    """Insert each outbox batch as one all-or-nothing load, in batch_id order."""
+    """Insert outbox batches in batch_id order; no reader ever sees a part of one."""
     run = workspace.new_run_dir(spark, "atomic-batches")
     store = _restored_store(spark, folder, run)
     order = [F.col("queued_at")] + [F.col(c) for c in TRANSACTION_FIELDS]

@@ -1,7 +1,7 @@
 """Jobs over the keyed store: lookups, counts, profiles and format checks.
 
-The store is opened from the folder's ``keyed_transactions`` export: account lookups load it
-into a bucketed keyed table under the shared checkpoint folder and read one bucket of it.  The checks that scan every row read the export directly.
+Account lookups open a keyed store over the folder's ``keyed_transactions``, which is not copied, and read the
+row groups that may hold the account.  The checks that scan every row read the table directly.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from txnflow import workspace
 from txnflow.functions.conformance import is_account_number, is_calendar_date
 from txnflow.functions.relational import in_int64, to_relational
 from txnflow.functions.report import report_line
-from txnflow.plans.tables import load
+from txnflow.plans.tables import load, table_path
 from txnflow.schemas import TRANSACTION_FIELDS
 from txnflow.sources.keyed_table import KeyedTable, buckets_for
 
@@ -21,20 +21,15 @@ DEFAULT_ACCOUNT = "0002468013"
 
 
 def new_store_from_export(spark: SparkSession, folder: str, path: str) -> KeyedTable:
-    """A new keyed store at ``path`` holding the folder's ``keyed_transactions`` rows.
+    """A new keyed store at ``path`` over the folder's ``keyed_transactions``, which it reads in place.
 
-    The bucket count is sized from the export's row count (a footer-only count for Parquet);
-    the export is written as one all-or-nothing load.
+    The bucket count is sized from the table's row count (a footer-only count for Parquet).
     """
-    export = load(spark, folder, "keyed_transactions")
-    rows = export.count()
-    table = KeyedTable.open(spark, path, buckets_for(rows))
-    table.append_load(export, "restore", expected_rows=rows)
-    return table
+    return KeyedTable.open(spark, path, buckets_for(load(spark, folder, "keyed_transactions").count()), base=table_path(folder, "keyed_transactions"))
 
 
 def restore_store(spark: SparkSession, folder: str) -> KeyedTable:
-    """A new keyed store holding the folder's ``keyed_transactions`` rows as they are now."""
+    """A new keyed store over the folder's ``keyed_transactions``."""
     return new_store_from_export(spark, folder, workspace.new_run_dir(spark, "keyed-store") + "/store")
 
 
@@ -43,19 +38,16 @@ def _keyed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def open_keyed_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Open (creating when missing) a keyed store, fill it from the export, register it for SQL."""
+    """Open a keyed store, creating it over the folder's table when missing, and register it for SQL."""
     path = workspace.new_run_dir(spark, "open-keyed") + "/store"
-    export = _keyed(spark, folder)
-    table = KeyedTable.open(spark, path, buckets_for(export.count()))
-    if table.read().limit(1).count() == 0:
-        table.append_load(export, "restore")
+    new_store_from_export(spark, folder, path)
     reopened = KeyedTable.open(spark, path, create=False)
     view = reopened.register("keyed_transactions_store")
     return spark.table(view).select(*TRANSACTION_FIELDS)
 
 
 def find_by_account(spark: SparkSession, folder: str, account: str | None = DEFAULT_ACCOUNT) -> DataFrame:
-    """Every stored transaction of one account, exact match, reading one bucket only."""
+    """Every stored transaction of one account, exact match; the account filter goes to the scan."""
     return restore_store(spark, folder).find_by_account(account)
 
 

@@ -1,20 +1,25 @@
-"""The keyed transaction store: an append-only Parquet table, unique on ``transactionId``.
+"""Keyed stores: append-only Parquet tables, unique on ``transactionId``.
 
 Layout::
 
-    <table>/_txnflow_table.json                      bucket count, key and lookup columns
+    <table>/_txnflow_table.json                      bucket count, base table, columns
     <table>/load_id=<id>/account_bucket=<n>/*.parquet one folder per committed load
-    <table>/_staging/...                             loads being written (readers skip it)
+    <table>/_generations/<n>/...                      the same again, after the n-th compaction
+    <table>/_staging/...                              what is being written (readers skip it)
 
-* **Lookups read one bucket.**  Rows are partitioned by ``pmod(xxhash64(accountNumber), N)``
+* **Existing tables are taken as they are.**  A store may have a Parquet table as its base.  It is
+  read where it lies and never written; new rows go to the store's own loads.
+* **Lookups read one bucket.**  Loads are partitioned by ``pmod(xxhash64(accountNumber), N)``
   and sorted by account inside each file, so an account lookup prunes to one partition folder
-  and, inside it, to the row groups whose statistics hold the account.
+  and, inside it, to the row groups whose statistics hold the account.  In the base, the account
+  filter goes to the row groups.
 * **First write wins.**  A row is added only when its id is not stored yet; among copies in
   one batch the lowest arrival order wins.  Stored rows are never changed or removed.
 * **All-or-nothing loads.**  A load is written to ``_staging`` and published by renaming its
   folder into place, which is atomic on POSIX file systems and HDFS.  Readers see all of a load
   or none of it, and a load id is published at most once, so a retried batch is a no-op.
   This allows one writer per table.
+* **Compaction** writes base and loads as one new generation, published by one rename too.
 """
 
 from __future__ import annotations
@@ -31,6 +36,7 @@ from txnflow.schemas import TRANSACTION, TRANSACTION_FIELDS
 
 META_FILE = "_txnflow_table.json"
 STAGING = "_staging"
+GENERATIONS = "_generations"
 DEFAULT_BUCKETS = 64
 # Bucket sizing: about this many rows per bucket, within these bounds.
 ROWS_PER_BUCKET = 2_000_000
@@ -42,13 +48,16 @@ BROADCAST_KEY_LIMIT = 500_000
 # larger ones rebalance with AQE, which splits a hot account's bucket over several tasks.
 SMALL_WRITE_ROWS = 1_000_000
 
-STORAGE = T.StructType(
-    list(TRANSACTION.fields)
-    + [
-        T.StructField("load_id", T.StringType()),
-        T.StructField("account_bucket", T.IntegerType()),
-    ]
-)
+#: ``load_id`` of the rows of the base table.
+BASE_LOAD = "base"
+
+
+def storage_schema(rows: T.StructType) -> T.StructType:
+    """Columns of a store's files: the rows' own and the two folder names."""
+    return T.StructType([*rows.fields, T.StructField("load_id", T.StringType()), T.StructField("account_bucket", T.IntegerType())])
+
+
+STORAGE = storage_schema(TRANSACTION)
 
 
 @dataclass
@@ -90,13 +99,13 @@ def buckets_for(rows: int) -> int:
     return max(MIN_BUCKETS, min(MAX_BUCKETS, n))
 
 
-def first_copies(rows: DataFrame, order: list[Column], extra: tuple[str, ...] = ()) -> DataFrame:
+def first_copies(rows: DataFrame, order: list[Column], extra: tuple[str, ...] = (), fields: list[str] = TRANSACTION_FIELDS) -> DataFrame:
     """One row per ``transactionId`` (null is one group): the copy that is lowest in ``order``.
 
     ``extra`` columns travel with the chosen copy.  This is an aggregate, so it combines
     map-side and a hot id costs no more than any other.
     """
-    payload = F.struct(*[F.col(c) for c in TRANSACTION_FIELDS + list(extra)])
+    payload = F.struct(*[F.col(c) for c in [*fields, *extra]])
     return (
         rows.groupBy("transactionId")
         .agg(F.min_by(payload, F.struct(*order)).alias("_first"))
@@ -107,55 +116,79 @@ def first_copies(rows: DataFrame, order: list[Column], extra: tuple[str, ...] =
 class KeyedTable:
     """Handle on one keyed store folder."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
+        self._known: dict[str, dict] = {}
+        self.schema = T.StructType.fromJson(self._info()["schema"])
+        self.fields = self.schema.fieldNames()
+        self.lookup = self._info()["lookup"]
 
     # ---------------------------------------------------------------- opening
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS, create: bool = True) -> "KeyedTable":
-        """Open the store at ``path``, creating it empty when missing.
-
-        The bucket count of an existing store comes from its metadata; ``buckets`` only applies
-        to a new one.
+    def open(
+        cls,
+        spark: SparkSession,
+        path: str,
+        buckets: int = DEFAULT_BUCKETS,
+        create: bool = True,
+        base: str | None = None,
+        schema: T.StructType = TRANSACTION,
+        lookup: str = "accountNumber",
+    ) -> "KeyedTable":
+        """Open the store at ``path``, creating it when missing: empty, or over the table at ``base``.
+
+        ``base`` is a Parquet file or folder whose ids are unique.  It stays where it is and must not
+        change.  The other settings, too, only apply to a new store; an existing one knows its own.
         """
         meta = f"{path.rstrip('/')}/{META_FILE}"
-        if workspace.exists(spark, meta):
-            info = workspace.read_json(spark, meta)
-            return cls(spark, path, int(info["buckets"]))
-        if not create:
-            raise FileNotFoundError(f"no keyed table at {path}")
-        workspace.mkdirs(spark, path)
-        workspace.write_json(
-            spark,
-            meta,
-            {
-                "buckets": buckets,
-                "key": "transactionId",
-                "lookup": "accountNumber",
-                "schema": TRANSACTION.jsonValue(),
-            },
-        )
-        return cls(spark, path, buckets)
+        if not workspace.exists(spark, meta):
+            if not create:
+                raise FileNotFoundError(f"no keyed table at {path}")
+            workspace.mkdirs(spark, path)
+            info = {"buckets": buckets, "base": base, "key": "transactionId", "lookup": lookup, "schema": schema.jsonValue()}
+            workspace.write_json(spark, meta, info)
+        return cls(spark, path)
+
+    def _root(self) -> str:
+        """The folder of the latest generation."""
+        generations = workspace.list_dirs(self.spark, f"{self.path}/{GENERATIONS}")
+        return f"{self.path}/{GENERATIONS}/{generations[-1]}" if generations else self.path
+
+    def _info(self, root: str | None = None) -> dict:
+        root = root or self._root()
+        if root not in self._known:
+            self._known[root] = workspace.read_json(self.spark, f"{root}/{META_FILE}")
+        return self._known[root]
+
+    @property
+    def buckets(self) -> int:
+        return int(self._info()["buckets"])
 
     # ---------------------------------------------------------------- reading
 
-    def _scan(self, path: str | None = None) -> DataFrame:
-        return (
-            self.spark.read.schema(STORAGE)
-            .option("basePath", self.path)
-            .parquet(path or self.path)
-        )
+    def _scan(self) -> DataFrame:
+        root = self._root()
+        info = self._info(root)
+        rows = self.spark.read.schema(storage_schema(self.schema)).option("basePath", root).parquet(root)
+        if not info["base"]:
+            return rows
+        base = self.spark.read.schema(self.schema).parquet(info["base"])
+        bucket = account_bucket(F.col(self.lookup), int(info["buckets"]))
+        return base.select("*", F.lit(BASE_LOAD).alias("load_id"), bucket.alias("account_bucket")).union(rows)
 
     def read(self) -> DataFrame:
-        """Every stored row, six transaction columns."""
-        return self._scan().select(*TRANSACTION_FIELDS)
+        """Every stored row."""
+        return self._scan().select(*self.fields)
+
+    def read_with_load(self) -> DataFrame:
+        """Every stored row with the ``load_id`` that added it."""
+        return self._scan().select(*self.fields, "load_id")
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows one committed load added."""
-        return self._scan(f"{self.path}/load_id={load_id}").select(*TRANSACTION_FIELDS)
+        return self._scan().where(F.col("load_id") == load_id).select(*self.fields)
 
     def register(self, view: str = "transactions") -> str:
         """Expose the store to SQL as a temporary view; returns the view name."""
@@ -170,17 +203,17 @@ class KeyedTable:
         value = F.lit(account).cast("string")
         return (
             self._scan()
-            .where((F.col("account_bucket") == self.bucket(value)) & (F.col("accountNumber") == value))
-            .select(*TRANSACTION_FIELDS)
+            .where((F.col("account_bucket") == self.bucket(value)) & (F.col(self.lookup) == value))
+            .select(*self.fields)
         )
 
     def find_by_account_sql(self, account: str | None, view: str = "transactions") -> DataFrame:
         """The same lookup through SQL, the account bound as a named parameter."""
         self.register(view)
         return self.spark.sql(
-            f"SELECT {', '.join(TRANSACTION_FIELDS)} FROM {view} "
+            f"SELECT {', '.join(self.fields)} FROM {view} "
             f"WHERE account_bucket = CAST(pmod(xxhash64(CAST(:account AS STRING)), {self.buckets}) AS INT) "
-            "AND accountNumber = :account",
+            f"AND {self.lookup} = :account",
             args={"account": account},
         )
 
@@ -193,48 +226,46 @@ class KeyedTable:
         return self._scan().groupBy("account_bucket").agg(F.count(F.lit(1)).alias("rows"))
 
     def load_ids(self) -> list[str]:
-        return [d.split("=", 1)[1] for d in workspace.list_dirs(self.spark, self.path) if d.startswith("load_id=")]
+        """Loads since the last compaction."""
+        return [d.split("=", 1)[1] for d in workspace.list_dirs(self.spark, self._root()) if d.startswith("load_id=")]
 
     def stored_ids(self, load_ids: list[str]) -> DataFrame:
-        """Key column of the given committed loads, as ``_stored_id``.
+        """Key column of the base and the given committed loads, as ``_stored_id``.
 
         Pinning the loads makes the result independent of loads published later, so a
         recomputed plan gives the same answer.
         """
-        scan = self._scan().where(F.col("load_id").isin(load_ids)) if load_ids else self._scan().where(F.lit(False))
+        scan = self._scan().where(F.col("load_id").isin([BASE_LOAD, *load_ids]))
         return scan.select(F.col("transactionId").alias("_stored_id"))
 
     def has_load(self, load_id: str) -> bool:
-        return workspace.exists(self.spark, f"{self.path}/load_id={load_id}")
+        return workspace.exists(self.spark, f"{self._root()}/load_id={load_id}")
 
     # ---------------------------------------------------------------- writing
 
-    def _stage(self, rows: DataFrame, partition_by: list[str], expected_rows: int | None = None) -> str:
-        """Write rows under ``_staging`` partitioned by ``partition_by``; returns the folder.
+    def _write(self, rows: DataFrame, folder: str, buckets: int, expected_rows: int | None = None) -> None:
+        """Write rows to a new folder by bucket.
 
         ``expected_rows`` is a known upper bound of the row count, when there is one.
         """
-        staging = f"{self.path}/{STAGING}/{uuid.uuid4().hex}"
-        shaped = rows.select(*TRANSACTION_FIELDS, *[c for c in partition_by if c != "account_bucket"]).withColumn(
-            "account_bucket", self.bucket(F.col("accountNumber"))
-        )
+        shaped = rows.select(*self.fields).withColumn("account_bucket", account_bucket(F.col(self.lookup), buckets))
         if expected_rows is not None and expected_rows <= SMALL_WRITE_ROWS:
             # Small and bounded: one task per core, each writing its share of the folders.
-            cores = self.spark.sparkContext.defaultParallelism
-            shaped = shaped.repartition(cores, *partition_by)
+            shaped = shaped.repartition(self.spark.sparkContext.defaultParallelism, "account_bucket")
         else:
             shaped = shaped.hint("rebalance", "account_bucket")
-        (
-            shaped.sortWithinPartitions(*partition_by, "accountNumber", "transactionId")
-            .write.mode("errorifexists")
-            .partitionBy(*partition_by)
-            .parquet(staging)
-        )
+        shaped = shaped.sortWithinPartitions("account_bucket", self.lookup, "transactionId")
+        shaped.write.mode("errorifexists").partitionBy("account_bucket").parquet(folder)
+
+    def _stage(self, rows: DataFrame, expected_rows: int | None = None) -> str:
+        """Write a load under ``_staging``; returns the folder."""
+        staging = f"{self.path}/{STAGING}/{uuid.uuid4().hex}"
+        self._write(rows, staging, self.buckets, expected_rows)
         return staging
 
     def _publish(self, staged: str, load_id: str) -> bool:
         """Move a staged load into place; False when that load id is already published."""
-        target = f"{self.path}/load_id={load_id}"
+        target = f"{self._root()}/load_id={load_id}"
         if workspace.exists(self.spark, target):
             workspace.delete_own(self.spark, staged)
             return False
@@ -250,7 +281,7 @@ class KeyedTable:
         load_id = load_id or uuid.uuid4().hex
         if self.has_load(load_id):
             return load_id
-        staged = self._stage(rows, ["account_bucket"], expected_rows)
+        staged = self._stage(rows, expected_rows)
         self._publish(staged, load_id)
         return load_id
 
@@ -265,7 +296,7 @@ class KeyedTable:
         broadcasts its keys to probe the stored key column, so the store is scanned but never
         shuffled; a larger batch falls back to a sort-merge anti join on the key.
         """
-        first = first_copies(rows, order, extra).persist()
+        first = first_copies(rows, order, extra, self.fields).persist()
         distinct_ids = first.count()
         stored = self.stored_ids(self.load_ids())
         batch_keys = first.select(F.col("transactionId").alias("_batch_id"))
@@ -290,29 +321,42 @@ class KeyedTable:
         if self.has_load(load_id):
             return InsertOutcome(self.read_load(load_id), self.spark.createDataFrame([], "transactionId string"))
         split = self.new_rows(rows, order, broadcast_limit=broadcast_limit)
-        staged = self._stage(split.new, ["account_bucket"], expected_rows=split.distinct_ids)
+        staged = self._stage(split.new, split.distinct_ids)
         split.release()
         self._publish(staged, load_id)
         return InsertOutcome(self.read_load(load_id), split.held)
 
-    def insert_loads(self, rows: DataFrame, load_col: str, order: list[Column], broadcast_limit: int = BROADCAST_KEY_LIMIT) -> list[str]:
-        """Apply many loads at once, in ascending ``load_col`` order, each all-or-nothing.
+    def insert_loads(self, rows: DataFrame, load_col: str, order: list[Column], load_id: str | None = None, broadcast_limit: int = BROADCAST_KEY_LIMIT) -> InsertOutcome:
+        """Apply many batches at once, in ascending ``load_col`` order, as if inserted one after another.
 
-        Equivalent to inserting the loads one after another: the first copy of an id in
-        (``load_col``, ``order``) order wins unless the store already holds the id.  All loads
-        are computed and staged by one job, then published one rename each, in load order.
-        Returns the published load ids.  ``load_col`` values must be non-null.
+        The first copy of an id in (``load_col``, ``order``) order wins unless the store already holds the id.
+        The new rows of all batches are one load: one write, whose files follow its size, and one
+        rename, so no reader ever sees a part of any batch.
         """
-        full_order = [F.col(load_col)] + order
-        split = self.new_rows(rows, full_order, extra=(load_col,), broadcast_limit=broadcast_limit)
-        tagged = split.new.withColumn("load_id", F.format_string("%020d", F.col(load_col).cast("bigint"))).drop(load_col)
-        staged = self._stage(tagged, ["load_id", "account_bucket"], expected_rows=split.distinct_ids)
-        split.release()
-        published = []
-        for name in workspace.list_dirs(self.spark, staged):
-            if not name.startswith("load_id="):
-                continue
-            load_id = name.split("=", 1)[1]
-            if self._publish(f"{staged}/{name}", load_id):
-                published.append(load_id)
-        return published
+        return self.insert_if_absent(rows, [F.col(load_col), *order], load_id, broadcast_limit)
+
+    # ---------------------------------------------------------------- upkeep
+
+    def compact(self) -> bool:
+        """Write the base and all loads as one load in few files; False when there is nothing to merge.
+
+        Readers see the old files or the new ones: the new generation appears by one rename, and a
+        failure before it changes nothing.  Buckets are sized anew.  The old files stay for readers that still
+        use them, and can be deleted when there are none.  Names of merged loads are forgotten; a load that
+        is inserted again finds its ids stored.
+        """
+        root = self._root()
+        info = self._info(root)
+        if not info["base"] and len(self.load_ids()) < 2:
+            return False
+        number = 0 if root == self.path else int(root.rsplit("/", 1)[1]) + 1
+        rows = self._scan()
+        count = rows.count()
+        staging, buckets = f"{self.path}/{STAGING}/{uuid.uuid4().hex}", buckets_for(count)
+        self._write(rows, f"{staging}/load_id=compacted-{number}", buckets, count)
+        workspace.write_json(self.spark, f"{staging}/{META_FILE}", {**info, "buckets": buckets, "base": None})
+        workspace.mkdirs(self.spark, f"{self.path}/{GENERATIONS}")
+        target = f"{self.path}/{GENERATIONS}/{number:08d}"
+        if workspace.exists(self.spark, target) or not workspace.rename(self.spark, staging, target):
+            raise RuntimeError(f"could not publish generation {number} of {self.path}")
+        return True
