@@ -167,18 +167,21 @@ def backfill_keyed_table(spark: SparkSession, folder: str, root_tag: str = ROOT_
     return store.read()
 
 
-def backfilled_rows(spark: SparkSession, folder: str, root_tag: str = ROOT_TAG) -> DataFrame:
-    """The rows a backfill of the topic would leave in the store, computed without writing it.
+def topic_additions(spark: SparkSession, folder: str, root_tag: str = ROOT_TAG, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The rows a backfill of the topic would add to the store, computed without writing it.
 
-    The export plus the first copy (lowest partition, offset) of every good message whose id the
-    export does not hold; ids compare exactly and null-safely.
+    That is the first copy (lowest partition, offset) of every good message whose id is not stored; ids
+    compare exactly and null-safely.  ``extra`` names envelope columns to keep.
     """
-    stored = load(spark, folder, "keyed_transactions")
-    good = decode(load(spark, folder, "topic_messages"), root_tag).where(F.col("ok"))
-    first = first_copies(good, [F.col("partition"), F.col("offset")])
-    held = stored.select(F.col("transactionId").alias("_held"))
-    new = first.join(held, F.col("transactionId").eqNullSafe(F.col("_held")), "left_anti")
-    return stored.unionByName(new)
+    good = decode(load(spark, folder, "topic_messages"), root_tag, keep=("partition", "offset", *extra)).where(F.col("ok"))
+    first = first_copies(good, [F.col("partition"), F.col("offset")], extra)
+    held = load(spark, folder, "keyed_transactions").select(F.col("transactionId").alias("_held"))
+    return first.join(held, F.col("transactionId").eqNullSafe(F.col("_held")), "left_anti")
+
+
+def backfilled_rows(spark: SparkSession, folder: str, root_tag: str = ROOT_TAG) -> DataFrame:
+    """The rows a backfill of the topic would leave in the store, computed without writing it."""
+    return load(spark, folder, "keyed_transactions").unionByName(topic_additions(spark, folder, root_tag))
 
 
 def account_count_check(spark: SparkSession, folder: str, root_tag: str = ROOT_TAG) -> DataFrame:
