@@ -16,6 +16,7 @@ from txnflow.plans.ingest_jobs import backfilled_rows, topic_additions
 from txnflow.plans.tables import load
 from txnflow.plans.topic_checks import DECODED_MESSAGES_SQL
 from txnflow.schemas import ROOT_TAG, TRANSACTION_FIELDS
+from txnflow.sources.generate import transactions_for
 
 MINUTE = 60_000_000  # in microseconds
 #: An account's time is cut into blocks of so many sliding spans, or of an hour for running counts.
@@ -134,6 +135,12 @@ def lookup_answers_as_of(spark: SparkSession, folder: str, root_tag: str = ROOT_
     return answers.union(lookups.where("accountNumber is null or accountNumber = ''").select("request_id", "accountNumber", nothing, nothing))
 
 
+def generate_transactions(spark: SparkSession, folder: str, n: int = 100, seed: int = 42) -> DataFrame:
+    """``n`` made-up transactions for every account of the keyed store, to try ingest and lookups under load."""
+    accounts = load(spark, folder, "keyed_transactions").select("accountNumber").distinct().where("accountNumber is not null")
+    return transactions_for(accounts, n, seed)
+
+
 # DuckDB statements that state what the jobs above return; used as test oracles.
 
 _GOOD_SQL = f"(SELECT * FROM ({DECODED_MESSAGES_SQL}) WHERE ok)"

@@ -48,25 +48,26 @@ def stream_into_store(spark: SparkSession, folder: str) -> KeyedIngest:
     """Stream the whole topic into a store over the stored transactions; returns the finished ingest."""
     run = workspace.new_run_dir(spark, "stream-keyed")
     ingest = keyed_ingest(spark, _restored_store(spark, folder, run), run)
-    run_to_end(ingest.start(_topic_stream(spark, folder)))
+    run_to_end(ingest.start(topic_stream(spark, folder)))
     return ingest
 
 
-def _topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The topic as a stream from its earliest message."""
     return read_topic_stream(spark, table_path(folder, "topic_messages"), max_files_per_trigger)
 
 
 def start_keyed_ingest(spark: SparkSession, folder: str, run: str) -> tuple[KeyedIngest, StreamingQuery]:
     """Start streaming the topic into a store over the stored transactions; returns the running query."""
     ingest = keyed_ingest(spark, _restored_store(spark, folder, run), run)
-    return ingest, ingest.start(_topic_stream(spark, folder))
+    return ingest, ingest.start(topic_stream(spark, folder))
 
 
 def topic_stream_source(spark: SparkSession, folder: str) -> DataFrame:
     """Read the topic as a stream from the earliest offset into a table, each message once."""
     run = workspace.new_run_dir(spark, "topic-source")
     query = (
-        _topic_stream(spark, folder)
+        topic_stream(spark, folder)
         .writeStream.format("parquet")
         .option("checkpointLocation", f"{run}/checkpoint")
         .trigger(availableNow=True)
@@ -89,7 +90,7 @@ def dropped_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_quarantine(spark: SparkSession, folder: str, root_tag: str = ROOT_TAG) -> DataFrame:
     """Stream bad messages into a quarantine table (file sink: each message exactly once)."""
     run = workspace.new_run_dir(spark, "stream-quarantine")
-    bad = quarantine_rows(decoded_messages(_topic_stream(spark, folder), root_tag))
+    bad = quarantine_rows(decoded_messages(topic_stream(spark, folder), root_tag))
     query = (
         bad.writeStream.format("parquet")
         .option("checkpointLocation", f"{run}/checkpoint")
@@ -104,7 +105,7 @@ def stream_decode_error_counts(spark: SparkSession, folder: str, root_tag: str =
     """Running good/bad counts per partition, kept in streaming state across restarts."""
     run = workspace.new_run_dir(spark, "stream-counts")
     counts = (
-        decode(_topic_stream(spark, folder), root_tag)
+        decode(topic_stream(spark, folder), root_tag)
         .groupBy("partition")
         .agg(
             F.count(F.lit(1)).alias("messages"),
@@ -153,18 +154,22 @@ def restart_keyed_stream(spark: SparkSession, folder: str, first_leg_batches: in
     return ingest.table.read()
 
 
-def backfill_keyed_table(spark: SparkSession, folder: str, root_tag: str = ROOT_TAG) -> DataFrame:
-    """Load the whole topic as one batch: quarantine bad messages, add first copies of new ids."""
-    run = workspace.new_run_dir(spark, "backfill")
-    store = _restored_store(spark, folder, run)
+def backfill(spark: SparkSession, folder: str, run: str, root_tag: str = ROOT_TAG) -> tuple[KeyedTable, str]:
+    """Load the whole topic as one batch; returns the store and the folder of quarantined messages."""
+    store, quarantine = _restored_store(spark, folder, run), f"{run}/quarantine"
     decoded = decoded_messages(load(spark, folder, "topic_messages"), root_tag).persist()
     try:
-        quarantine_rows(decoded).write.parquet(f"{run}/quarantine")
+        quarantine_rows(decoded).write.parquet(quarantine)
         good = decoded.where(F.col("ok"))
         store.insert_if_absent(good, [F.col("partition"), F.col("offset")], load_id="backfill")
     finally:
         decoded.unpersist()
-    return store.read()
+    return store, quarantine
+
+
+def backfill_keyed_table(spark: SparkSession, folder: str, root_tag: str = ROOT_TAG) -> DataFrame:
+    """Load the whole topic as one batch: quarantine bad messages, add first copies of new ids."""
+    return backfill(spark, folder, workspace.new_run_dir(spark, "backfill"), root_tag)[0].read()
 
 
 def topic_additions(spark: SparkSession, folder: str, root_tag: str = ROOT_TAG, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -208,7 +213,7 @@ def account_count_check(spark: SparkSession, folder: str, root_tag: str = ROOT_T
 def foreach_sink(spark: SparkSession, folder: str, root_tag: str = ROOT_TAG) -> DataFrame:
     """Stream good decoded rows to a recording foreach writer; the distinct rows it received."""
     run = workspace.new_run_dir(spark, "foreach")
-    rows = decode(_topic_stream(spark, folder), root_tag).where(F.col("ok")).select(
+    rows = decode(topic_stream(spark, folder), root_tag).where(F.col("ok")).select(
         "partition", "offset", *TRANSACTION_FIELDS
     )
     writers = spark.sparkContext.defaultParallelism
@@ -223,25 +228,33 @@ def foreach_sink(spark: SparkSession, folder: str, root_tag: str = ROOT_TAG) ->
 # ---------------------------------------------------------------------- outbox into the store
 
 
-def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
-    """Add outbox events (queued_at order, then batch_id) to the store where the id is new.
+def add_outbox(spark: SparkSession, folder: str, store: KeyedTable, load_id: str = "outbox") -> None:
+    """Add outbox events (queued_at order, then batch_id) to a store where the id is new.
 
     The row's own fields break any remaining tie, so the kept copy never depends on layout.
     """
-    run = workspace.new_run_dir(spark, "insert-if-absent")
-    store = _restored_store(spark, folder, run)
     order = [F.col("queued_at"), F.col("batch_id")] + [F.col(c) for c in TRANSACTION_FIELDS]
-    store.insert_if_absent(load(spark, folder, "outbox_events"), order, load_id="outbox")
+    store.insert_if_absent(load(spark, folder, "outbox_events"), order, load_id)
+
+
+def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    """Add outbox events to the store where the id is new; the store afterwards."""
+    store = _restored_store(spark, folder, workspace.new_run_dir(spark, "insert-if-absent"))
+    add_outbox(spark, folder, store)
     return store.read()
 
 
-def atomic_batch_insert(spark: SparkSession, folder: str) -> DataFrame:
-    """Insert outbox batches in batch_id order; no reader ever sees a part of one."""
-    run = workspace.new_run_dir(spark, "atomic-batches")
+def add_outbox_batches(spark: SparkSession, folder: str, run: str) -> KeyedTable:
+    """Insert outbox batches in batch_id order into a store over the stored transactions; returns the store."""
     store = _restored_store(spark, folder, run)
     order = [F.col("queued_at")] + [F.col(c) for c in TRANSACTION_FIELDS]
     store.insert_loads(load(spark, folder, "outbox_events"), "batch_id", order)
-    return store.read()
+    return store
+
+
+def atomic_batch_insert(spark: SparkSession, folder: str) -> DataFrame:
+    """Insert outbox batches in batch_id order; no reader ever sees a part of one."""
+    return add_outbox_batches(spark, folder, workspace.new_run_dir(spark, "atomic-batches")).read()
 
 
 # ---------------------------------------------------------------------- relational stream
@@ -302,7 +315,7 @@ def stream_to_relational_table(spark: SparkSession, folder: str, root_tag: str =
     """Stream the topic into the relational table with strict inserts; the rows after it stops."""
     run = workspace.new_run_dir(spark, "stream-relational")
     table = restore_relational(spark, folder)
-    query = start_relational_ingest(_topic_stream(spark, folder), table, f"{run}/checkpoint", writer=run.rsplit("/", 1)[-1], root_tag=root_tag)
+    query = start_relational_ingest(topic_stream(spark, folder), table, f"{run}/checkpoint", writer=run.rsplit("/", 1)[-1], root_tag=root_tag)
     try:
         run_to_end(query)
     except Exception as err:  # the stream stops at the first rejected micro-batch
