@@ -4,7 +4,8 @@ Words: each window of 20 words is an edge of a de Bruijn graph.  Edges in a row
 have one way through it and are kept as one path; where a path stands in several places, the
 coordinates of its edges tell the first place from the others.
 
-Bytes: of equal documents only the first is looked at.  the distinct stretches around an anchor are laid end to end and their suffixes are sorted.
+Bytes: of equal documents only the first is looked at.  The distinct stretches around an anchor are laid end to
+end and their suffixes are sorted.
 Neighbours with a common prefix of 50 bytes are the same string, and it stays in its first document.
 """
 
@@ -22,10 +23,12 @@ from txnflow.llm.arrays import Lookup
 from txnflow.llm.repeats import Repeated, Units, repeated_anchors, row_keys, spans, stretches
 from txnflow.llm.suffixes import common_prefixes, suffix_array
 from txnflow.llm.text import mix, runs, slices, utf8, words
-from txnflow.workspace import checkpoint_root
+from txnflow.workspace import checkpoint_root, new_run_dir
 
 WINDOW_WORDS, _RUN_WORDS = 20, 8
 WINDOW_BYTES, _RUN_BYTES = 50, 24
+#: Different pieces of about so many bytes are judged together.
+GROUP_BYTES = 2_000_000
 
 _SPANS = "doc_id long, whole long, start long, end long"
 _LAST_ID = (1 << 63) - 1
@@ -120,28 +123,38 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
             ids, whole = row_keys(batch), batch.column("whole").to_numpy()
             yield pa.record_batch([own.anchor[keep].view(np.int64), ids[text], whole[text], start, strings], ["anchor", "doc_id", "whole", "start", "piece"])
 
-    def later(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        coded = table.column("piece").combine_chunks().dictionary_encode()
-        which, distinct = coded.indices.to_numpy(), coded.dictionary
-        ids = table.column("doc_id").to_numpy()
-        first = np.full(len(distinct), np.iinfo(np.int64).max)
-        np.minimum.at(first, which, ids)
-        anchor = np.empty(len(distinct), np.int64)
-        anchor[which] = table.column("anchor").to_numpy()
-        _, kind, kinds = np.unique(anchor, return_inverse=True, return_counts=True)
-        begins = np.append(0, np.cumsum(pc.binary_length(distinct).to_numpy()))
-        least = np.repeat(first, np.diff(begins))
-        varied = kinds[kind] > 1  # a piece alone with its anchor has no string in common with others
-        least[np.repeat(varied, np.diff(begins))] = _first_documents(distinct.filter(pa.array(varied)), first[varied])
-        sizes = np.diff(begins)[which] - WINDOW_BYTES + 1
-        row = np.repeat(np.arange(len(which)), sizes)
-        offset = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        again = least[begins[which][row] + offset] < ids[row]
-        return _span_table(table, *spans(row[again], (table.column("start").to_numpy()[row] + offset)[again], WINDOW_BYTES))
-
-    kept = rows.mapInArrow(pieces, "anchor long, doc_id long, whole long, start long, piece binary")
-    return _by_group(kept, later).union(copies)
+    kept = f"{new_run_dir(docs.sparkSession, 'pieces')}/pieces"
+    rows.mapInArrow(pieces, "anchor long, doc_id long, whole long, start long, piece binary").withColumn("form", F.xxhash64("piece")).write.parquet(kept)
+    found = docs.sparkSession.read.parquet(kept)
+    # however often a piece occurs, it is judged once; its occurrences meet the verdict without their bytes
+    distinct = found.groupBy("anchor", "form", "piece").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    groups = 1 + found.count() * (2 * WINDOW_BYTES - _RUN_BYTES) // GROUP_BYTES
+    judged = distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups))).applyInArrow(_first_holders, "anchor long, form long, begin int, end int, holder long")
+    places = found.drop("piece").join(judged, ["anchor", "form"]).where("doc_id > holder")
+    return places.select("doc_id", "whole", (F.col("start") + F.col("begin")).alias("start"), (F.col("start") + F.col("end")).alias("end")).union(copies)
+
+
+def _first_holders(table: pa.Table) -> pa.Table:
+    """For parts of distinct pieces, the first document with the same strings of 50 bytes.
+
+    Parts are left out where no document with the piece comes after that one.
+    """
+    table = table.combine_chunks()
+    piece, anchor = table.column("piece").combine_chunks(), table.column("anchor").to_numpy()
+    first, last = table.column("first").to_numpy(), table.column("last").to_numpy()
+    sizes = pc.binary_length(piece).to_numpy().astype(np.int64)
+    least = np.repeat(first, sizes)
+    _, kind, kinds = np.unique(anchor, return_inverse=True, return_counts=True)
+    varied = kinds[kind] > 1  # a piece alone with its anchor has no string in common with others
+    least[np.repeat(varied, sizes)] = _first_documents(piece.filter(pa.array(varied)), first[varied])
+    of = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    counts = (place <= sizes[of] - WINDOW_BYTES) & (least < last[of])
+    of, place, least = of[counts], place[counts], least[counts]
+    new = np.flatnonzero(np.append(True, (of[1:] != of[:-1]) | (place[1:] != place[:-1] + 1) | (least[1:] != least[:-1]))[: len(of)])
+    end = place[np.append(new[1:], len(of)) - 1] + WINDOW_BYTES if len(of) else place
+    form = table.column("form").to_numpy()
+    return pa.table([anchor[of[new]], form[of[new]], place[new].astype(np.int32), end.astype(np.int32), least[new]], ["anchor", "form", "begin", "end", "holder"])
 
 
 def _later_copies(rows: DataFrame) -> DataFrame:
