@@ -172,14 +172,35 @@ def test_mixing_stays_within_a_block(spark, docs, rows):
     weights = spark.createDataFrame([("a", 0.5), ("b", 0.3), (None, 0.2)], "source string, weight double")
     order = [r["source"] for r in mixing.mix(many, weights, block_rows=1).orderBy("mix_position").collect()]
     assert len(order) == 4000
-    share = {r["source"]: len(r["slots"]) / r["cycle"] for r in mixing.cycle_slots(weights).collect()}
-    for source, part in share.items():
+    for source, weight in weights.collect():
         done = np.cumsum([x == source for x in order[:1500]])
-        assert np.abs(done - part * np.arange(1, 1501)).max() < 1
+        assert np.abs(done - weight * np.arange(1, 1501)).max() < 1
     mixed = mixing.mix(docs, mixing.size_weights(docs))
     assert mixed.count() == len(rows) and mixed.select("mix_position").distinct().count() == len(rows)
 
 
+@pytest.mark.parametrize(
+    ("weights", "slots"),
+    [([0.9985, 0.001, 0.0005], 100_000), ([i**-0.7 for i in range(1, 21)], 20_000), ([1 / i for i in range(1, 1001)], 2_000), ([50.0, *[1.0] * 50], 5_000)],
+)
+def test_schedule_keeps_to_the_given_weights(spark, weights, slots):
+    table = spark.createDataFrame([(str(i), w) for i, w in enumerate(weights)], "source string, weight double")
+    own = {int(r["source"]): [s for s in r["slots"] if s < slots] for r in mixing.cycle_slots(table, slots).collect()}
+    assert sorted(s for of in own.values() for s in of) == list(range(slots))
+    for i, weight in enumerate(weights):
+        done = np.zeros(slots)
+        done[own[i]] = 1
+        assert np.abs(np.cumsum(done) - weight / sum(weights) * np.arange(1, slots + 1)).max() < 1
+
+
+def test_mixing_puts_sources_without_a_weight_last(spark):
+    many = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 300).alias("source"))
+    mixed = mixing.mix(many, spark.createDataFrame([("s1", 2.0), ("s2", None), ("s3", -1.0), ("gone", 5.0)], "source string, weight double"), block_rows=2)
+    order = [r["source"] for r in mixed.orderBy("mix_position").collect()]
+    assert len(order) == 3000 == mixed.select("mix_position").distinct().count()
+    assert set(order[:30]) == {"s1", "s2", "s3"}
+
+
 def test_fingerprints(docs, rows):
     terms = fingerprints.lexicon(docs, low=0.0)
     got = fingerprints.fingerprints(docs.withColumn("fingerprint", F.lit("old")), terms)

@@ -7,15 +7,21 @@ the earliest deadline keeps every source within one block of its share at all ti
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnflow.workspace import checkpoint_root
+
 #: Documents of one source that stay together.
 BLOCK_ROWS = 16
-#: Weights are rounded to one part in so many; the schedule repeats after about as many slots.
-CYCLE_SLOTS = 1024
+#: The schedule repeats after so many slots.  Only then can a source drift, by less than a block each time.
+CYCLE_SLOTS = 1 << 17
+#: Slots that are planned before they are added to the schedule, so that it is copied less often.
+_STEP = 256
 #: Rows that are numbered together in one task.
-_GROUP_ROWS = 50_000
+_GROUP_ROWS = 5_000
 
 
 def size_weights(docs: DataFrame, power: float = 0.7) -> DataFrame:
@@ -24,54 +30,63 @@ def size_weights(docs: DataFrame, power: float = 0.7) -> DataFrame:
     return docs.groupBy("source").agg(F.pow(size.cast("double"), F.lit(power)).alias("weight"))
 
 
-def _schedule(quotas: Column) -> Column:
-    """For each slot of a cycle, the place in ``quotas`` of the source that it goes to."""
-    cycle = F.aggregate(quotas, F.lit(0), lambda total, x: total + x)
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _block(source: Column, weight: Column, k: Column) -> Column:
+    """Block ``k`` of a source, ordered by its deadline; the release is the first slot that it may take."""
+    turn = 1.0 / weight
+    deadline = F.ceil((k + 1) * turn - 1e-9)
+    return F.struct(deadline.alias("deadline"), source.alias("source"), F.floor(k * turn + 1e-9).alias("release"), k.alias("k"), weight.alias("weight"))
+
+
+def _schedule(weights: Column, slots: Column) -> Column:
+    """For each of ``slots`` slots, the place in ``weights``, which add up to 1, of the source that it goes to."""
+
+    def take(state: Column, slot: Column) -> Column:
+        waiting = state["waiting"]
+        first = F.coalesce(F.array_min(F.filter(waiting, lambda x: x["release"] <= slot)), F.array_min(waiting))
+
+        def follow(chosen: Column) -> Column:
+            following = F.transform(waiting, lambda x: F.when(x["source"] == chosen["source"], _block(x["source"], x["weight"], x["k"] + 1)).otherwise(x))
+            return F.struct(following.alias("waiting"), F.concat(state["order"], F.array(chosen["source"])).alias("order"))
+
+        return _bound(first, follow)
 
-    def step(state: Column, slot: Column) -> Column:
-        done = state["done"]
-        waiting = F.transform(
-            quotas,
-            lambda quota, i: F.struct(
-                F.ceil((F.get(done, i) + 1) * state["cycle"] / quota).alias("deadline"),
-                i.alias("source"),
-                F.floor(F.get(done, i) * state["cycle"] / quota).alias("release"),
-            ),
-        )
-        chosen = F.array_min(F.filter(waiting, lambda x: x["release"] <= slot))["source"]
-        return F.struct(
-            state["cycle"].alias("cycle"),
-            F.transform(done, lambda n, i: n + (i == chosen).cast("int")).alias("done"),
-            F.concat(state["order"], F.array(chosen)).alias("order"),
-        )
+    def take_some(state: Column, begin: Column) -> Column:
+        own = F.struct(state["waiting"].alias("waiting"), none.alias("order"))
+        planned = F.aggregate(F.sequence(begin, F.least(begin + _STEP, slots) - 1), own, take)
+        return _bound(planned, lambda x: F.struct(x["waiting"].alias("waiting"), F.concat(state["order"], x["order"]).alias("order")))
 
-    start = F.struct(cycle.alias("cycle"), F.transform(quotas, lambda _: F.lit(0)).alias("done"), F.array().cast("array<int>").alias("order"))
-    return F.aggregate(F.sequence(F.lit(0), cycle - 1), start, step, lambda state: state["order"])
+    none = F.array().cast("array<int>")
+    start = F.struct(F.transform(weights, lambda weight, i: _block(i, weight, F.lit(0).cast("long"))).alias("waiting"), none.alias("order"))
+    return F.aggregate(F.sequence(F.lit(0), slots - 1, F.lit(_STEP)), start, take_some, lambda state: state["order"])
 
 
 def cycle_slots(weights: DataFrame, cycle: int = CYCLE_SLOTS) -> DataFrame:
     """Each source's slots in one cycle: ``source``, ``slots`` (ascending), ``cycle`` (its length).
 
-    ``weights`` is the stated list of sources, one row each.  A weight that is null or not positive
-    counts as the least one: a slot per cycle.
+    ``weights`` is the stated list of sources, one row each.  A source too light for a slot, or whose weight is null or
+    not positive, gets one at the end of the cycle.
     """
-    weight = F.when(F.col("weight") > 0, F.col("weight")).otherwise(0.0)
+    weight = F.when(F.col("weight") > 0, F.col("weight").cast("double"))
     listed = weights.select(F.struct("source", weight.alias("weight")).alias("x")).agg(F.array_sort(F.collect_list("x")).alias("sources"))
-    total = F.aggregate("sources", F.lit(0.0), lambda sum_, x: sum_ + x["weight"])
-    quota = lambda x: F.greatest(F.lit(1), F.round(F.coalesce(x["weight"] / F.nullif(F.col("total"), F.lit(0.0)), F.lit(0.0)) * cycle).cast("int"))
-    planned = (
-        listed.where(F.size("sources") > 0)
-        .withColumn("total", total)
-        .withColumn("quotas", F.transform("sources", quota))
-        .withColumn("order", _schedule(F.col("quotas")))
-    )
-    slots = planned.select("sources", F.size("order").alias("cycle"), F.posexplode("order").alias("slot", "place"))
-    own = slots.groupBy(F.get("sources", F.col("place"))["source"].alias("source"), "cycle")
-    return own.agg(F.array_sort(F.collect_list("slot")).alias("slots"))
+    heavy = F.filter("sources", lambda x: x["weight"].isNotNull())
+    total = F.aggregate("heavy", F.lit(0.0), lambda sum_, x: sum_ + x["weight"])
+    planned = listed.where(F.size("sources") > 0).withColumn("heavy", heavy).withColumn("total", total)
+    order = F.when(F.size("heavy") > 0, _schedule(F.transform("heavy", lambda x: x["weight"] / F.col("total")), F.lit(cycle)))
+    slots = planned.select("heavy", F.posexplode(order).alias("slot", "place"))
+    own = slots.groupBy(F.get("heavy", F.col("place"))["source"].alias("source")).agg(F.array_sort(F.collect_list("slot")).alias("slots"))
+    # the light ones come after the planned slots, each in a slot of its own
+    names = planned.select(F.posexplode("sources").alias("i", "x"), F.size("sources").alias("more")).select("i", "more", F.col("x.source").alias("name"))
+    slots = names.join(own, F.col("name").eqNullSafe(F.col("source")), "left")
+    return slots.select(F.col("name").alias("source"), F.coalesce("slots", F.array(F.col("i") + cycle)).alias("slots"), (F.col("more") + cycle).alias("cycle"))
 
 
 def mix(docs: DataFrame, weights: DataFrame, block_rows: int = BLOCK_ROWS, cycle: int = CYCLE_SLOTS) -> DataFrame:
-    """All rows of ``docs`` with their place in the mix, ``mix_position`` (unique, ascending, with gaps).
+    """All rows of ``docs`` with their place in the mix, ``mix_position`` (unique, with gaps).
 
     In that order each source named in ``weights`` is within one block of ``block_rows`` rows of its
     weighted share, until the first source is used up; the others then go on in proportion.  No row
@@ -79,19 +94,24 @@ def mix(docs: DataFrame, weights: DataFrame, block_rows: int = BLOCK_ROWS, cycle
     ``weights`` come last.  Within a source, rows go by ``doc_id``; of equal rows either may be first.
     Columns of ``docs`` are kept, and one named ``mix_position`` is replaced.
     """
+    checkpoint_root(docs.sparkSession)
     rows = docs.drop("mix_position")
-    groups = max(1, docs.count() // _GROUP_ROWS)
+    count = docs.count()
+    groups, cycle = count // _GROUP_ROWS + 1, min(cycle, count // block_rows + 1)
     key = F.struct(F.coalesce("source", F.lit("")).alias("name"), F.col("source").isNull().alias("none"))
-    keyed = rows.select(F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("row"), key.alias("key"), F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("part"))
+    plan = cycle_slots(weights, cycle).select(key.alias("planned"), "slots", "cycle").checkpoint()
+    keyed = rows.select(F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("row"), key.alias("own"), F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("part"))
+    # sources without a weight are numbered together, under a null key
+    keyed = keyed.join(F.broadcast(plan.select("planned")), F.col("own") == F.col("planned"), "left").withColumnRenamed("planned", "key")
     before = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = keyed.groupBy("key", "part").count().withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0)))
-    plan = cycle_slots(weights, cycle).select(key.alias("key"), "slots", "cycle")
-    parts = parts.join(plan, "key", "left").drop("count")
+    parts = parts.select(F.col("key").alias("of_key"), F.col("part").alias("of_part"), "before")
     within = Window.partitionBy("key", "part").orderBy("row.doc_id")
-    numbered = keyed.withColumn("n", F.row_number().over(within) - 1).join(parts, ["key", "part"]).withColumn("n", F.col("n") + F.col("before"))
+    numbered = keyed.withColumn("n", F.row_number().over(within) - 1)
+    numbered = numbered.join(parts, F.col("key").eqNullSafe(F.col("of_key")) & (F.col("part") == F.col("of_part")))
+    numbered = numbered.join(F.broadcast(plan), F.col("key") == F.col("planned"), "left").withColumn("n", F.col("n") + F.col("before"))
     block = F.floor(F.col("n") / block_rows)
     turn = F.floor(block / F.size("slots"))
     slot = turn * F.col("cycle") + F.get("slots", (block % F.size("slots")).cast("int"))
-    last = F.lit(1 << 62) + F.pmod(F.xxhash64("key"), F.lit(1 << 20)) * (1 << 40) + F.col("n")
-    position = F.when(F.col("slots").isNull(), last).otherwise(slot * block_rows + F.col("n") % block_rows)
+    position = F.when(F.col("slots").isNull(), F.lit(1 << 62) + F.col("n")).otherwise(slot * block_rows + F.col("n") % block_rows)
     return numbered.select("row.*", position.alias("mix_position"))
