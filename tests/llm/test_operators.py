@@ -154,10 +154,26 @@ def test_personal_data_formats_and_contexts(spark):
     assert cleaned[0] == "login <email> today" and cleaned[-2:] == [None, ""]
 
 
-def test_packing_round_trip(docs, rows):
+def test_personal_data_of_unseen_form_in_known_contexts(spark):
+    """Made-up numbers: the formats know those with a country code, and their context gives the others away."""
+    rng = random.Random(2)
+    number = lambda: f"{rng.randrange(200, 999)}-555-0{rng.randrange(100, 999)}"
+    known = [f"please call +1-{number()} before noon" for _ in range(80)]
+    unseen = [f"or call {number()}." for _ in range(6)]
+    clean = [f"order {number()} shipped" for _ in range(60)] + [f"call 10{i} people" for i in range(20)] + ["call 2024-05-01x later", None, ""]
+    docs = spark.createDataFrame([(x,) for x in known + unseen + clean], "text string")
+    patterns = personal_data.learn_patterns(docs)
+    found = [r["all"] for r in docs.select(personal_data.personal_data("text", patterns).alias("all")).collect()]
+    assert all(len(x) == 1 and x[0]["kind"] == "phone" for x in found[:86])
+    assert [x[0]["by_format"] for x in found[:86]] == [True] * 80 + [False] * 6
+    assert unseen[0][found[80][0]["start"] : found[80][0]["end"]] == unseen[0][8:-1]
+    assert not any(found[86:])
+
+
+def test_packing_round_trip(spark, rows):
     tokenizer = Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
-    tokenizer.encode_special_tokens = True
-    pieces = packing.pack(docs.coalesce(1), RANKS).collect()
+    rows = [*rows, (500, "a <|endoftext|> b<|endoftext|>", "hot", None, None, None), (501, "<|endoftext|", "hot", None, None, None)]
+    pieces = packing.pack(spark.createDataFrame(rows, SCHEMA).coalesce(1), RANKS).collect()
     ids = [i for p in pieces for i in np.frombuffer(p["ids"], "<u4").tolist()]
     assert ids == [i for r in rows for i in [*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, packing.END_ID]]
     filled: dict[int, int] = {}

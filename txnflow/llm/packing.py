@@ -33,6 +33,8 @@ _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _INNER_STEP = 128
 _STREAM_TOKENS = 1 << 20
 _KNOWN_WORDS = 300_000
+#: One token where it stands in a text; its id follows those of the vocabulary's byte sequences.
+END_OF_TEXT = "<|endoftext|>"
 #: A space that belongs to a longer run of white space, not to the word after it.
 _JOINED_SPACES = re.compile(r"\s (?!\S)").search
 
@@ -46,8 +48,10 @@ class _Encoder(dict):
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self._encode = tiktoken.Encoding("ranks", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.ends_sentence = np.zeros(max(ranks.values()) + 1, bool)
+        special = max(ranks.values()) + 1
+        encoding = tiktoken.Encoding("ranks", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: special})
+        self._encode = lambda text: encoding.encode(text, allowed_special="all")
+        self.ends_sentence = np.zeros(special + 1, bool)
         self.ends_sentence[[i for token, i in ranks.items() if token[-1:] in b".!?\n"]] = True
 
     def __missing__(self, word: str) -> bytes:
@@ -55,7 +59,7 @@ class _Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if _JOINED_SPACES(text):
+        if END_OF_TEXT in text or _JOINED_SPACES(text):
             return np.array(self._encode(text), "<u4").tobytes()
         if len(self) > _KNOWN_WORDS:
             self.clear()

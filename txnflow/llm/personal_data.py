@@ -1,28 +1,28 @@
 """Personal data in text: fixed formats first, then identifiers that stand in the same contexts.
 
 Addresses, cards and phone numbers found by their format are seeds.  The word before an identifier
-and its shape make a pattern; patterns that mostly hold known identifiers vouch for the others they
-hold, and those for further patterns.  Only patterns with high confidence add spans.
+makes a pattern with the rough type of what follows it: its characters and how many digits it has, not its
+format.  Patterns that mostly hold known identifiers vouch for the others they hold, and those for further
+patterns.  Only patterns with high confidence add spans.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from txnflow.workspace import checkpoint_root
 
 KINDS = ["email", "ip", "card", "phone"]
 ROUNDS = 3
 CONFIDENCE = 0.9
-#: A pattern needs so many different identifiers, and one in so many of the corpus; the second rule
-#: also bounds the number of patterns, however large the corpus.
-LEAST_IDENTIFIERS, LEAST_SHARE = 5, 20_000
+#: A pattern needs so many different identifiers, however large the corpus is.
+LEAST_IDENTIFIERS = 20
 #: Longer words are data, not identifiers.
 LONGEST_IDENTIFIER = 64
 
@@ -34,7 +34,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NO_DIGIT = re.compile(r"[^0-9]+")
 _DIGIT_WORD = re.compile(r"[0-9][^ \t-\r]*")
 _LAST_SPACE = re.compile(r".*[ \t-\r]", re.DOTALL)
-_LETTERS = re.compile(r"[^\W\d_]+")
+_NUMBER = re.compile(r"[0-9+().-]+")
 _DIGITS = re.compile(r"\d")
 
 
@@ -70,6 +70,18 @@ def formatted(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def _type(word: str) -> str:
+    """What an identifier roughly is: an address, a number with few or many digits, or letters and digits."""
+    if "@" in word:
+        return "address"
+    if not _NUMBER.fullmatch(word):
+        return "code"
+    if word.count(".") == 3:
+        return "dotted"
+    digits = len(_NO_DIGIT.sub("", word))
+    return "short" if digits < 9 else "number" if digits < 14 else "long"
+
+
 def _identifiers(text: str) -> Iterator[tuple[int, int, str]]:
     """Start and end of every word with a digit, less punctuation around it, and its pattern."""
     done = 0
@@ -81,15 +93,15 @@ def _identifiers(text: str) -> Iterator[tuple[int, int, str]]:
         start += len(word) - len(word := word.lstrip("([{\"'"))
         if 5 <= len(word) <= LONGEST_IDENTIFIER:
             before = text[max(0, start - LONGEST_IDENTIFIER) : start].split()
-            shape = _DIGITS.sub("0", _LETTERS.sub("a", word))
-            yield start, start + len(word), f"{_DIGITS.sub('0', before[-1].lower()) if before else ''} {shape}"
+            yield start, start + len(word), f"{_DIGITS.sub('0', before[-1].lower()) if before else ''} {_type(word)}"
 
 
 def learn_patterns(docs: DataFrame) -> dict[str, int]:
     """Patterns that hold personal data with high confidence, and the place in KINDS of what they hold.
 
     All of ``text`` is read.  Pattern and identifier pairs are summed up before they are shuffled;
-    scores pass between the two sides in ROUNDS joins.  At most LEAST_SHARE patterns are returned.
+    scores pass between the two sides in ROUNDS joins.  Only the patterns reach Spark's driver: words
+    that nearly always introduce personal data.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,21 +110,19 @@ def learn_patterns(docs: DataFrame) -> dict[str, int]:
             for text in batch.column(0).to_pylist():
                 kinds = {start: kind for start, kind, _ in formatted(text or "")}
                 for start, end, pattern in _identifiers(text or ""):
-                    key = pattern, crc32(text[start:end].encode("utf-8", "surrogatepass"))
+                    key = pattern, xxh64_intdigest(text[start:end].encode("utf-8", "surrogatepass")) - (1 << 63)
                     found[key] = max(found.get(key, -1), kinds.get(start, -1))
             yield pa.record_batch([[p for p, _ in found], [i for _, i in found], list(found.values())], ["pattern", "identifier", "kind"])
 
     checkpoint_root(docs.sparkSession)
     edges = docs.select("text").mapInArrow(pairs, "pattern string, identifier long, kind long")
     edges = edges.groupBy("pattern", "identifier").agg(F.max("kind").alias("kind")).checkpoint()
-    total = edges.agg(F.approx_count_distinct("identifier")).first()[0]
-    least = max(LEAST_IDENTIFIERS, -(-total // LEAST_SHARE))
     known = edges.where("kind >= 0").groupBy("identifier").agg(F.max("kind").alias("of"), F.lit(1.0).alias("score"))
     patterns = None
     for _ in range(ROUNDS):
         scored = edges.join(known, "identifier", "left").groupBy("pattern", "of").agg(F.sum("score").alias("score"), F.count("*").alias("n"))
         patterns = scored.groupBy("pattern").agg(F.max_by("of", F.coalesce("score", F.lit(0.0))).alias("of"), F.max("score").alias("best"), F.sum("n").alias("n"))
-        patterns = patterns.select("pattern", "of", (F.col("best") / F.col("n")).alias("score")).where((F.col("n") >= least) & (F.col("score") >= CONFIDENCE)).checkpoint()
+        patterns = patterns.select("pattern", "of", (F.col("best") / F.col("n")).alias("score")).where((F.col("n") >= LEAST_IDENTIFIERS) & (F.col("score") >= CONFIDENCE)).checkpoint()
         vouched = edges.join(patterns, "pattern").select("identifier", F.when(F.col("kind") >= 0, F.col("kind")).otherwise(F.col("of")).alias("of"), "score")
         seeds = edges.where("kind >= 0").select("identifier", F.col("kind").alias("of"), F.lit(1.0).alias("score"))
         known = vouched.union(seeds).groupBy("identifier").agg(F.max_by("of", "score").alias("of"), F.max("score").alias("score"))
