@@ -18,17 +18,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from txnflow.llm.arrays import Lookup
 from txnflow.llm.repeats import Repeated, Units, repeated_anchors, row_keys, spans, stretches
 from txnflow.llm.suffixes import common_prefixes, suffix_array
 from txnflow.llm.text import mix, runs, slices, utf8, words
-from txnflow.workspace import checkpoint_root, new_run_dir
+from txnflow.workspace import checkpoint_root
 
 WINDOW_WORDS, _RUN_WORDS = 20, 8
 WINDOW_BYTES, _RUN_BYTES = 50, 24
-#: Different pieces of about so many bytes are judged together.
-GROUP_BYTES = 2_000_000
+#: There is a group of pieces to judge for so many bytes of text.
+GROUP_BYTES = 1_000_000
 
 _SPANS = "doc_id long, whole long, start long, end long"
 _LAST_ID = (1 << 63) - 1
@@ -110,28 +111,49 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
     rows = _without_copies(rows, Lookup(copies.select(_row_hash(), "doc_id"), "copies"))
     folder, ranges = repeated_anchors(rows, _byte_units, WINDOW_BYTES, _RUN_BYTES)
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]]:
+        """Each slice with its stretches: anchor, text, start, a hash of the piece, and the piece."""
         repeated = Repeated(folder, ranges)
         for batch in slices(batches):
             data, begins = utf8(batch.column("text"))
             own = stretches(_byte_units(batch.column("text")), WINDOW_BYTES, _RUN_BYTES)
             keep = repeated(own.anchor)
-            text, start, size = own.text[keep], own.start[keep], own.count[keep] + WINDOW_BYTES - 1
-            offsets = np.append(0, np.cumsum(size))
-            at = np.arange(offsets[-1]) + np.repeat(begins[text] + start - offsets[:-1], size)
-            strings = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[at])])
-            ids, whole = row_keys(batch), batch.column("whole").to_numpy()
-            yield pa.record_batch([own.anchor[keep].view(np.int64), ids[text], whole[text], start, strings], ["anchor", "doc_id", "whole", "start", "piece"])
+            text, start = own.text[keep], own.start[keep]
+            first = begins[text] + start
+            whole = data.tobytes()
+            strings = [whole[a:b] for a, b in zip(first.tolist(), (first + own.count[keep] + WINDOW_BYTES - 1).tolist(), strict=True)]
+            form = np.fromiter(map(xxh64_intdigest, strings), np.uint64, len(strings)).view(np.int64)
+            yield batch, own.anchor[keep].view(np.int64), text, start, form, strings
+
+    def forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each piece with its first document, once for a slice, and if it is common, once for the task."""
+        common: dict[int, int] = {}
+        for batch, anchor, text, _, form, strings in pieces(batches):
+            ids = row_keys(batch)[text]
+            order = np.lexsort((ids, form))
+            begin = np.flatnonzero(np.append(True, form[order][1:] != form[order][:-1])[: len(order)])
+            at, size = order[begin], np.diff(np.append(begin, len(order)))
+            last = np.where(size > 1, _LAST_ID, ids[at])
+            new = np.ones(len(at), bool)
+            for i in np.flatnonzero(size > 1).tolist():
+                key, doc = int(form[at[i]]), int(ids[at[i]])
+                new[i] = doc < common.get(key, _LAST_ID + 1)
+                if new[i]:
+                    common[key] = doc
+            at, last = at[new], last[new]
+            yield pa.record_batch([anchor[at], form[at], pa.array([strings[i] for i in at.tolist()], pa.binary()), ids[at], last], ["anchor", "form", "piece", "first", "last"])
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, anchor, text, start, form, _ in pieces(batches):
+            yield pa.record_batch([anchor, form, row_keys(batch)[text], batch.column("whole").to_numpy()[text], start], ["anchor", "form", "doc_id", "whole", "start"])
 
-    kept = f"{new_run_dir(docs.sparkSession, 'pieces')}/pieces"
-    rows.mapInArrow(pieces, "anchor long, doc_id long, whole long, start long, piece binary").withColumn("form", F.xxhash64("piece")).write.parquet(kept)
-    found = docs.sparkSession.read.parquet(kept)
     # however often a piece occurs, it is judged once; its occurrences meet the verdict without their bytes
-    distinct = found.groupBy("anchor", "form", "piece").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    groups = 1 + found.count() * (2 * WINDOW_BYTES - _RUN_BYTES) // GROUP_BYTES
+    groups = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES
+    distinct = rows.mapInArrow(forms, "anchor long, form long, piece binary, first long, last long")
     judged = distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups))).applyInArrow(_first_holders, "anchor long, form long, begin int, end int, holder long")
-    places = found.drop("piece").join(judged, ["anchor", "form"]).where("doc_id > holder")
-    return places.select("doc_id", "whole", (F.col("start") + F.col("begin")).alias("start"), (F.col("start") + F.col("end")).alias("end")).union(copies)
+    found = rows.mapInArrow(places, "anchor long, form long, doc_id long, whole long, start long")
+    found = found.join(judged, ["anchor", "form"]).where("doc_id > holder")
+    return found.select("doc_id", "whole", (F.col("start") + F.col("begin")).alias("start"), (F.col("start") + F.col("end")).alias("end")).union(copies)
 
 
 def _first_holders(table: pa.Table) -> pa.Table:
@@ -140,8 +162,11 @@ def _first_holders(table: pa.Table) -> pa.Table:
     Parts are left out where no document with the piece comes after that one.
     """
     table = table.combine_chunks()
-    piece, anchor = table.column("piece").combine_chunks(), table.column("anchor").to_numpy()
-    first, last = table.column("first").to_numpy(), table.column("last").to_numpy()
+    form, first, last = (table.column(name).to_numpy() for name in ("form", "first", "last"))
+    order = np.lexsort((first, form))
+    begin = np.flatnonzero(np.append(True, form[order][1:] != form[order][:-1]))
+    first, last, at = first[order][begin], np.maximum.reduceat(last[order], begin), order[begin]
+    form, anchor, piece = form[at], table.column("anchor").to_numpy()[at], table.column("piece").combine_chunks().take(pa.array(at))
     sizes = pc.binary_length(piece).to_numpy().astype(np.int64)
     least = np.repeat(first, sizes)
     _, kind, kinds = np.unique(anchor, return_inverse=True, return_counts=True)
@@ -153,7 +178,6 @@ def _first_holders(table: pa.Table) -> pa.Table:
     of, place, least = of[counts], place[counts], least[counts]
     new = np.flatnonzero(np.append(True, (of[1:] != of[:-1]) | (place[1:] != place[:-1] + 1) | (least[1:] != least[:-1]))[: len(of)])
     end = place[np.append(new[1:], len(of)) - 1] + WINDOW_BYTES if len(of) else place
-    form = table.column("form").to_numpy()
     return pa.table([anchor[of[new]], form[of[new]], place[new].astype(np.int32), end.astype(np.int32), least[new]], ["anchor", "form", "begin", "end", "holder"])
 
 
