@@ -11,17 +11,18 @@ from txnflow.functions.xml import encode_column
 from txnflow.plans.ingest_jobs import start_relational_ingest
 from txnflow.sources.generate import generate_transactions
 from txnflow.sources.keyed_table import KeyedTable
-from txnflow.sources.relational import FIVE_COLUMN_LAYOUT, DERBY_PROPERTIES, RelationalTable, derby_memory_url
-from txnflow.sources.topic import FileTopic
+from txnflow.sources.relational import FIVE_COLUMN_LAYOUT
+from txnflow.sources.strict_table import StrictTable
+from txnflow.sources.topic import publish, read_topic_stream
 from txnflow.streaming.ingest import keyed_ingest, run_to_end
 from txnflow.functions.relational import to_relational
 from txnflow.functions.report import report_line
 
 
 def _publish(spark, events):
-    topic = FileTopic(spark, tempfile.mkdtemp(prefix="topic-test-") + "/topic")
+    topic = tempfile.mkdtemp(prefix="topic-test-") + "/topic"
     messages = events.select(F.col("transactionId").alias("key"), encode_column().alias("value"), "tranKey")
-    topic.publish(messages, [F.col("tranKey")])
+    publish(messages, topic, [F.col("tranKey")])
     return topic
 
 
@@ -39,7 +40,7 @@ def test_stream_to_keyed_table_then_look_up_two_accounts(spark):
     topic = _publish(spark, events)
     store = KeyedTable.open(spark, tempfile.mkdtemp(prefix="store-test-") + "/store", 8)
     ingest = keyed_ingest(spark, store, tempfile.mkdtemp(prefix="run-test-"))
-    run_to_end(ingest.start(topic.read_stream()))
+    run_to_end(ingest.start(read_topic_stream(spark, topic)))
     found = store.find_by_account("9952388700")
     assert found.count() == 100
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, events.where(F.col("accountNumber") == "9952388700").collect()))
@@ -49,17 +50,15 @@ def test_stream_to_keyed_table_then_look_up_two_accounts(spark):
 def test_stream_to_relational_table_then_look_up(spark):
     events = generate_transactions(spark, "9952388700", 100).unionByName(generate_transactions(spark, "0000000001", 30))
     topic = _publish(spark, events)
-    table = RelationalTable(spark, derby_memory_url(), properties=DERBY_PROPERTIES)
-    table.create()
-    run_to_end(start_relational_ingest(topic.read_stream(), table, tempfile.mkdtemp(prefix="ckpt-test-"), writer="w"))
+    table = StrictTable(spark, tempfile.mkdtemp(prefix="table-test-") + "/table")
+    run_to_end(start_relational_ingest(read_topic_stream(spark, topic), table, tempfile.mkdtemp(prefix="ckpt-test-"), writer="w"))
     found = from_relational(table.find_by_account("9952388700"))
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, events.where(F.col("accountNumber") == "9952388700").collect()))
 
 
 def test_seed_five_column_table_and_report(spark):
     rows = generate_transactions(spark, "9952388700", 1000, tran_type="Credit")
-    table = RelationalTable(spark, derby_memory_url(), properties=DERBY_PROPERTIES, columns=FIVE_COLUMN_LAYOUT)
-    table.create()
+    table = StrictTable(spark, tempfile.mkdtemp(prefix="table-test-") + "/table", columns=FIVE_COLUMN_LAYOUT)
     table.insert(to_relational(rows).drop("ok", "accountnumber"))
     back = table.scan(4)
     assert back.columns == FIVE_COLUMN_LAYOUT

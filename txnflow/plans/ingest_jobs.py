@@ -9,7 +9,9 @@ per query on the writer, and return when every message is consumed.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,12 +22,12 @@ from txnflow.functions.xml import decode
 from txnflow.operators.parallelism import spread
 from txnflow.plans.tables import load, table_path
 from txnflow.plans.topic_checks import DECODED_MESSAGES_SQL
-from txnflow.plans.relational_jobs import restore_relational
+from txnflow.plans.relational_jobs import Table, relational_table
 from txnflow.plans.store_checks import new_store_from_export
 from txnflow.schemas import ENVELOPE, LOOKUPS, ROOT_TAG, TRANSACTION_FIELDS
 from txnflow.sources.keyed_table import STORAGE, KeyedTable, first_copies
-from txnflow.sources.relational import RelationalTable
-from txnflow.sources.topic import FileTopic, file_source, read_topic_stream
+from txnflow.sources.strict_table import RejectedRows
+from txnflow.sources.topic import cut_by_offset, file_source, read_topic_stream
 from txnflow.streaming.foreach import JsonLinesWriter, start_foreach
 from txnflow.streaming.ingest import (
     KeyedIngest,
@@ -136,21 +138,33 @@ def streaming_account_counts(spark: SparkSession, folder: str) -> DataFrame:
     return latest_values(spark, f"{run}/account_counts", ["accountNumber"], ["added"])
 
 
-def restart_keyed_stream(spark: SparkSession, folder: str, first_leg_batches: int = 2, segments: int = 4) -> DataFrame:
+def run_with_stop(messages: DataFrame, run: str, start: Callable[[DataFrame], StreamingQuery], parts: int = 3) -> None:
+    """Stream messages that arrive in ``parts``; the stream is cut short in the second and then restarted.
+
+    ``start`` starts the stream over a topic; with one checkpoint for all starts, it goes on where it was.
+    Each part holds the next offsets of every topic partition.
+    """
+    spark, topic = messages.sparkSession, f"{run}/topic"
+    workspace.mkdirs(spark, topic)
+    for number, part in enumerate(cut_by_offset(messages, f"{run}/arriving", parts)):
+        if not workspace.rename(spark, part, f"{topic}/{number}"):
+            raise RuntimeError(f"could not add {part} to {topic}")
+        query = start(read_topic_stream(spark, topic))
+        if number == 1:
+            stop_after(query, 0)  # wherever it is, perhaps inside a micro-batch
+        else:
+            run_to_end(query)
+    run_to_end(start(read_topic_stream(spark, topic)))  # there may have been no later part
+
+
+def restart_keyed_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stop the keyed ingest part-way, restart it from its checkpoint, run to the end.
 
-    The topic is copied into a file topic of ``segments`` offset ranges, one micro-batch each.
-    The first run is stopped once ``first_leg_batches`` batches have finished (possibly in the
-    middle of the next one); the second run resumes from the same checkpoint and consumes the
-    rest.  The store must equal one uninterrupted run.
+    The store must equal one uninterrupted run.
     """
     run = workspace.new_run_dir(spark, "restart-keyed")
-    topic = FileTopic(spark, f"{run}/topic")
-    topic.import_messages(load(spark, folder, "topic_messages"), segments=segments, single_file=True)
     ingest = keyed_ingest(spark, _restored_store(spark, folder, run), run)
-    stop_after(ingest.start(topic.read_stream(max_files_per_trigger=1), available_now=True), first_leg_batches)
-    second = ingest.start(topic.read_stream(max_files_per_trigger=1), available_now=True)
-    run_to_end(second)
+    run_with_stop(load(spark, folder, "topic_messages"), run, ingest.start)
     return ingest.table.read()
 
 
@@ -260,7 +274,7 @@ def atomic_batch_insert(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------- relational stream
 
 
-def _relational_batch(table: RelationalTable, writer: str, root_tag: str):
+def _relational_batch(table: Table, writer: str, root_tag: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         if table.batch_done(writer, batch_id):
             return
@@ -274,7 +288,7 @@ def _relational_batch(table: RelationalTable, writer: str, root_tag: str):
                  - F.count_distinct(F.when(F.col("ok"), F.col("transactionId")))).alias("repeats"),
             ).first()
             if check["bad"] or check["invalid"] or check["repeats"]:
-                raise ValueError(
+                raise RejectedRows(
                     f"micro-batch {batch_id} rejected: {check['bad']} bad messages, "
                     f"{check['invalid']} invalid rows, {check['repeats']} repeated ids"
                 )
@@ -285,19 +299,17 @@ def _relational_batch(table: RelationalTable, writer: str, root_tag: str):
     return process
 
 
-def restart_relational_ingest(topic: FileTopic, table: RelationalTable, checkpoint: str, writer: str, first_leg_batches: int = 2, root_tag: str = ROOT_TAG) -> None:
-    """Run the strict relational stream over a file topic, stop it part-way, restart it to the end.
+def restart_relational_ingest(messages: DataFrame, table: Table, run: str, root_tag: str = ROOT_TAG) -> None:
+    """Run the strict relational stream over messages, stop it part-way, restart it to the end.
 
-    Both runs share the checkpoint and the writer name, so the second run resumes after the last
-    committed micro-batch, and a batch whose insert committed before the stop is not applied
-    twice (its marker is in the table's transaction).
+    All starts share the checkpoint and the writer name, so a later one goes on after the last committed
+    micro-batch, and a batch whose insert was committed before the stop is not inserted twice.
     """
-    stream = topic.read_stream(max_files_per_trigger=1)
-    stop_after(start_relational_ingest(stream, table, checkpoint, writer, root_tag), first_leg_batches)
-    run_to_end(start_relational_ingest(topic.read_stream(max_files_per_trigger=1), table, checkpoint, writer, root_tag))
+    writer = run.rsplit("/", 1)[-1]
+    run_with_stop(messages, run, lambda topic: start_relational_ingest(topic, table, f"{run}/checkpoint", writer, root_tag))
 
 
-def start_relational_ingest(messages: DataFrame, table: RelationalTable, checkpoint: str, writer: str, root_tag: str = ROOT_TAG, available_now: bool = True) -> StreamingQuery:
+def start_relational_ingest(messages: DataFrame, table: Table, checkpoint: str, writer: str, root_tag: str = ROOT_TAG, available_now: bool = True) -> StreamingQuery:
     """Stream messages into the relational table, one all-or-nothing insert per micro-batch.
 
     A micro-batch with a bad message, a null id or amount, an amount beyond 64 bits, an id twice
@@ -314,11 +326,13 @@ def start_relational_ingest(messages: DataFrame, table: RelationalTable, checkpo
 def stream_to_relational_table(spark: SparkSession, folder: str, root_tag: str = ROOT_TAG) -> DataFrame:
     """Stream the topic into the relational table with strict inserts; the rows after it stops."""
     run = workspace.new_run_dir(spark, "stream-relational")
-    table = restore_relational(spark, folder)
+    table = relational_table(spark, folder)
     query = start_relational_ingest(topic_stream(spark, folder), table, f"{run}/checkpoint", writer=run.rsplit("/", 1)[-1], root_tag=root_tag)
     try:
         run_to_end(query)
-    except Exception as err:  # the stream stops at the first rejected micro-batch
+    except StreamingQueryException as err:  # the stream stops at the first rejected micro-batch
+        if RejectedRows.__name__ not in str(err):
+            raise
         LOG.warning("relational stream stopped: %s", str(err).splitlines()[0][:300])
     return table.read()
 

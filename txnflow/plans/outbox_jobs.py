@@ -1,8 +1,7 @@
 """Outbox jobs: encode queued events, publish them to the topic, check what is pending.
 
 Producers queue events in the outbox; publishing turns each into one XML message keyed by its
-transaction id.  Publishing to a file topic stages a segment and moves it into place, the
-file-topic form of waiting for every send to be acknowledged.
+transaction id and appends them to the topic; it returns once all of them are written and visible.
 """
 
 from __future__ import annotations
@@ -16,9 +15,11 @@ from txnflow.plans.tables import load, table_path
 from txnflow.plans.topic_checks import DECODED_MESSAGES_SQL
 from txnflow.schemas import OUTBOX, ROOT_TAG, TRANSACTION_FIELDS
 from txnflow.sources.keyed_table import KeyedTable, buckets_for
-from txnflow.sources.topic import FileTopic, file_source, read_topic
+from txnflow.sources.topic import file_source, next_offsets, publish, read_topic, read_topic_stream
 from txnflow.streaming.ingest import keyed_ingest, run_to_end
 
+#: Each micro-batch of a publishing stream has so many offsets to itself; offsets may skip numbers.
+OFFSETS_PER_BATCH = 1 << 40
 OUTBOX_COLUMNS = TRANSACTION_FIELDS + ["batch_id", "queued_at"]
 
 
@@ -65,8 +66,8 @@ def encode_decode_roundtrip(spark: SparkSession, folder: str, root_tag: str = RO
 
 def topic_publish(spark: SparkSession, folder: str, root_tag: str = ROOT_TAG) -> DataFrame:
     """Publish every outbox row, in queued_at order, as a keyed XML message to a new topic."""
-    topic = FileTopic(spark, workspace.new_run_dir(spark, "publish") + "/topic")
-    published = topic.publish(messages_of(_outbox(spark, folder), root_tag), publish_order())
+    topic = workspace.new_run_dir(spark, "publish") + "/topic"
+    published = publish(messages_of(_outbox(spark, folder), root_tag), topic, publish_order())
     return published.select("key", "value", "topic")
 
 
@@ -90,10 +91,9 @@ def pending_outbox_rows(spark: SparkSession, folder: str, root_tag: str = ROOT_T
 def publish_pending_outbox(spark: SparkSession, folder: str, root_tag: str = ROOT_TAG) -> DataFrame:
     """Publish pending outbox rows (identical rows once), continuing the topic's offsets."""
     existing = read_topic(spark, table_path(folder, "topic_messages"))
-    next_offsets = existing.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
     pending = pending_rows(spark, folder, root_tag).dropDuplicates(OUTBOX_COLUMNS)
-    topic = FileTopic(spark, workspace.new_run_dir(spark, "publish-pending") + "/topic")
-    published = topic.publish(messages_of(pending, root_tag), publish_order(), base_offsets=next_offsets)
+    topic = workspace.new_run_dir(spark, "publish-pending") + "/topic"
+    published = publish(messages_of(pending, root_tag), topic, publish_order(), start=next_offsets(existing))
     return published.select("key", "value", "topic")
 
 
@@ -111,11 +111,10 @@ def publish_and_verify(spark: SparkSession, folder: str, root_tag: str = ROOT_TA
     """Publish the outbox, stream it into a new empty store, compare per-account counts."""
     run = workspace.new_run_dir(spark, "publish-verify")
     outbox = _outbox(spark, folder).where(F.col("transactionId").isNotNull())
-    topic = FileTopic(spark, f"{run}/topic")
-    topic.publish(messages_of(outbox, root_tag), publish_order())
+    publish(messages_of(outbox, root_tag), f"{run}/topic", publish_order())
     store = KeyedTable.open(spark, f"{run}/store", buckets_for(outbox.count()))
     ingest = keyed_ingest(spark, store, run, root_tag=root_tag)
-    run_to_end(ingest.start(topic.read_stream()))
+    run_to_end(ingest.start(read_topic_stream(spark, f"{run}/topic")))
     sent = outbox.groupBy(F.col("accountNumber").alias("_a")).agg(F.count_distinct("transactionId").alias("sent"))
     stored = store.read().groupBy(F.col("accountNumber").alias("_s")).agg(F.count(F.lit(1)).alias("stored"))
     return sent.join(stored, F.col("_a").eqNullSafe(F.col("_s")), "left").select(
@@ -129,16 +128,16 @@ def publish_and_verify(spark: SparkSession, folder: str, root_tag: str = ROOT_TA
 def stream_outbox_to_topic(spark: SparkSession, folder: str, root_tag: str = ROOT_TAG) -> DataFrame:
     """Publish outbox rows to the topic continuously as they are queued, each exactly once.
 
-    Every micro-batch becomes one topic segment named after the batch; a replayed batch finds
-    its segment published and sends nothing again.
+    Every micro-batch is one part of the topic, named after the batch; a replayed batch finds
+    its part published and sends nothing again.
     """
     run = workspace.new_run_dir(spark, "outbox-stream")
-    topic = FileTopic(spark, f"{run}/topic")
     src, options = file_source(spark, table_path(folder, "outbox_events"))
     events = spark.readStream.schema(OUTBOX).options(**options).parquet(src)
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        topic.publish(messages_of(batch, root_tag), publish_order(), segment=f"batch-{batch_id:012d}")
+        messages, part = messages_of(batch, root_tag), f"batch-{batch_id:012d}"
+        publish(messages, f"{run}/topic", publish_order(), part, start=batch_id * OFFSETS_PER_BATCH)
 
     query = (
         events.writeStream.option("checkpointLocation", f"{run}/checkpoint")
@@ -147,8 +146,7 @@ def stream_outbox_to_topic(spark: SparkSession, folder: str, root_tag: str = ROO
         .start()
     )
     run_to_end(query)
-    return topic.read().select("key", "value", "topic")
-
+    return read_topic(spark, f"{run}/topic").select("key", "value", "topic")
 
 
 # ---------------------------------------------------------------------- oracle SQL

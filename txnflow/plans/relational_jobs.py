@@ -1,10 +1,9 @@
 """Jobs between the keyed store and the relational table.
 
-The relational table lives in a JDBC database.  Each job here opens a new in-memory embedded
-database, restores the folder's ``relational_transactions`` export into it with one strict
-insert, and then does its work through the same code a production database would see.  The
-set logic (which ids are missing, which batches conflict) runs in Spark; the database applies
-the resulting inserts all-or-nothing.
+By default the relational table is the folder's ``relational_transactions``: Parquet, read in place, with new
+rows kept beside it.  Jobs that read or change the table also take ``table``, a table of your own, such as one
+in a database (``txnflow.sources.relational.RelationalTable``).  Which ids are missing and which batches
+conflict is worked out in Spark; each insert is all or nothing.
 """
 
 from __future__ import annotations
@@ -23,36 +22,35 @@ from txnflow.functions.relational import (
 )
 from txnflow.operators.batch_acceptance import batch_outcomes
 from txnflow.plans.store_checks import DEFAULT_ACCOUNT, new_store_from_export
-from txnflow.plans.tables import load
-from txnflow.sources.relational import DERBY_PROPERTIES, RelationalTable, derby_memory_url
+from txnflow.plans.tables import load, table_path
+from txnflow.sources.relational import RelationalTable
+from txnflow.sources.strict_table import RejectedRows, StrictTable
 
 LOG = logging.getLogger(__name__)
 
 
-#: How Spark and databases report a row that a strict insert does not take.
-_REJECTIONS = ("USER_RAISED_EXCEPTION", "IntegrityConstraintViolation", "duplicate key", "cannot accept a NULL value")
+#: A relational table: Parquet files or a database.
+Table = StrictTable | RelationalTable
 
 
-def restore_relational(spark: SparkSession, folder: str) -> RelationalTable:
-    """A new relational table holding the folder's ``relational_transactions`` rows."""
-    table = RelationalTable(spark, derby_memory_url(), properties=DERBY_PROPERTIES)
-    table.create()
-    table.insert(load(spark, folder, "relational_transactions"))
-    return table
+def relational_table(spark: SparkSession, folder: str) -> StrictTable:
+    """A relational table over the folder's ``relational_transactions``, which is read in place."""
+    path = workspace.new_run_dir(spark, "relational") + "/table"
+    return StrictTable(spark, path, base=table_path(folder, "relational_transactions"))
 
 
 def _relational_export(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "relational_transactions")
 
 
-def relational_scan(spark: SparkSession, folder: str, splits: int = 8) -> DataFrame:
-    """The whole relational table, unfiltered, read in parallel ranges of the key."""
-    return restore_relational(spark, folder).scan(splits)
+def relational_scan(spark: SparkSession, folder: str, splits: int = 8, table: Table | None = None) -> DataFrame:
+    """The whole relational table, unfiltered, in parallel ranges of the key."""
+    return (table or relational_table(spark, folder)).scan(splits)
 
 
-def relational_find_by_account(spark: SparkSession, folder: str, account: str | None = DEFAULT_ACCOUNT) -> DataFrame:
-    """One account's relational rows (filter evaluated by the database), in transaction layout."""
-    return from_relational(restore_relational(spark, folder).find_by_account(account))
+def relational_find_by_account(spark: SparkSession, folder: str, account: str | None = DEFAULT_ACCOUNT, table: Table | None = None) -> DataFrame:
+    """One account's relational rows, filtered where they are stored, in transaction layout."""
+    return from_relational((table or relational_table(spark, folder)).find_by_account(account))
 
 
 def from_relational_row(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,20 +71,27 @@ def relational_read_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return flags.where(F.col("bad_trankey") | F.col("null_amount") | F.col("null_account"))
 
 
-def relational_insert(spark: SparkSession, folder: str) -> DataFrame:
-    """Insert every keyed row with plain INSERT semantics in one statement; all or nothing.
+def insert_transactions(transactions: DataFrame, table: Table) -> None:
+    """Insert transactions with plain INSERT rules, or raise ``RejectedRows`` and insert none.
 
-    A null id, a null or out-of-range amount, or an id already present fails the statement,
-    and then the table is left exactly as it was.  Returns the table's rows afterwards.
+    A missing id or amount, an amount beyond 64 bits, or an id that repeats or is stored refuses them all.
     """
-    table = restore_relational(spark, folder)
-    rows = to_relational(load(spark, folder, "keyed_transactions"), overflow="strict").drop("ok")
+    refused = transactions.where(relational_violation("strict").isNotNull())
+    if not refused.isEmpty():
+        raise RejectedRows("rows without an id, or with an amount the table cannot hold")
+    table.insert(to_relational(transactions, overflow="strict").drop("ok"))
+
+
+def relational_insert(spark: SparkSession, folder: str, table: Table | None = None) -> DataFrame:
+    """Insert every keyed row in one all-or-nothing step; the table's rows afterwards.
+
+    When the rows are refused, the table is left exactly as it was.
+    """
+    table = table or relational_table(spark, folder)
     try:
-        table.insert(rows)
-    except Exception as err:
-        if not any(reason in str(err) for reason in _REJECTIONS):
-            raise
-        LOG.warning("relational insert rejected: %s", str(err).splitlines()[0][:300])
+        insert_transactions(load(spark, folder, "keyed_transactions"), table)
+    except RejectedRows as err:
+        LOG.warning("relational insert rejected: %s", err)
     return table.read()
 
 
@@ -153,15 +158,15 @@ def migrate_relational_to_keyed(spark: SparkSession, folder: str) -> DataFrame:
     return store.read()
 
 
-def sync_keyed_to_relational(spark: SparkSession, folder: str) -> DataFrame:
+def sync_keyed_to_relational(spark: SparkSession, folder: str, table: Table | None = None) -> DataFrame:
     """Insert into the relational table every keyed row it lacks, in one all-or-nothing load.
 
     A missing row with a null amount cannot be written: it is rejected and reported in the
     run folder instead of failing the load.  Returns the relational rows afterwards.
     """
-    table = restore_relational(spark, folder)
+    table = table or relational_table(spark, folder)
     keyed = load(spark, folder, "keyed_transactions").where(F.col("transactionId").isNotNull())
-    present = _relational_export(spark, folder).select(F.col("transactionId").alias("_rid"))
+    present = table.read().select(F.col("transactionId").alias("_rid"))
     missing = keyed.join(present, F.col("transactionId") == F.col("_rid"), "left_anti")
     converted = to_relational(missing, overflow="wrap")
     run = workspace.new_run_dir(spark, "sync")
@@ -189,17 +194,15 @@ def relational_batch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def relational_batch_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load outbox batches into the relational table, each all-or-nothing, in batch order.
 
-    Acceptance is decided set-at-a-time in Spark and recorded in the run folder; accepted rows
-    are staged once, then every accepted batch is moved by its own INSERT ... SELECT with a
-    batch marker, one transaction per batch.  Returns the table's rows afterwards.
+    Which batches are accepted is worked out for all at once and recorded in the run folder.  Their rows
+    are one insert, so no reader sees a part of any batch.  Returns the table's rows afterwards.
     """
-    table = restore_relational(spark, folder)
+    table = relational_table(spark, folder)
     run = workspace.new_run_dir(spark, "batch-load")
     relational_batch_outcomes(spark, folder).write.parquet(f"{run}/outcomes")
     outcomes = spark.read.parquet(f"{run}/outcomes")
     accepted = _outbox(spark, folder).join(outcomes.where(F.col("accepted")).select("batch_id"), "batch_id", "left_semi")
-    rows = accepted.select(*to_relational_columns("strict"), "batch_id").drop("ok")
-    table.insert_by_batch(rows, writer=f"batch-load-{run.rsplit('/', 1)[-1]}")
+    table.insert(accepted.select(*to_relational_columns("strict")).drop("ok"))
     return table.read()
 
 

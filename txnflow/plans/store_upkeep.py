@@ -10,10 +10,11 @@ from txnflow.functions.relational import from_relational, wrap_int64
 from txnflow.functions.xml import decode, decode_known_fields
 from txnflow.operators.feed import feed_stores, message_outcomes
 from txnflow.plans.ingest_jobs import ATOMIC_BATCH_INSERT_SQL, add_outbox, add_outbox_batches, backfill, backfilled_rows, topic_stream
+from txnflow.plans.relational_jobs import relational_table
 from txnflow.plans.store_checks import WRAPPED_AMOUNT_SQL, new_store_from_export
-from txnflow.plans.tables import load, table_path
+from txnflow.plans.tables import load
 from txnflow.plans.topic_checks import DECODED_MESSAGES_SQL
-from txnflow.schemas import RELATIONAL, ROOT_TAG, TRANSACTION_FIELDS
+from txnflow.schemas import ROOT_TAG, TRANSACTION_FIELDS
 from txnflow.sources.keyed_table import BASE_LOAD, KeyedTable, buckets_for
 from txnflow.streaming.ingest import keyed_ingest, run_to_end
 
@@ -65,9 +66,7 @@ def feed_both_stores(spark: SparkSession, folder: str, root_tag: str = ROOT_TAG)
     The relational table is a Parquet table in the relational layout, added to in place.
     """
     run = workspace.new_run_dir(spark, "feed-both")
-    rows = load(spark, folder, "relational_transactions").count()
-    relational = KeyedTable.open(spark, f"{run}/relational", buckets_for(rows), base=table_path(folder, "relational_transactions"), schema=RELATIONAL, lookup="accountnumber")
-    return feed_stores(load(spark, folder, "topic_messages"), new_store_from_export(spark, folder, f"{run}/store"), relational, f"{run}/feed", root_tag)
+    return feed_stores(load(spark, folder, "topic_messages"), new_store_from_export(spark, folder, f"{run}/store"), relational_table(spark, folder).store, f"{run}/feed", root_tag)
 
 
 def rebuild_lost_keyed_store(spark: SparkSession, folder: str, root_tag: str = ROOT_TAG) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The relational transaction table, reached over JDBC.
+"""The relational transaction table in a database at a given JDBC address.
 
 * **Strict, all-or-nothing inserts.**  Rows are first written in parallel by the executors to a
   staging table, then moved by one ``INSERT ... SELECT`` in one database transaction.  A
@@ -8,7 +8,7 @@
   while a real duplicate still fails.
 * **Parallel scans split on the key.**  A full read is cut into ranges of ``transactionId``,
   one predicate per task, so each row is read exactly once.
-* **Pushed filters.**  A lookup's account filter is sent to the database.
+* **Lookups in the database.**  A lookup is a query of its own there, so only its rows are sent.
 
 Statements issued on the driver are few and small (DDL, the final ``INSERT ... SELECT``, the
 marker check); rows never pass through the driver.
@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.schemas import RELATIONAL, RELATIONAL_FIELDS
-from txnflow.workspace import checkpoint_root, mkdirs
 
 # Column types of the relational table: six-column layout and the five-column one without the
 # account, both keyed on transactionId.
@@ -56,6 +55,26 @@ def _fitting(column: str) -> Column:
     return F.when(too_long, F.raise_error(F.lit(f"text too long for {kind} column {column}")).cast("string")).otherwise(text).alias(column)
 
 
+def key_ranges(bounds: list[str]) -> list[str]:
+    """Conditions that cut a table into ranges of its key at ``bounds``, which ascend."""
+    key, ranges = _q("transactionId"), []
+    for low, high in zip([None, *bounds], [*bounds, None]):
+        parts = [f"{key} >= {_sql_text(low)}"] if low is not None else []
+        parts += [f"{key} < {_sql_text(high)}"] if high is not None else []
+        ranges.append(" AND ".join(parts) or "1=1")
+    return ranges
+
+
+def account_query(table: str, columns: list[str], account: str | None) -> str:
+    """SQL for the rows of one account.
+
+    Many databases ignore trailing spaces when they compare texts, so the length has to agree too.
+    """
+    column = _q("accountnumber")
+    same = "1=0" if account is None else f"{column} = {_sql_text(account)} AND CHAR_LENGTH({column}) = {len(account)}"
+    return f"SELECT {', '.join(map(_q, columns))} FROM {_q(table)} WHERE {same}"
+
+
 class RelationalTable:
     """Handle on one relational table reachable at a JDBC URL."""
 
@@ -79,11 +98,6 @@ class RelationalTable:
 
     def _connection(self):
         jvm = self.spark.sparkContext._jvm
-        if self.url.startswith("jdbc:derby:") and jvm.java.lang.System.getProperty("derby.stream.error.file") is None:
-            # Keep the embedded database's log with the job's other files, not in the working folder.
-            log_dir = checkpoint_root(self.spark) + "/txnflow-derby"
-            mkdirs(self.spark, log_dir)
-            jvm.java.lang.System.setProperty("derby.stream.error.file", f"{log_dir}/derby.log")
         props = jvm.java.util.Properties()
         for k, v in self.properties.items():
             props.setProperty(k, v)
@@ -183,34 +197,6 @@ class RelationalTable:
             self._drop(staging)
         return True
 
-    def insert_by_batch(self, rows: DataFrame, writer: str) -> list[int]:
-        """Insert rows one ``batch_id`` at a time, ascending, each batch in one transaction.
-
-        All rows are staged by one parallel write; each batch is then moved with its own
-        INSERT ... SELECT and recorded under ``(writer, batch_id)`` in the same transaction, so
-        a rerun skips the batches already loaded.  A failing batch raises and leaves no rows.
-        Returns the batch ids inserted by this call.
-        """
-        staging = f"stg_{uuid.uuid4().hex[:16]}"
-        self._ensure_markers()
-        done: list[int] = []
-        try:
-            self._stage(rows.select(*self.columns, "batch_id"), staging)
-            batches = rows.select("batch_id").distinct().orderBy("batch_id")
-            for row in batches.toLocalIterator():
-                batch = int(row["batch_id"])
-                if self.batch_done(writer, batch):
-                    continue
-                self.execute(
-                    f"INSERT INTO {_q(self.table)} ({self._target_cols()}) SELECT {self._source_cols()} "
-                    f"FROM {_q(staging)} WHERE {_q('batch_id')} = {batch}",
-                    f"INSERT INTO {_q(MARKER_TABLE)} VALUES ({_sql_text(writer)}, {batch})",
-                )
-                done.append(batch)
-        finally:
-            self._drop(staging)
-        return done
-
     def _stage(self, rows: DataFrame, staging: str) -> None:
         """Write rows in parallel from the executors into a new staging table."""
         (
@@ -270,22 +256,7 @@ class RelationalTable:
 
     def scan(self, splits: int = 8) -> DataFrame:
         """The whole table, unfiltered, read in parallel key ranges (each row exactly once)."""
-        bounds = self.key_boundaries(splits)
-        key = _q("transactionId")
-
-        def lit(v: str) -> str:
-            return "'" + v.replace("'", "''") + "'"
-
-        predicates = []
-        lower = None
-        for b in bounds + [None]:
-            parts = []
-            if lower is not None:
-                parts.append(f"{key} >= {lit(lower)}")
-            if b is not None:
-                parts.append(f"{key} < {lit(b)}")
-            predicates.append(" AND ".join(parts) if parts else "1=1")
-            lower = b
+        predicates = key_ranges(self.key_boundaries(splits))
         props = dict(self.properties)
         props["fetchsize"] = "1000"
         return self._typed(self.spark.read.jdbc(self.url, _q(self.table), predicates=predicates, properties=props))
@@ -298,25 +269,6 @@ class RelationalTable:
         return self._typed(self._reader().load())
 
     def find_by_account(self, account: str | None) -> DataFrame:
-        """Rows of one account, exact match; the account filter is evaluated by the database.
-
-        Many databases compare VARCHAR values blank-padded, so ``=`` would also return accounts
-        that differ by trailing spaces.  The filter is therefore sent as a prefix and a suffix
-        match (``LIKE``), which are exact at both ends, and Spark keeps only values of the
-        account's length.  No equality is used, so the optimizer cannot fold the length check
-        away by substituting the literal.
-        """
-        raw = self._reader().load()
-        acct = F.col("accountnumber")
-        value = F.lit(account).cast("string")
-        pushed = raw.where(acct.startswith(value) & acct.endswith(value))
-        exact = pushed.where(F.length(acct) == F.length(value))
-        return self._typed(exact)
-
-
-def derby_memory_url(name: str | None = None) -> str:
-    """URL of a new in-memory embedded Derby database, visible only inside this JVM."""
-    return f"jdbc:derby:memory:{name or 'txn_' + uuid.uuid4().hex[:12]};create=true"
-
-
-DERBY_PROPERTIES = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+        """Rows of one account, exact match, found by the database.  Null matches nothing."""
+        reader = self._reader().option("dbtable", f"({account_query(self.table, self.columns, account)}) found")
+        return self._typed(reader.load())

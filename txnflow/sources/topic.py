@@ -4,10 +4,9 @@ Two back ends share the Kafka envelope schema (``key, value, topic, partition, o
 timestamp, timestampType``):
 
 * a Kafka broker, through Spark's ``kafka`` source and sink (needs the Kafka connector jar);
-* a file-backed topic: a folder of Parquet files with the envelope columns.  Each publish is one
-  segment, staged out of sight and moved into place in one rename, so a streaming reader sees a
-  segment whole or not at all.  Segments are read in the order they were published, and within
-  each topic partition offsets grow with arrival, as on a broker.
+* a folder of Parquet files with the envelope columns.  Publishing appends files, which appear
+  together, so a streaming reader sees all of a publish or nothing.  Within each topic partition
+  offsets grow with arrival.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,14 +73,14 @@ def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = TOPIC_
 
 def message_partition(key: Column, value: Column, partitions: int) -> Column:
     """Topic partition of a message: a hash of its key, or of its value when the key is null."""
-    return F.pmod(F.coalesce(F.hash(key), F.hash(value)), F.lit(partitions)).cast("int")
+    return F.pmod(F.when(key.isNull(), F.hash(value)).otherwise(F.hash(key)), F.lit(partitions)).cast("int")
 
 
-def to_envelope(messages: DataFrame, topic: str, partitions: int, order: list[Column], next_offsets: DataFrame | None) -> DataFrame:
+def to_envelope(messages: DataFrame, topic: str, partitions: int, order: list[Column], start: DataFrame | int) -> DataFrame:
     """Envelope rows for ``key``/``value`` messages: partition, offsets, time.
 
-    Inside each partition offsets grow by one in ``order`` and start at ``next_offsets``
-    (``partition, next_offset``, at most one row per partition).  The rows are range-partitioned
+    Inside each partition offsets grow by one in ``order``.  They begin at ``start``: a number for all
+    partitions, or ``partition, next_offset`` rows, at most one per partition.  The rows are range-partitioned
     on (partition, order) and sorted inside each task; a checkpoint keeps that layout, so a task
     that is run again numbers the same rows.  Tasks then count on from each other, and none
     holds a whole topic partition.
@@ -97,10 +95,11 @@ def to_envelope(messages: DataFrame, topic: str, partitions: int, order: list[Co
     earlier = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
     numbered = placed.join(F.broadcast(runs), ["partition", "_task"])
-    base = F.lit(0)
-    if next_offsets is not None:
-        numbered = numbered.join(F.broadcast(next_offsets), "partition", "left")
-        base = F.coalesce(F.col("next_offset"), base)
+    if isinstance(start, int):
+        base = F.lit(start)
+    else:
+        numbered = numbered.join(F.broadcast(start), "partition", "left")
+        base = F.coalesce(F.col("next_offset"), F.lit(0))
     return numbered.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
@@ -112,123 +111,46 @@ def to_envelope(messages: DataFrame, topic: str, partitions: int, order: list[Co
     )
 
 
-class FileTopic:
-    """A topic kept as Parquet segments in a folder, with the Kafka envelope schema.
+def next_offsets(topic: DataFrame) -> DataFrame:
+    """``partition, next_offset``: one past the highest offset of each partition of a topic's rows."""
+    return topic.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
 
-    Segments are named ``seg-<sequence>-<name>``.  Each carries a small manifest,
-    ``_offsets.json``, with the topic's next offset per partition after that segment; it is
-    written inside the staged segment, so it becomes visible with the segment in one rename.
-    Publishing therefore reads one manifest instead of scanning the topic.  One writer per topic.
+
+def publish(
+    messages: DataFrame,
+    path: str,
+    order: list[Column] | None = None,
+    part: str | None = None,
+    start: DataFrame | int | None = None,
+    topic: str = TOPIC_NAME,
+    partitions: int = DEFAULT_PARTITIONS,
+) -> DataFrame:
+    """Append ``key``/``value`` messages to the topic folder ``path``; returns the published envelope rows.
+
+    The call returns once the messages are written and visible, which acknowledges them all.  ``order``
+    sets the offset order inside a partition.  Offsets begin at ``start`` (see ``to_envelope``), or
+    after the folder's own, which takes a scan of its offsets.  A named ``part`` is published at most
+    once, so a publish that is tried again sends nothing twice.
     """
+    spark, part = messages.sparkSession, part or uuid.uuid4().hex
+    if not workspace.exists(spark, f"{path}/{part}"):
+        if start is None:
+            workspace.mkdirs(spark, path)
+            start = next_offsets(read_topic(spark, path))
+        workspace.write_once(spark, to_envelope(messages, topic, partitions, order or [F.col("value")], start), path, part)
+    return read_topic(spark, f"{path}/{part}")
+
 
-    MANIFEST = "_offsets.json"
-
-    def __init__(self, spark: SparkSession, path: str, name: str = TOPIC_NAME, partitions: int = DEFAULT_PARTITIONS):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.name = name
-        self.partitions = partitions
-        workspace.mkdirs(spark, self.path)
-
-    def read(self) -> DataFrame:
-        return read_topic(self.spark, self.path)
-
-    def read_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
-        return read_topic_stream(self.spark, self.path, max_files_per_trigger)
-
-    def _segments(self) -> list[str]:
-        return [d for d in workspace.list_dirs(self.spark, self.path) if d.startswith("seg-")]
-
-    def _latest_offsets(self) -> tuple[int, dict[int, int]]:
-        segments = self._segments()
-        if not segments:
-            return 0, {}
-        latest = max(segments, key=lambda d: int(d.split("-")[1]))
-        info = workspace.read_json(self.spark, f"{self.path}/{latest}/{self.MANIFEST}")
-        return int(info["seq"]), {int(k): int(v) for k, v in info["next"].items()}
-
-    def next_offsets(self) -> DataFrame:
-        """``partition, next_offset``: one past the highest offset of each partition.
-
-        Read from the newest segment's manifest: at most one row per partition.
-        """
-        _, nxt = self._latest_offsets()
-        return self.spark.createDataFrame(sorted(nxt.items()), "partition int, next_offset bigint")
-
-    def has_segment(self, segment: str) -> bool:
-        return self._find(segment) is not None
-
-    def _find(self, segment: str) -> str | None:
-        for d in self._segments():
-            if d.split("-", 2)[2] == segment:
-                return d
-        return None
-
-    def _commit_segment(self, envelope: DataFrame, segment: str | None = None, single_file: bool = False) -> str:
-        seq, nxt = self._latest_offsets()
-        folder = f"seg-{seq + 1:012d}-{segment or uuid.uuid4().hex}"
-        staged = f"{self.path}/_staging/{folder}-{uuid.uuid4().hex[:8]}"
-        # By offset range, so that a busy partition is written by several tasks.
-        laid_out = envelope.coalesce(1) if single_file else envelope.repartitionByRange("partition", "offset")
-        laid_out.sortWithinPartitions("partition", "offset").write.parquet(staged)
-        # Highest offset per partition of the new segment: at most one row per partition.
-        tops = read_topic(self.spark, staged).groupBy("partition").agg(F.max("offset").alias("top")).collect()
-        for row in tops:
-            nxt[int(row["partition"])] = max(nxt.get(int(row["partition"]), 0), int(row["top"]) + 1)
-        workspace.write_json(self.spark, f"{staged}/{self.MANIFEST}", {"seq": seq + 1, "next": {str(k): v for k, v in nxt.items()}})
-        target = f"{self.path}/{folder}"
-        if not workspace.rename(self.spark, staged, target):
-            raise RuntimeError(f"could not publish segment {folder} to {self.path}")
-        return target
-
-    def publish(
-        self,
-        messages: DataFrame,
-        order: list[Column] | None = None,
-        base_offsets: DataFrame | None = None,
-        segment: str | None = None,
-    ) -> DataFrame:
-        """Append ``key``/``value`` messages as one segment; returns the published envelope rows.
-
-        The call returns after the segment is durable and visible, the file-topic form of
-        waiting for every acknowledgement.  ``order`` sets the offset order inside a partition.
-        Offsets continue after this topic's own, or after ``base_offsets``
-        (``partition, next_offset``) when the topic continues another log.  A named ``segment``
-        is published at most once, so a retried publish sends nothing twice.
-        """
-        if segment is not None and self.has_segment(segment):
-            return read_topic(self.spark, f"{self.path}/{self._find(segment)}")
-        order = order or [F.col("value")]
-        offsets = self.next_offsets()
-        if base_offsets is not None:
-            offsets = (
-                offsets.unionByName(base_offsets.select("partition", "next_offset"))
-                .groupBy("partition")
-                .agg(F.max("next_offset").alias("next_offset"))
-            )
-        envelope = to_envelope(messages, self.name, self.partitions, order, offsets)
-        return read_topic(self.spark, self._commit_segment(envelope, segment))
-
-    def import_messages(self, envelope: DataFrame, segments: int = 1, single_file: bool = False) -> None:
-        """Copy existing envelope rows into this topic, offsets and partitions unchanged.
-
-        The copy is cut into ``segments`` consecutive offset ranges per partition, published
-        in offset order, so a stream reading a segment at a time sees each partition in order.
-        ``single_file`` writes each segment as one file, so that a stream reading one file per
-        micro-batch reads one segment per micro-batch.
-        """
-        if segments <= 1:
-            self._commit_segment(envelope, single_file=single_file)
-            return
-        source = envelope.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # One row per partition, so the broadcast is bounded by the partition count.
-            bounds = source.groupBy("partition").agg(F.min("offset").alias("_lo"), (F.max("offset") + 1).alias("_hi"))
-            cut = source.join(F.broadcast(bounds), "partition").withColumn(
-                "_segment",
-                F.floor((F.col("offset") - F.col("_lo")) * F.lit(segments) / (F.col("_hi") - F.col("_lo"))).cast("int"),
-            )
-            for s in range(segments):
-                self._commit_segment(cut.where(F.col("_segment") == s).select(*ENVELOPE.fieldNames()), single_file=single_file)
-        finally:
-            source.unpersist()
+def cut_by_offset(messages: DataFrame, folder: str, parts: int) -> list[str]:
+    """Write envelope rows to ``folder`` in ``parts`` folders, each a range of every partition's offsets.
+
+    All are written in one pass.  Returns the folders, lowest offsets first.
+    """
+    # One row per partition, so the broadcast is bounded by the partition count.
+    bounds = messages.groupBy("partition").agg(F.min("offset").alias("_low"), (F.max("offset") + 1).alias("_high"))
+    share = (F.col("offset") - F.col("_low")) / (F.col("_high") - F.col("_low"))
+    part = F.least(F.floor(share * parts), F.lit(parts - 1)).cast("int")
+    placed = messages.join(F.broadcast(bounds), "partition").select(*ENVELOPE.fieldNames(), part.alias("part"))
+    placed.write.partitionBy("part").parquet(folder)
+    found = workspace.list_dirs(messages.sparkSession, folder)
+    return [f"{folder}/part={n}" for n in range(parts) if f"part={n}" in found]

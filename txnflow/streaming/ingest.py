@@ -28,6 +28,7 @@ from txnflow.functions.xml import decode
 from txnflow.operators.parallelism import spread
 from txnflow.schemas import QUARANTINE, ROOT_TAG, TRANSACTION_FIELDS
 from txnflow.sources.keyed_table import KeyedTable
+from txnflow.workspace import write_once
 
 DECODE_KEEP = ("partition", "offset", "key", "value_text", "timestamp")
 
@@ -49,17 +50,6 @@ def quarantine_rows(decoded: DataFrame) -> DataFrame:
     )
 
 
-def write_once(spark: SparkSession, rows: DataFrame, folder: str, part: str) -> None:
-    """Write ``rows`` as ``folder/part`` unless that part exists; staged, then one rename."""
-    target = f"{folder}/{part}"
-    if workspace.exists(spark, target):
-        return
-    staged = f"{folder}/_staging/{part}-{uuid.uuid4().hex}"
-    rows.write.parquet(staged)
-    if not workspace.rename(spark, staged, target) and not workspace.exists(spark, target):
-        raise RuntimeError(f"could not publish {target}")
-
-
 def read_parts(spark: SparkSession, folder: str, schema) -> DataFrame:
     """All published parts of a side-output folder."""
     workspace.mkdirs(spark, folder)

@@ -12,7 +12,7 @@ import json
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
@@ -107,3 +107,14 @@ def read_json(spark: SparkSession, path: str) -> dict:
     finally:
         stream.close()
     return json.loads(text)
+
+
+def write_once(spark: SparkSession, rows: DataFrame, folder: str, part: str) -> None:
+    """Write ``rows`` as ``folder/part`` unless that part exists; staged, then one rename."""
+    target = f"{folder}/{part}"
+    if exists(spark, target):
+        return
+    staged = f"{folder}/_staging/{part}-{uuid.uuid4().hex}"
+    rows.write.parquet(staged)
+    if not rename(spark, staged, target) and not exists(spark, target):
+        raise RuntimeError(f"could not publish {target}")
