@@ -3,7 +3,7 @@
 Each document's distinct word shingles are hashed once and dealt into bins; the smallest hash of each
 bin makes the signature, and an empty bin borrows from a bin chosen at random but alike for all
 documents.  Documents that agree on a band of bins meet in a bucket, where each is first compared with
-the bucket's first document, which settles most buckets at a cost that grows with the documents.  What
+one document of the bucket, which settles most buckets at a cost that grows with the documents.  What
 is left of a bucket in several groups is then compared in full, in tiles that fit a task.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from txnflow.llm.components import components
 from txnflow.llm.text import mix, runs, slices, utf8, words
-from txnflow.workspace import checkpoint_root
+from txnflow.workspace import checkpoint_root, new_run_dir
 
 SHINGLE_WORDS = 5
 #: Two documents are linked when they share at least so many percent of their shingles.
@@ -106,15 +106,16 @@ def _with_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _texts(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """One text of each ``node`` in ``wanted``."""
+    """One text of each ``node`` in ``wanted``, kept in the shared folder: finding them takes a pass over all texts."""
     ids = nodes.join(wanted.select("node").distinct(), "node").select(F.col("first").alias("doc_id")).distinct()
     texts = docs.join(ids, "doc_id").select("text").mapInArrow(_with_nodes, "node long, text string")
-    return texts.groupBy("node").agg(F.first("text").alias("text"))
+    folder = new_run_dir(docs.sparkSession, "near-duplicates") + "/texts"
+    texts.groupBy("node").agg(F.first("text").alias("text")).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
     """The pairs of nodes that are similar enough, judged on one text of each."""
-    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("node")), nodes, docs)
     both = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a").select("a", "b", "text_a", "text_b")
     return both.mapInArrow(lambda batches: _confirm(batches, similarity), "a long, b long")
 
@@ -142,7 +143,7 @@ def _tile_links(tile: pa.Table, similarity: int) -> pa.Table:
     return pa.table([pa.array([a for a, _ in links], pa.int64()), pa.array([b for _, b in links], pa.int64())], ["a", "b"])
 
 
-def _links_left(met: DataFrame, groups: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
+def _links_left(met: DataFrame, groups: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
     """Links between the ``groups`` that still share a bucket of ``met``.
 
     Members of a bucket's largest group are compared with the others only, so a bucket costs its size
@@ -161,7 +162,7 @@ def _links_left(met: DataFrame, groups: DataFrame, nodes: DataFrame, docs: DataF
     others = F.sequence(F.lit(0).cast("long"), F.when(within, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1)
     tiles = members.join(buckets, "bucket").withColumn("block", block).select("bucket", "node", "component", "block", F.explode(others).alias("other"))
     tiles = tiles.select("node", "component", F.struct("bucket", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")).alias("tile")).checkpoint()
-    filled = tiles.join(_texts(tiles, nodes, docs), "node").groupBy("tile.bucket", "tile.x", "tile.y")
+    filled = tiles.join(texts, "node").groupBy("tile.bucket", "tile.x", "tile.y")
     return filled.applyInArrow(lambda tile: _tile_links(tile, similarity), "a long, b long")
 
 
@@ -174,12 +175,13 @@ def _grouped(docs: DataFrame, similarity: int, *keys: str) -> DataFrame:
     described = docs.mapInArrow(lambda batches: _describe(batches, bands), schema).checkpoint()
     docs = docs.select("doc_id", "text")
     nodes = described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("buckets").alias("buckets"))
-    met = nodes.select("node", "first", F.explode("buckets").alias("bucket"))
-    centre = met.groupBy("bucket").agg(F.min_by("node", F.struct("first", "node")).alias("a"), F.count("*").alias("n")).where("n > 1")
+    met = nodes.select("node", F.explode("buckets").alias("bucket"))
+    centre = met.groupBy("bucket").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
     met = met.join(centre, "bucket").where("a <> node").select("bucket", "n", "a", "node").checkpoint()
     pairs = met.select("a", F.col("node").alias("b")).distinct()
-    groups = components(_confirmed(pairs, nodes, docs, similarity))
-    left = _links_left(met.where("n > 2").select("bucket", "node"), groups, nodes, docs, similarity)
+    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("node")), nodes, docs)
+    groups = components(_confirmed(pairs, texts, similarity))
+    left = _links_left(met.where("n > 2").select("bucket", "node"), groups, nodes, texts, similarity)
     groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(left))
     first = nodes.select("node", "first")
     least = groups.join(first, "node").groupBy("component").agg(F.min("first").alias("component_id"))
