@@ -30,12 +30,18 @@ from txnflow.schemas import QUARANTINE, ROOT_TAG, TRANSACTION_FIELDS
 from txnflow.sources.keyed_table import KeyedTable
 from txnflow.workspace import write_once
 
-DECODE_KEEP = ("partition", "offset", "key", "value_text", "timestamp")
+QUARANTINE_ONLY = ("key", "value_text", "timestamp")
+DECODE_KEEP = ("partition", "offset", *QUARANTINE_ONLY)
 
 
 def decoded_messages(messages: DataFrame, root_tag: str = ROOT_TAG) -> DataFrame:
-    """Envelope rows decoded in quarantine mode, keeping what a quarantine row needs."""
-    return decode(messages.withColumn("key", F.col("key").cast("string")), root_tag, keep=DECODE_KEEP)
+    """Envelope rows decoded in quarantine mode, keeping what a quarantine row needs.
+
+    Only bad messages keep their key, text and time.  Jobs cache these rows, and the text of the good
+    messages would be most of what a task holds and reads back.
+    """
+    decoded = decode(messages.withColumn("key", F.col("key").cast("string")), root_tag, keep=DECODE_KEEP)
+    return decoded.withColumns({c: F.when(~F.col("ok"), F.col(c)) for c in QUARANTINE_ONLY})
 
 
 def quarantine_rows(decoded: DataFrame) -> DataFrame:
