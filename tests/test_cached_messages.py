@@ -12,6 +12,7 @@ from txnflow.streaming.ingest import QUARANTINE_ONLY, quarantine_rows
 
 JOBS = [
     (ingest_jobs.backfill_keyed_table, "txnflow.plans.ingest_jobs"),
+    (ingest_jobs.dropped_duplicates, "txnflow.streaming.ingest"),
 ]
 
 
