@@ -6,13 +6,14 @@ from datetime import datetime
 
 import pytest
 
-from txnflow.plans import ingest_jobs
+from txnflow.plans import ingest_jobs, store_upkeep
 from txnflow.schemas import ENVELOPE, RELATIONAL, ROOT_TAG, TRANSACTION
 from txnflow.streaming.ingest import QUARANTINE_ONLY, quarantine_rows
 
 JOBS = [
     (ingest_jobs.backfill_keyed_table, "txnflow.plans.ingest_jobs"),
     (ingest_jobs.dropped_duplicates, "txnflow.streaming.ingest"),
+    (store_upkeep.feed_both_stores, "txnflow.operators.feed"),
 ]
 
 
