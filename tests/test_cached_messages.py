@@ -15,6 +15,7 @@ JOBS = [
     (ingest_jobs.dropped_duplicates, "txnflow.streaming.ingest"),
     (store_upkeep.feed_both_stores, "txnflow.operators.feed"),
     (store_upkeep.replay_quarantined_messages, "txnflow.plans.ingest_jobs"),
+    (ingest_jobs.stream_to_keyed_table, "txnflow.streaming.ingest"),
 ]
 
 
