@@ -16,6 +16,7 @@ JOBS = [
     (store_upkeep.feed_both_stores, "txnflow.operators.feed"),
     (store_upkeep.replay_quarantined_messages, "txnflow.plans.ingest_jobs"),
     (ingest_jobs.stream_to_keyed_table, "txnflow.streaming.ingest"),
+    (ingest_jobs.streaming_account_counts, "txnflow.streaming.ingest"),
 ]
 
 
