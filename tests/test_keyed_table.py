@@ -76,6 +76,22 @@ def test_first_write_wins_and_stored_rows_never_change(spark):
     assert t.read().count() == 5
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_a_split_batch_scans_the_store_once(spark, broadcast_limit):
+    t = _store(spark)
+    t.append_load(_batch(spark, [("a", 1, 10, "0001"), (None, 2, 20, "0002"), ("", 3, 30, "0003"), ("z", 4, 40, None)]).drop("seq"), "seed")
+    t.append_load(_batch(spark, [("c", 5, 50, "0001")]).drop("seq"), "later")
+    batch = _batch(spark, [("a", 9, 99, "0009"), (None, 9, 99, None), (None, 8, 88, None), ("b", 6, 60, None), ("b", 7, 70, "1"), ("c", 9, 99, "1"), ("", 9, 99, "1")])
+    split = t.new_rows(batch, [F.col("seq")], broadcast_limit=broadcast_limit)
+    for rows in (split.new, split.held):
+        leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
+        assert {leaves.apply(i).nodeName() for i in range(leaves.size())} == {"InMemoryRelation"}
+    assert [(r["transactionId"], r["tranKey"]) for r in split.new.collect()] == [("b", 6)]
+    assert sorted(repr(r["transactionId"]) for r in split.held.collect()) == ["''", "'a'", "'c'", "None"]
+    assert split.distinct_ids == 5
+    split.release()
+
+
 ids = st.sampled_from(["a", "b", "c", "A", "a ", None])
 
 

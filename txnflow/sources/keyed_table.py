continue_keyed_ingest: scan the stored ids once for each micro-batch

Symptom: Each micro-batch scanned the stored ids, and sent its own ids to that scan, up to three times: for the list of dropped messages (twice) and for the new rows.
Evidence: On 960,000 messages the job read 6.67 million rows in all. A second run in the same session was stopped, as its driver took more than 1,500 MB.
Fix: The ids that a batch shares with the store are worked out once and cached, one narrow column, until the batch is written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1587 -> 1113 s, shuffle 6.70 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 11.54 -> 7.98 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 273 -> 201 MB; at 6 GB of input CPU 5229 -> 4348 s, shuffle 38.21 -> 17.33 GB, spill 0.00 -> 0.00 GB, read 67.73 -> 48.54 GB, longest task 31 -> 34 s, peak JVM execution memory of a task 283 -> 235 MB; with hot keys, at 1 GB of input CPU 1349 -> 1207 s, shuffle 6.54 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 11.20 -> 8.06 GB, longest task 22 -> 32 s, peak JVM execution memory of a task 273 -> 201 MB.

@@ -68,10 +68,12 @@ class BatchSplit:
     held: DataFrame
     first: DataFrame
     distinct_ids: int
+    cached: list[DataFrame]
 
     def release(self) -> None:
-        """Drop the cached first copies once the batch is written."""
-        self.first.unpersist()
+        """Drop what is cached once the batch is written."""
+        for rows in self.cached:
+            rows.unpersist()
 
 
 @dataclass
@@ -290,8 +292,9 @@ class KeyedTable:
 
         The result holds the new rows to add (one per new id, with ``extra``), the distinct
         batch ids already stored (broadcast-hinted when the batch is within ``broadcast_limit``,
-        since they are at most that many), all first copies (cached; call ``release`` when
-        done) and their count, an upper bound of the new rows.
+        since they are at most that many), all first copies and their count, an upper bound of the
+        new rows.  First copies and stored ids are cached, so however often a caller uses the
+        result, the store is scanned once; call ``release`` when done.
         Ids compare exactly and null-safely.  A batch of at most ``broadcast_limit`` distinct ids
         broadcasts its keys to probe the stored key column, so the store is scanned but never
         shuffled; a larger batch falls back to a sort-merge anti join on the key.
@@ -303,13 +306,13 @@ class KeyedTable:
         if distinct_ids <= broadcast_limit:
             held = stored.join(
                 F.broadcast(batch_keys), F.col("_stored_id").eqNullSafe(F.col("_batch_id")), "left_semi"
-            )
+            ).persist()
             held_hint = F.broadcast(held)
         else:
-            held = stored.join(batch_keys, F.col("_stored_id").eqNullSafe(F.col("_batch_id")), "left_semi")
+            held = stored.join(batch_keys, F.col("_stored_id").eqNullSafe(F.col("_batch_id")), "left_semi").persist()
             held_hint = held
         new = first.join(held_hint, F.col("transactionId").eqNullSafe(F.col("_stored_id")), "left_anti")
-        return BatchSplit(new, held_hint.select(F.col("_stored_id").alias("transactionId")), first, distinct_ids)
+        return BatchSplit(new, held_hint.select(F.col("_stored_id").alias("transactionId")), first, distinct_ids, [first, held])
 
     def insert_if_absent(self, rows: DataFrame, order: list[Column], load_id: str | None = None, broadcast_limit: int = BROADCAST_KEY_LIMIT) -> InsertOutcome:
         """Add the first copy of every id of ``rows`` that the store does not hold, as one load.
