@@ -92,6 +92,33 @@ def test_a_split_batch_scans_the_store_once(spark, broadcast_limit):
     split.release()
 
 
+def _operators(plan) -> list[str]:
+    """Names of a physical plan's operators, without those that filled a cache."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return _operators(plan.executedPlan())
+    children = plan.children()
+    return [plan.nodeName(), *(name for i in range(children.size()) for name in _operators(children.apply(i)))]
+
+
+def test_first_copies_are_joined_where_they_lie(spark):
+    """As with large batches: no table is small enough for a broadcast, and no partitions are merged."""
+    t = _store(spark)
+    t.append_load(_batch(spark, [("a", 1, 10, "0001"), (None, 2, 20, "0002")]).drop("seq"), "seed")
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in large}
+    try:
+        for name, value in large.items():
+            spark.conf.set(name, value)
+        split = t.new_rows(_batch(spark, [("a", 9, 99, "1"), ("b", 3, 30, "1"), (None, 9, 99, "1"), ("", 4, 40, "1")]), [F.col("seq")], broadcast_limit=0)
+        assert sorted(r["transactionId"] for r in split.new.collect()) == ["", "b"]
+        operators = _operators(split.new.select("*")._jdf.queryExecution().executedPlan())
+        assert "SortMergeJoin" in operators and "Exchange" not in operators
+        split.release()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 ids = st.sampled_from(["a", "b", "c", "A", "a ", None])
 
 

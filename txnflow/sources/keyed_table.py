restart_keyed_stream: join first copies where their grouping left them

Symptom: For each micro-batch, the first copies of its ids were shuffled by id to group them, then several times more to look them up in the store.
Evidence: The null-safe joins hash two expressions of the id, the grouping hashed the id itself, so Spark could not use one layout for both. On 960,000 messages two runs shuffled 303 and 351 MB.
Fix: Ids are grouped and joined by the same two columns that are never null. The grouped row also no longer carries its id twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1351 -> 1126 s, shuffle 5.91 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 11.13 -> 7.88 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4656 -> 4032 s, shuffle 34.50 -> 14.47 GB, spill 0.00 -> 0.00 GB, read 67.33 -> 47.03 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1335 -> 995 s, shuffle 6.03 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 11.39 -> 7.95 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -51,6 +51,10 @@ SMALL_WRITE_ROWS = 1_000_000
 #: ``load_id`` of the rows of the base table.
 BASE_LOAD = "base"
 
+#: An id as two columns that are never null, so that null equals null in a plain join.  Rows grouped by them
+#: lie where a join on them needs them, and are not shuffled again.
+ID_KEY = ["_id", "_no_id"]
+
 
 def storage_schema(rows: T.StructType) -> T.StructType:
     """Columns of a store's files: the rows' own and the two folder names."""
@@ -101,18 +105,32 @@ def buckets_for(rows: int) -> int:
     return max(MIN_BUCKETS, min(MAX_BUCKETS, n))
 
 
-def first_copies(rows: DataFrame, order: list[Column], extra: tuple[str, ...] = (), fields: list[str] = TRANSACTION_FIELDS) -> DataFrame:
+def to_id_key(rows: DataFrame) -> DataFrame:
+    """``rows`` with their ``transactionId`` turned into the columns ``ID_KEY``."""
+    key = {"_id": F.coalesce("transactionId", F.lit("")), "_no_id": F.col("transactionId").isNull()}
+    return rows.withColumns(key).drop("transactionId")
+
+
+def from_id_key(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``transactionId`` in place of the columns ``ID_KEY``."""
+    return rows.withColumn("transactionId", F.when(~F.col("_no_id"), F.col("_id"))).drop(*ID_KEY)
+
+
+def first_copies(rows: DataFrame, order: list[Column], extra: tuple[str, ...] = (), fields: list[str] = TRANSACTION_FIELDS, by_key: bool = False) -> DataFrame:
     """One row per ``transactionId`` (null is one group): the copy that is lowest in ``order``.
 
     ``extra`` columns travel with the chosen copy.  This is an aggregate, so it combines
-    map-side and a hot id costs no more than any other.
+    map-side and a hot id costs no more than any other.  With ``by_key``, ids come as ``ID_KEY``.
     """
-    payload = F.struct(*[F.col(c) for c in [*fields, *extra]])
-    return (
-        rows.groupBy("transactionId")
-        .agg(F.min_by(payload, F.struct(*order)).alias("_first"))
-        .select("_first.*")
+    columns = [*fields, *extra]
+    payload = F.struct(*[c for c in columns if c != "transactionId"])
+    first = (
+        to_id_key(rows.select("transactionId", payload.alias("_row"), F.struct(*order).alias("_order")))
+        .groupBy(*ID_KEY)
+        .agg(F.min_by("_row", "_order").alias("_first"))
+        .select(*ID_KEY, "_first.*")
     )
+    return first if by_key else from_id_key(first).select(*columns)
 
 
 class KeyedTable:
@@ -299,20 +317,13 @@ class KeyedTable:
         broadcasts its keys to probe the stored key column, so the store is scanned but never
         shuffled; a larger batch falls back to a sort-merge anti join on the key.
         """
-        first = first_copies(rows, order, extra, self.fields).persist()
+        first = first_copies(rows, order, extra, self.fields, by_key=True).persist()
         distinct_ids = first.count()
-        stored = self.stored_ids(self.load_ids())
-        batch_keys = first.select(F.col("transactionId").alias("_batch_id"))
-        if distinct_ids <= broadcast_limit:
-            held = stored.join(
-                F.broadcast(batch_keys), F.col("_stored_id").eqNullSafe(F.col("_batch_id")), "left_semi"
-            ).persist()
-            held_hint = F.broadcast(held)
-        else:
-            held = stored.join(batch_keys, F.col("_stored_id").eqNullSafe(F.col("_batch_id")), "left_semi").persist()
-            held_hint = held
-        new = first.join(held_hint, F.col("transactionId").eqNullSafe(F.col("_stored_id")), "left_anti")
-        return BatchSplit(new, held_hint.select(F.col("_stored_id").alias("transactionId")), first, distinct_ids, [first, held])
+        stored = to_id_key(self.stored_ids(self.load_ids()).withColumnRenamed("_stored_id", "transactionId"))
+        hint = F.broadcast if distinct_ids <= broadcast_limit else lambda ids: ids
+        held = stored.join(hint(first.select(*ID_KEY)), ID_KEY, "left_semi").persist()
+        new = first.join(hint(held), ID_KEY, "left_anti")
+        return BatchSplit(from_id_key(new), hint(from_id_key(held)), from_id_key(first), distinct_ids, [first, held])
 
     def insert_if_absent(self, rows: DataFrame, order: list[Column], load_id: str | None = None, broadcast_limit: int = BROADCAST_KEY_LIMIT) -> InsertOutcome:
         """Add the first copy of every id of ``rows`` that the store does not hold, as one load.
