@@ -8,10 +8,11 @@ from xml.etree import ElementTree
 import pytest
 from pyspark.sql import functions as F
 
+from txnflow.functions.relational import relational_violation
 from txnflow.functions.xml import decode
 from txnflow.operators import feed
 from txnflow.plans import account_activity, ingest_jobs, store_upkeep
-from txnflow.schemas import ENVELOPE, RELATIONAL, ROOT_TAG, TRANSACTION_FIELDS
+from txnflow.schemas import ENVELOPE, RELATIONAL, ROOT_TAG, TRANSACTION, TRANSACTION_FIELDS
 from txnflow.sources.keyed_table import KeyedTable
 
 
@@ -44,6 +45,29 @@ def test_a_feed_that_stopped_between_the_stores_is_completed(spark, tmp_path, mo
     assert spark.read.parquet(f"{tmp_path}/feed/quarantine").count() == 1
 
 
+def test_outcomes_for_two_stores_take_one_grouping(spark, tmp_path):
+    """Made-up messages, in order of their offsets; the relational table takes none without an id or an amount."""
+    keyed, relational = _stores(spark, tmp_path)
+    keyed.append_load(spark.createDataFrame([(i, 1, None, None, None, None) for i in (None, "h")], TRANSACTION))
+    relational.append_load(spark.createDataFrame([("r", "1", None, None, None, None)], RELATIONAL))
+    expected = [
+        ("a", None, True, "added", "refused"),
+        ("a", 1, True, "repeat", "added"),
+        ("a", 1, True, "repeat", "repeat"),
+        (None, 1, True, "held", "refused"),
+        ("h", 1, True, "held", "added"),
+        ("r", 1, True, "added", "held"),
+        ("", 1, True, "added", "added"),
+        (None, None, False, "bad", "bad"),
+    ]
+    rows = [(0, offset, *row[:3]) for offset, row in enumerate(expected)]
+    messages = spark.createDataFrame(rows, "partition int, offset bigint, transactionId string, amount int, ok boolean")
+    refused = {"relational": relational_violation("wrap").isNotNull()}
+    outcomes = feed.message_outcomes(messages, {"keyed": keyed, "relational": relational}, refused)
+    assert [tuple(r)[2:] for r in outcomes.orderBy("offset").collect()] == expected
+    assert outcomes._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
+
+
 def _without_new_fields(value: bytes) -> bytes | None:
     """The message without elements beside the six known ones, by another XML parser."""
     try:

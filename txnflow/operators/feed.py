feed_both_stores: group messages by id once for both stores

Symptom: To tell what each store does with a message, all messages were grouped by id and joined with the result, once for the keyed store and again for the relational table.
Evidence: On 960,000 messages the two groupings were shuffled twice each, 157 MB; the job shuffled 577 MB in 31 stages.
Fix: One grouping finds the first message of each id for both stores, and one join brings the outcomes back to the messages.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1226 -> 977 s, shuffle 8.48 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 9.33 -> 7.54 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 241 -> 277 MB; at 6 GB of input CPU 4890 -> 4155 s, shuffle 52.52 -> 27.91 GB, spill 0.00 -> 0.00 GB, read 60.34 -> 45.50 GB, longest task 48 -> 46 s, peak JVM execution memory of a task 369 -> 503 MB; with hot keys, at 1 GB of input CPU 1196 -> 920 s, shuffle 8.48 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 9.33 -> 7.55 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 241 -> 277 MB.

@@ -8,32 +8,35 @@ from pyspark.sql import functions as F
 from txnflow import workspace
 from txnflow.functions.relational import relational_violation, to_relational
 from txnflow.schemas import ROOT_TAG, TRANSACTION_FIELDS
-from txnflow.sources.keyed_table import KeyedTable
+from txnflow.sources.keyed_table import ID_KEY, KeyedTable, from_id_key, to_id_key
 from txnflow.streaming.ingest import decoded_messages, quarantine_rows, write_once
 
 _ORDER = ["partition", "offset"]
 
 
-def message_outcomes(messages: DataFrame, store: KeyedTable, name: str, refused: Column | None = None) -> DataFrame:
-    """``messages`` with a column ``name``, what an insert into ``store`` does with each decoded one.
+def message_outcomes(messages: DataFrame, stores: dict[str, KeyedTable], refused: dict[str, Column] | None = None) -> DataFrame:
+    """``messages`` with a column for each of ``stores``, by its name: what an insert does with each decoded message.
 
     ``bad`` and ``refused`` messages add nothing; of the others, ``held`` ones have an id that is stored,
-    ``added`` ones are the first with theirs, and ``repeat`` ones come after those.
+    ``added`` ones are the first with theirs, and ``repeat`` ones come after those.  Messages are grouped and
+    joined by id once for all stores.
     """
-    refused = F.lit(False) if refused is None else refused
-    offered = messages.where(F.col("ok") & ~refused).select("transactionId", *_ORDER)
-    firsts = offered.groupBy("transactionId").agg(F.min(F.struct(*_ORDER)).alias("first"))
-    stored = store.stored_ids(store.load_ids())
-    same = lambda other: F.col("transactionId").eqNullSafe(F.col(other))
-    firsts = firsts.join(stored.withColumn("stored", F.lit(True)), same("_stored_id"), "left").select(F.col("transactionId").alias("_id"), "first", "stored")
-    outcome = (
+    place, refuses = F.struct(*_ORDER), {name: (refused or {}).get(name, F.lit(False)) for name in stores}
+    offered = messages.where("ok").select("transactionId", *(F.when(~refuses[name], place).alias(f"_first_{name}") for name in stores))
+    firsts = to_id_key(offered).groupBy(*ID_KEY).agg(*(F.min(f"_first_{name}").alias(f"_first_{name}") for name in stores))
+    for name, store in stores.items():
+        stored = store.stored_ids(store.load_ids()).withColumnRenamed("_stored_id", "transactionId")
+        firsts = firsts.join(to_id_key(stored).withColumn(f"_stored_{name}", F.lit(True)), ID_KEY, "left")
+    outcomes = [
         F.when(~F.col("ok"), "bad")
-        .when(refused, "refused")
-        .when(F.col("stored"), "held")
-        .when(F.struct(*_ORDER) == F.col("first"), "added")
+        .when(refuses[name], "refused")
+        .when(F.col(f"_stored_{name}"), "held")
+        .when(place == F.col(f"_first_{name}"), "added")
         .otherwise("repeat")
-    )
-    return messages.join(firsts, same("_id"), "left").select(*messages.columns, outcome.alias(name))
+        .alias(name)
+        for name in stores
+    ]
+    return from_id_key(to_id_key(messages).join(firsts, ID_KEY, "left")).select(*messages.columns, *outcomes)
 
 
 def feed_stores(messages: DataFrame, keyed: KeyedTable, relational: KeyedTable, folder: str, root_tag: str = ROOT_TAG) -> DataFrame:
@@ -48,8 +51,9 @@ def feed_stores(messages: DataFrame, keyed: KeyedTable, relational: KeyedTable,
         decoded = decoded_messages(messages, root_tag).persist()
         try:
             write_once(spark, quarantine_rows(decoded), folder, "quarantine")
-            rows = message_outcomes(decoded.select(*_ORDER, *TRANSACTION_FIELDS, "ok"), keyed, "keyed")
-            rows = message_outcomes(rows, relational, "relational", relational_violation("wrap").isNotNull())
+            rows = decoded.select(*_ORDER, *TRANSACTION_FIELDS, "ok")
+            refused = {"relational": relational_violation("wrap").isNotNull()}
+            rows = message_outcomes(rows, {"keyed": keyed, "relational": relational}, refused)
             write_once(spark, rows.drop("ok"), folder, "outcomes")
         finally:
             decoded.unpersist()

@@ -28,7 +28,7 @@ def replay_quarantined_messages(spark: SparkSession, folder: str, root_tag: str
     run = workspace.new_run_dir(spark, "replay")
     store, quarantine = backfill(spark, folder, run, root_tag)
     quarantined = spark.read.parquet(quarantine)
-    message_outcomes(decode_known_fields(quarantined, root_tag), store, "outcome").write.parquet(f"{run}/replayed")
+    message_outcomes(decode_known_fields(quarantined, root_tag), {"outcome": store}).write.parquet(f"{run}/replayed")
     replayed = spark.read.parquet(f"{run}/replayed")
     store.insert_if_absent(replayed.where("outcome = 'added'"), [F.col("partition"), F.col("offset")], load_id="replay")
     still_bad = replayed.where("outcome = 'bad'").select("partition", "offset")
